@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.functions import keys
 from kilowatch.functions.timefns import seconds_between
 from kilowatch.operators.reads import with_nature
-from kilowatch.operators.versioning import compact_measurements
+from kilowatch.operators.versioning import compact_measurements, key_window
 
 
 def metric_inventory(m: DataFrame) -> DataFrame:
@@ -53,12 +53,10 @@ def ingest_latency(m: DataFrame) -> DataFrame:
     """Arrival delay of first versions per day, source and metric (negative for forecasts
     stored ahead of their time). A key with several first-version rows counts once, with
     its earliest arrival."""
-    first = (
-        m.filter(F.col("version") == 1)
-        .groupBy("ukey")
-        .agg(F.min_by(F.struct("inserted_at", "ts", "source", "metric"), "inserted_at").alias("r"))
-        .select("r.*")
+    w = Window.partitionBy("ukey").orderBy(
+        F.col("inserted_at").asc(), F.col("ts").asc(), F.col("source").asc_nulls_first(), F.col("metric").asc_nulls_first()
     )
+    first = m.filter(F.col("version") == 1).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     delay = seconds_between(F.col("inserted_at"), F.col("ts"))
     return first.groupBy(F.to_date("ts").alias("data_day"), "source", "metric").agg(
         F.count("*").alias("keys"),
@@ -79,20 +77,23 @@ def late_arrivals(m: DataFrame, min_days: int = 2) -> DataFrame:
 
 def revision_activity(m: DataFrame) -> DataFrame:
     """Per day and metric of each key's latest row: keys, revised keys, highest version,
-    erased keys (latest value NULL) and distinct (ukey, version) pairs."""
-    latest = F.max_by(
-        F.struct("ts", "metric", F.col("value").isNull().alias("erased")),
-        F.struct("version", "inserted_at"),
-    )
-    per_key = m.groupBy("ukey").agg(
-        latest.alias("l"), F.max("version").alias("max_version"), F.count_distinct("version").alias("versions")
+    erased keys (latest value NULL) and distinct (ukey, version) pairs.
+
+    One window over the key gives its latest row, highest version and distinct versions.
+    """
+    whole = Window.partitionBy("ukey")
+    per_key = (
+        m.withColumn("_rn", F.row_number().over(key_window()))
+        .withColumn("_max_version", F.max("version").over(whole))
+        .withColumn("_versions", F.size(F.collect_set("version").over(whole)))
+        .filter(F.col("_rn") == 1)
     )
-    return per_key.groupBy(F.to_date("l.ts").alias("data_day"), F.col("l.metric").alias("metric")).agg(
+    return per_key.groupBy(F.to_date("ts").alias("data_day"), "metric").agg(
         F.count("*").alias("keys"),
-        F.count_if(F.col("max_version") > 1).alias("revised_keys"),
-        F.max("max_version").alias("max_version"),
-        F.count_if("l.erased").alias("erased_keys"),
-        F.sum("versions").alias("versions"),
+        F.count_if(F.col("_max_version") > 1).alias("revised_keys"),
+        F.max("_max_version").alias("max_version"),
+        F.count_if(F.col("value").isNull()).alias("erased_keys"),
+        F.sum("_versions").cast("long").alias("versions"),
     )
 
 

@@ -46,20 +46,40 @@ def with_ukey(readings: DataFrame) -> DataFrame:
     )
 
 
+def _tie_breakers() -> list[Column]:
+    """Order among rows of one key that agree on version and arrival, so every view picks the
+    same row: later ts, then source, metric and value."""
+    return [F.col("ts").desc(), F.col("source").asc_nulls_first(), F.col("metric").asc_nulls_first(), F.col("value").desc_nulls_last()]
+
+
+LATEST_ORDER = [F.col("version").desc(), F.col("inserted_at").desc()]
+
+
+def key_window() -> Window:
+    """Rows of one key, newest version first (the latest view's order)."""
+    return Window.partitionBy("ukey").orderBy(*LATEST_ORDER, *_tie_breakers())
+
+
 def latest_measurements(m: DataFrame) -> DataFrame:
     """Highest version of every key; among unmerged duplicates the latest ``inserted_at`` wins.
 
     Spark plans the rank-1 filter as a per-partition group limit before the shuffle, so only
     candidate rows move.
     """
-    w = Window.partitionBy("ukey").orderBy(F.col("version").desc(), F.col("inserted_at").desc())
-    return m.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*MEASUREMENT_COLUMNS)
+    return m.withColumn("_rn", F.row_number().over(key_window())).filter(F.col("_rn") == 1).select(*MEASUREMENT_COLUMNS)
+
+
+def _compaction_flags(m: DataFrame) -> DataFrame:
+    """Mark the newest row of each ``(ukey, version)`` (``_keep``) with a window over the key
+    alone, so windows and aggregates by key that follow reuse its partitioning."""
+    w = Window.partitionBy("ukey").orderBy(F.col("version").asc(), F.col("inserted_at").desc(), *_tie_breakers())
+    prev = F.lag("version").over(w)
+    return m.withColumn("_keep", prev.isNull() | (prev != F.col("version")))
 
 
 def compact_measurements(m: DataFrame) -> DataFrame:
     """One row per ``(ukey, version)``: the newest by ``inserted_at``. Versions keep their gaps."""
-    w = Window.partitionBy("ukey", "version").orderBy(F.col("inserted_at").desc())
-    return m.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*MEASUREMENT_COLUMNS)
+    return _compaction_flags(m).filter("_keep").select(*MEASUREMENT_COLUMNS)
 
 
 def snapshot_as_of(m: DataFrame, at: str | _dt.datetime) -> DataFrame:
@@ -155,31 +175,32 @@ def revision_trail(m: DataFrame) -> DataFrame:
 
 def version_integrity(m: DataFrame) -> DataFrame:
     """Keys whose versions break the log's rules: duplicate or missing versions, unchanged
-    steps, a NULL first version, or timestamps that drift within the key."""
-    per_version = m.groupBy("ukey", "version").agg(
-        F.count("*").alias("n"),
-        F.max_by("value", "inserted_at").alias("value"),
-        F.min("ts").alias("min_ts"),
-        F.max("ts").alias("max_ts"),
-    )
-    w = Window.partitionBy("ukey").orderBy("version")
-    steps = per_version.select(
-        "*",
-        (F.col("value").eqNullSafe(F.lag("value").over(w)) & F.lag("version").over(w).isNotNull()).alias("unchanged"),
-        (F.row_number().over(w) == 1).alias("first"),
+    steps, a NULL first version, or timestamps that drift within the key.
+
+    Every window and aggregate is keyed by ``ukey`` alone, so the log is shuffled once.
+    """
+    flagged = _compaction_flags(m).withColumn("_n", F.count("*").over(Window.partitionBy("ukey", "version")))
+    steps = Window.partitionBy("ukey").orderBy("version")
+    compacted = flagged.filter("_keep").select(
+        "ukey",
+        "_n",
+        (F.col("value").eqNullSafe(F.lag("value").over(steps)) & F.lag("version").over(steps).isNotNull()).alias("_same"),
+        ((F.row_number().over(steps) == 1) & F.col("value").isNull()).alias("_null_first"),
     )
-    per_key = steps.groupBy("ukey").agg(
-        F.sum("n").alias("n_rows"),
+    per_key = compacted.groupBy("ukey").agg(
         F.count("*").alias("n_versions"),
+        F.count_if(F.col("_n") > 1).alias("duplicate_versions"),
+        F.count_if("_same").alias("unchanged_steps"),
+        F.max("_null_first").alias("null_first"),
+    )
+    spread = flagged.groupBy("ukey").agg(
+        F.count("*").alias("n_rows"),
         F.max("version").alias("max_version"),
-        F.count_if(F.col("n") > 1).alias("duplicate_versions"),
-        F.count_if("unchanged").alias("unchanged_steps"),
-        F.max(F.col("first") & F.col("value").isNull()).alias("null_first"),
-        ((F.unix_micros(F.max("max_ts")) - F.unix_micros(F.min("min_ts"))) / 1000).cast("long").alias("ts_spread_ms"),
+        ((F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / 1000).cast("long").alias("ts_spread_ms"),
     )
-    out = per_key.select(
+    out = spread.join(per_key, "ukey").select(
         "ukey",
-        F.col("n_rows").cast("long").alias("n_rows"),
+        "n_rows",
         "n_versions",
         "max_version",
         "duplicate_versions",
