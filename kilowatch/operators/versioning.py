@@ -52,12 +52,9 @@ def _tie_breakers() -> list[Column]:
     return [F.col("ts").desc(), F.col("source").asc_nulls_first(), F.col("metric").asc_nulls_first(), F.col("value").desc_nulls_last()]
 
 
-LATEST_ORDER = [F.col("version").desc(), F.col("inserted_at").desc()]
-
-
 def key_window() -> Window:
     """Rows of one key, newest version first (the latest view's order)."""
-    return Window.partitionBy("ukey").orderBy(*LATEST_ORDER, *_tie_breakers())
+    return Window.partitionBy("ukey").orderBy(F.col("version").desc(), F.col("inserted_at").desc(), *_tie_breakers())
 
 
 def latest_measurements(m: DataFrame) -> DataFrame:

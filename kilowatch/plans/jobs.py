@@ -31,7 +31,7 @@ from kilowatch.session import configure, materialize, run_dir
 from kilowatch.sources import feed as feed_src
 from kilowatch.sources import history as hist_src
 from kilowatch.sources.store import MonthStore, PublishedTable, write_rows
-from kilowatch.sources.tables import read_table
+from kilowatch.sources.tables import read_table, table_path
 
 AS_OF = "2024-04-30T00:00:00Z"
 TODAY = "2024-05-02"
@@ -474,3 +474,62 @@ def log_level_summary(spark, data_dir) -> DataFrame:
 
 def log_multiline_events(spark, data_dir) -> DataFrame:
     return logs.log_multiline_events(_table(spark, data_dir, "service_logs"))
+
+
+# Streams ---------------------------------------------------------------------------------------
+
+
+def _stream_root(spark, name, root):
+    return root or run_dir(spark, name)
+
+
+def stream_ingest(spark, data_dir, inserted_at=INSERTED_AT, root=None) -> DataFrame:
+    """Ingest the feed pages as a stream into a store over the log; returns the appended versions."""
+    from kilowatch.streaming import file_glob
+    from kilowatch.streaming.ingest import stream_ingest as run
+
+    m = _log(spark, data_dir)
+    root = _stream_root(spark, "stream_ingest", root)
+    store = MonthStore(spark, f"{root}/store", MEASUREMENT, base=m)
+    return run(spark, file_glob(table_path(data_dir, "feed_pages")), store, f"{root}/checkpoint", inserted_at, f"{root}/run")
+
+
+def stream_versions(spark, data_dir, inserted_at=INSERTED_AT, root=None) -> DataFrame:
+    """Change capture over the received readings as a stream; returns the emitted versions."""
+    from kilowatch.streaming import file_glob
+    from kilowatch.streaming.ingest import stream_versions as run
+
+    m = _log(spark, data_dir)
+    root = _stream_root(spark, "stream_versions", root)
+    store = MonthStore(spark, f"{root}/store", MEASUREMENT, base=m)
+    return run(spark, file_glob(table_path(data_dir, "reading_batches")), store, f"{root}/checkpoint", inserted_at, f"{root}/run")
+
+
+def stream_coverage(spark, data_dir, today=TODAY, root=None) -> DataFrame:
+    """Maintain the coverage mart while the log arrives as a stream; returns the final mart."""
+    from kilowatch.streaming import file_glob
+    from kilowatch.streaming.marts import stream_coverage as run
+
+    configure(spark)
+    root = _stream_root(spark, "stream_coverage", root)
+    return run(spark, file_glob(table_path(data_dir, "measurement_log")), root, f"{root}/checkpoint", today)
+
+
+def stream_error_counts(spark, data_dir, minutes=15, root=None) -> DataFrame:
+    """Warning and error lines per container and 15-minute window, counted as a stream."""
+    from kilowatch.streaming import file_glob
+    from kilowatch.streaming.marts import stream_error_counts as run
+
+    configure(spark)
+    root = _stream_root(spark, "stream_error_counts", root)
+    return run(spark, file_glob(table_path(data_dir, "service_logs")), root, f"{root}/checkpoint", minutes)
+
+
+def stream_anomalies(spark, data_dir, min_samples=20, root=None) -> DataFrame:
+    """Rescore the last 24 hours on each trigger as the log arrives; returns stored anomalies."""
+    from kilowatch.streaming import file_glob
+    from kilowatch.streaming.marts import stream_anomalies as run
+
+    configure(spark)
+    root = _stream_root(spark, "stream_anomalies", root)
+    return run(spark, file_glob(table_path(data_dir, "measurement_log")), root, f"{root}/checkpoint", min_samples=min_samples)
