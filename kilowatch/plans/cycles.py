@@ -17,7 +17,7 @@ from kilowatch.operators.normalize import history_readings, melt_readings, recen
 from kilowatch.operators.versioning import latest_measurements, version_readings
 from kilowatch.schemas import ANOMALY, ANOMALY_COLUMNS, MEASUREMENT, MEASUREMENT_COLUMNS
 from kilowatch.session import materialize
-from kilowatch.sources.feed import feed_scan
+from kilowatch.sources.feed import parse_pages, scan_parsed
 from kilowatch.sources.history import read_history_archives, rejected_archives
 from kilowatch.sources.store import MonthStore, PublishedTable, append_run, write_rows
 from kilowatch.functions.timefns import instant, ts_lit
@@ -37,7 +37,7 @@ class FeedReadings:
 def feed_readings(pages: DataFrame) -> FeedReadings:
     """Scan the polls, resolve event times, keep recent records and melt them into readings,
     each with its poll's first fetch time for ordering."""
-    records, bad_pages = feed_scan(pages)
+    records, bad_pages = scan_parsed(materialize(parse_pages(pages)))
     timed, bad_records = resolve_event_time(records)
     readings = melt_readings(recent_records(timed))
     first_fetch = pages.groupBy("poll_id").agg(F.min("fetched_at").alias("poll_fetched_at"))

@@ -58,15 +58,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once into the reliable checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a Parquet table under the shared work root and read it back.
 
-    Used for small intermediate results that a job reads several times; a lost executor then
-    re-reads the checkpoint instead of recomputing the whole plan.
+    Used for intermediate results that a job reads several times; it cuts the lineage, so a
+    lost executor re-reads the table instead of recomputing the plan, and unlike an RDD
+    checkpoint it runs the plan only once.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/kilowatch/_rdd_checkpoints")
-    return df.checkpoint(eager=True)
+    path = f"{work_root(spark)}/kilowatch/_materialized/{new_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def ship_by_value(module_name: str) -> None:

@@ -59,13 +59,17 @@ def read_feed_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def feed_scan(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records read by paging each poll in offset order until an empty, short or invalid page.
+    """Records read by paging each poll in offset order until an empty, short or invalid page."""
+    return scan_parsed(parse_pages(pages))
+
+
+def scan_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`feed_scan` over pages already decoded by :func:`parse_pages`.
 
     The stop page of a poll is found with one aggregate (the lowest offset of a page that is
     invalid or shorter than its limit), so a poll with very many pages never has to sit in one
     sorted partition. Pages after the stop page are not read; an invalid stop page is rejected.
     """
-    parsed = parse_pages(pages)
     stop = (~F.col("valid")) | (F.col("n_results") < F.col("page_limit"))
     stops = parsed.filter(stop).groupBy("poll_id").agg(F.min("page_offset").alias("stop_offset"))
     read = parsed.join(stops, "poll_id", "left").filter(

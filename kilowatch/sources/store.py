@@ -16,7 +16,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,10 +128,12 @@ class MonthStore:
 
     def _write(self, df: DataFrame, kind: str, months: list[int] | None, tag: str | None) -> tuple[str, DataFrame]:
         cid = new_id()
+        seen = Observation(f"commit_{cid}")
         out = (
             df.select(*self.columns)
             .withColumn("month", month_of(F.col(self.time_col)))
             .withColumn("commit", F.lit(cid))
+            .observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("month").alias("months"))
         )
         (
             out.sortWithinPartitions("month", "commit", *self.sort_cols)
@@ -139,14 +141,14 @@ class MonthStore:
             .partitionBy("month", "commit")
             .parquet(self.data_path)
         )
-        written = self._read_commit(cid)
-        per_month = {r["month"]: r["n"] for r in written.groupBy("month").agg(F.count("*").alias("n")).collect()}
-        rows = int(sum(per_month.values()))
-        record_months = sorted(set(months or []) | set(per_month))
+        stats = seen.get
+        rows = int(stats.get("rows") or 0)
+        record_months = sorted(set(months or []) | {m for m in (stats.get("months") or []) if m is not None})
         record = self.spark.createDataFrame(
             [(cid, kind, record_months, rows, tag, None)], COMMIT
         ).withColumn("committed_at", F.current_timestamp())
         record.coalesce(1).write.mode("errorifexists").json(f"{self.commits_path}/{cid}")
+        written = self._read_commit(cid) if rows else self.spark.createDataFrame([], self.schema).withColumn("month", F.lit(None).cast("int"))
         return cid, written
 
     def _read_commit(self, cid: str) -> DataFrame:
