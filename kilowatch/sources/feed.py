@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kilowatch.session import spread
+
 RESULTS = "struct<results: array<map<string,string>>, _corrupt: string>"
 
 PAGE_COLUMNS = ["poll_id", "page_id", "page_offset", "page_limit", "window_start", "fetched_at"]
@@ -22,7 +24,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     The body is decoded with ``from_json``; only bodies it cannot map onto the page layout are
     checked again for plain JSON validity (``null`` or ``[]`` bodies are valid but empty).
     """
-    parsed = pages.select(
+    parsed = spread(pages).select(
         *PAGE_COLUMNS,
         F.from_json("body", RESULTS, {"columnNameOfCorruptRecord": "_corrupt"}).alias("j"),
         "body",

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.session import ship_by_value
+from kilowatch.session import ship_by_value, spread
 
 SHEET_SUFFIXES = (".xls", ".xlsx")
 
@@ -84,7 +84,7 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def sheet_members(archives: DataFrame) -> DataFrame:
     """The sheet member chosen in each archive, or the reason there is none."""
-    return archives.select("archive_id", "file_name", "content").mapInPandas(_members, MEMBERS)
+    return spread(archives.select("archive_id", "file_name", "content")).mapInPandas(_members, MEMBERS)
 
 
 def rejected_archives(archives: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def rejected_archives(archives: DataFrame) -> DataFrame:
 
 def read_history_archives(archives: DataFrame) -> DataFrame:
     """One row per line of each archive's sheet: archive_id, member, line_no (1 = header), line."""
-    return archives.select("archive_id", "content").mapInPandas(_lines, LINES)
+    return spread(archives.select("archive_id", "content")).mapInPandas(_lines, LINES)
 
 
 def sheet_headers(lines: DataFrame) -> DataFrame:
