@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kilowatch.functions import keys
 from kilowatch.functions.timefns import seconds_between
 from kilowatch.operators.reads import with_nature
-from kilowatch.operators.versioning import compact_measurements, key_window
+from kilowatch.operators.versioning import compact_measurements, latest_measurements
 
 
 def metric_inventory(m: DataFrame) -> DataFrame:
@@ -79,16 +79,18 @@ def revision_activity(m: DataFrame) -> DataFrame:
     """Per day and metric of each key's latest row: keys, revised keys, highest version,
     erased keys (latest value NULL) and distinct (ukey, version) pairs.
 
-    One window over the key gives its latest row, highest version and distinct versions.
+    The latest rows come from the latest view; each key's highest version and number of
+    distinct versions come from two aggregates (per ``(ukey, version)``, then per key), both
+    combined before their shuffles, so a key with very many rows never sits in one task.
     """
-    whole = Window.partitionBy("ukey")
     per_key = (
-        m.withColumn("_rn", F.row_number().over(key_window()))
-        .withColumn("_max_version", F.max("version").over(whole))
-        .withColumn("_versions", F.size(F.collect_set("version").over(whole)))
-        .filter(F.col("_rn") == 1)
+        m.groupBy("ukey", "version")
+        .agg(F.count("*").alias("_copies"))
+        .groupBy("ukey")
+        .agg(F.max("version").alias("_max_version"), F.count("*").alias("_versions"))
     )
-    return per_key.groupBy(F.to_date("ts").alias("data_day"), "metric").agg(
+    keyed = latest_measurements(m).join(per_key, "ukey")
+    return keyed.groupBy(F.to_date("ts").alias("data_day"), "metric").agg(
         F.count("*").alias("keys"),
         F.count_if(F.col("_max_version") > 1).alias("revised_keys"),
         F.max("_max_version").alias("max_version"),

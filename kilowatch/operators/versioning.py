@@ -2,9 +2,13 @@
 
 The log holds one row per ``(ukey, version)``. A reading stores a new version only when its
 value differs from the key's current value (NULL equals NULL), so ``A, B, A`` gives three
-versions. Everything here is keyed by ``ukey``: each job shuffles once on the key and the
-windows reuse that partitioning. Keys are fine-grained (one instant, metric, nature and
-zone), so no single key carries a large share of the rows.
+versions.
+
+No step assumes that keys are small. A key can carry a large share of the rows (a reading
+delivered again and again, or revised very often): the latest view and compaction rank with
+a group limit that drops copies before the shuffle; change capture splits each key's
+readings into bounded runs (see :func:`assign_versions`); audits reduce per
+``(ukey, version)`` before reducing per key.
 """
 
 from __future__ import annotations
@@ -66,17 +70,14 @@ def latest_measurements(m: DataFrame) -> DataFrame:
     return m.withColumn("_rn", F.row_number().over(key_window())).filter(F.col("_rn") == 1).select(*MEASUREMENT_COLUMNS)
 
 
-def _compaction_flags(m: DataFrame) -> DataFrame:
-    """Mark the newest row of each ``(ukey, version)`` (``_keep``) with a window over the key
-    alone, so windows and aggregates by key that follow reuse its partitioning."""
-    w = Window.partitionBy("ukey").orderBy(F.col("version").asc(), F.col("inserted_at").desc(), *_tie_breakers())
-    prev = F.lag("version").over(w)
-    return m.withColumn("_keep", prev.isNull() | (prev != F.col("version")))
-
-
 def compact_measurements(m: DataFrame) -> DataFrame:
-    """One row per ``(ukey, version)``: the newest by ``inserted_at``. Versions keep their gaps."""
-    return _compaction_flags(m).filter("_keep").select(*MEASUREMENT_COLUMNS)
+    """One row per ``(ukey, version)``: the newest by ``inserted_at``. Versions keep their gaps.
+
+    Ranked within ``(ukey, version)``, so the rank-1 filter runs as a group limit before the
+    shuffle (repeated copies are dropped where they are read) and the versions of one key
+    spread over tasks."""
+    w = Window.partitionBy("ukey", "version").orderBy(F.col("inserted_at").desc(), *_tie_breakers())
+    return m.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*MEASUREMENT_COLUMNS)
 
 
 def snapshot_as_of(m: DataFrame, at: str | _dt.datetime) -> DataFrame:
@@ -107,21 +108,71 @@ def prepare_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return with_ukey(valid), rejected
 
 
-def assign_versions(with_state: DataFrame, order: list[str | Column]) -> DataFrame:
+# Rows per segment of a numeric arrival sequence (see ``assign_versions``).
+SEGMENT_ROWS = 4096
+
+
+def _stateless(keys: DataFrame) -> DataFrame:
+    return keys.withColumn("stored_value", F.lit(None).cast("double")).withColumn(
+        "stored_version", F.lit(None).cast("long")
+    )
+
+
+def assign_versions(
+    keyed: DataFrame,
+    state: DataFrame | None,
+    order: list[str | Column],
+    segment: list[str | Column],
+) -> DataFrame:
     """Keep the readings that change their key's value and number them.
 
-    The previous value of a reading is the stored value for the first reading of its key and
-    the preceding reading's value otherwise (a reading equal to the current value leaves the
-    state as it was, so the preceding reading's value *is* the current value). An unseen key
-    behaves as state ``(NULL, 0)``: a NULL stores nothing and a value stores version 1.
+    A reading changes its key when its value differs from the previous reading's value (the
+    stored value for the key's first reading; NULL equals NULL). Versions continue from the
+    stored version, so an unseen key behaves as state ``(NULL, 0)``: a NULL stores nothing
+    and a value stores version 1. ``state`` holds ``(ukey, stored_value, stored_version)``
+    (None for an empty store).
+
+    The scan runs in two levels so that no key has to sit in one task, however many of the
+    rows it holds. ``segment`` cuts each key's readings into runs that follow ``order`` (a
+    delivery unit such as a poll, an archive or a block of arrival numbers), each bounded in
+    size. Level one shuffles the readings once by ``(ukey, segment)`` and finds the changes
+    inside each run; each run is reduced to its first value, last value and change count.
+    Level two orders only those summaries per key (one row per run), joins the stored
+    state, and gives every run its starting version. The summaries then return to their
+    runs, which have not moved.
     """
-    w = Window.partitionBy("ukey").orderBy(*order)
-    prev = F.when(F.row_number().over(w) == 1, F.col("stored_value")).otherwise(F.lag("value").over(w))
-    changed = ~F.col("value").eqNullSafe(prev)
-    version = F.coalesce(F.col("stored_version"), F.lit(0)) + F.sum(changed.cast("long")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seg_names = [f"_seg{i}" for i in range(len(segment))]
+    seg_cols = [F.col(c) if isinstance(c, str) else c for c in segment]
+    rows = keyed.select("*", *[c.alias(n) for c, n in zip(seg_cols, seg_names)])
+    run = Window.partitionBy("ukey", *seg_names).orderBy(*order)
+    rows = (
+        rows.withColumn("_rn", F.row_number().over(run))
+        .withColumn("_local", ((F.col("_rn") > 1) & ~F.col("value").eqNullSafe(F.lag("value").over(run))).cast("long"))
+        .withColumn("_cum", F.sum("_local").over(run.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    )
+    runs = rows.groupBy("ukey", *seg_names).agg(
+        F.min_by("value", "_rn").alias("_first"),
+        F.max_by("value", "_rn").alias("_last"),
+        F.sum("_local").alias("_n"),
+    )
+    runs = _stateless(runs) if state is None else runs.join(state, "ukey", "left")
+    by_key = Window.partitionBy("ukey").orderBy(*seg_names)
+    prev = F.when(F.row_number().over(by_key) == 1, F.col("stored_value")).otherwise(F.lag("_last").over(by_key))
+    head = (~F.col("_first").eqNullSafe(prev)).cast("long")
+    before = F.sum(F.col("_head") + F.col("_n")).over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    starts = runs.withColumn("_head", head).select(
+        "ukey",
+        *seg_names,
+        "_head",
+        (F.coalesce(F.col("stored_version"), F.lit(0)) + F.coalesce(before, F.lit(0))).alias("_base"),
+    )
+    changed = F.when(F.col("_rn") == 1, F.col("_head") == 1).otherwise(F.col("_local") == 1)
+    return (
+        rows.join(starts, ["ukey", *seg_names])
+        .filter(changed)
+        .withColumn("version", F.col("_base") + F.col("_head") + F.col("_cum"))
+        .drop("_rn", "_local", "_cum", "_head", "_base", *seg_names)
     )
-    return with_state.withColumn("_changed", changed).withColumn("version", version).filter("_changed").drop("_changed")
 
 
 def version_readings(
@@ -130,21 +181,23 @@ def version_readings(
     inserted_at: str | _dt.datetime | Column,
     order: list[str | Column] | None = None,
     extra: list[str] | None = None,
+    segment: list[str | Column] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Versions to store for ``readings`` against the log ``m`` (None for an empty store).
 
-    ``order`` gives the order in which readings apply (default ``seq``); ``extra`` names input
+    ``order`` gives the order in which readings apply (default ``seq``, a unique arrival
+    number) and ``segment`` the bounded runs of that order (default: blocks of
+    ``SEGMENT_ROWS`` arrival numbers; see :func:`assign_versions`). ``extra`` names input
     columns to carry into the output. Returns (versions, rejected readings with reasons).
     """
-    order = order or ["seq"]
+    if order is None:
+        order = ["seq"]
+        segment = segment or [F.floor(F.col("seq") / SEGMENT_ROWS)]
+    if segment is None:
+        raise ValueError("a custom order needs a segment: bounded runs of readings in that order")
     keyed, rejected = prepare_readings(readings)
-    if m is None:
-        with_state = keyed.withColumn("stored_value", F.lit(None).cast("double")).withColumn(
-            "stored_version", F.lit(None).cast("long")
-        )
-    else:
-        with_state = attach_latest_state(keyed, m)
-    versions = assign_versions(with_state, order)
+    state = None if m is None else latest_state(m, keyed)
+    versions = assign_versions(keyed, state, order, segment)
     stamp = inserted_at if isinstance(inserted_at, Column) else ts_lit(inserted_at)
     out = versions.select(
         "ts", "source", "metric", "value", "ukey", "version", stamp.alias("inserted_at"), *(extra or [])
@@ -152,21 +205,51 @@ def version_readings(
     return out, rejected
 
 
+def with_previous(c: DataFrame) -> DataFrame:
+    """Compacted rows (one per ``(ukey, version)``) with the previous stored version of their
+    key: ``previous_version``, ``previous_value`` and ``previous_inserted_at``.
+
+    The previous version is the highest lower one. Where versions are contiguous it is
+    ``version - 1``, found by an equi-join keyed by ``(ukey, version)``, so a key with very
+    many versions still spreads over tasks. Only keys with a gap in their versions (an
+    integrity fault) are ordered per key to find the version before each gap.
+    """
+    prev = c.select(
+        "ukey",
+        (F.col("version") + 1).alias("version"),
+        F.col("version").alias("previous_version"),
+        F.col("value").alias("previous_value"),
+        F.col("inserted_at").alias("previous_inserted_at"),
+    )
+    joined = c.join(prev, ["ukey", "version"], "left")
+    # A key has a gap when more than one of its versions finds no version - 1.
+    gap_keys = joined.groupBy("ukey").agg(F.count_if(F.col("previous_version").isNull()).alias("_heads")).filter(
+        F.col("_heads") > 1
+    )
+    dense = joined.join(gap_keys, "ukey", "left_anti")
+    steps = Window.partitionBy("ukey").orderBy("version")
+    gapped = c.join(gap_keys, "ukey", "left_semi").select(
+        *c.columns,
+        F.lag("version").over(steps).alias("previous_version"),
+        F.lag("value").over(steps).alias("previous_value"),
+        F.lag("inserted_at").over(steps).alias("previous_inserted_at"),
+    )
+    return dense.unionByName(gapped)
+
+
 def revision_trail(m: DataFrame) -> DataFrame:
     """Each compacted version with the previous version's number, value and the delay since it."""
-    w = Window.partitionBy("ukey").orderBy("version")
-    c = compact_measurements(m)
-    return c.select(
+    return with_previous(compact_measurements(m)).select(
         "ukey",
         "version",
         "ts",
         "source",
         "metric",
         "value",
-        F.lag("version").over(w).alias("previous_version"),
-        F.lag("value").over(w).alias("previous_value"),
+        "previous_version",
+        "previous_value",
         "inserted_at",
-        seconds_between(F.col("inserted_at"), F.lag("inserted_at").over(w)).alias("delay_seconds"),
+        seconds_between(F.col("inserted_at"), F.col("previous_inserted_at")).alias("delay_seconds"),
     )
 
 
@@ -174,28 +257,28 @@ def version_integrity(m: DataFrame) -> DataFrame:
     """Keys whose versions break the log's rules: duplicate or missing versions, unchanged
     steps, a NULL first version, or timestamps that drift within the key.
 
-    Every window and aggregate is keyed by ``ukey`` alone, so the log is shuffled once.
+    Rows are first reduced per ``(ukey, version)`` (copies and time range, combined before
+    the shuffle), then per key, so no step holds all rows of one key in one task.
     """
-    flagged = _compaction_flags(m).withColumn("_n", F.count("*").over(Window.partitionBy("ukey", "version")))
-    steps = Window.partitionBy("ukey").orderBy("version")
-    compacted = flagged.filter("_keep").select(
+    per_version = m.groupBy("ukey", "version").agg(
+        F.count("*").alias("_copies"), F.min("ts").alias("_min_ts"), F.max("ts").alias("_max_ts")
+    )
+    steps = with_previous(compact_measurements(m)).select(
         "ukey",
-        "_n",
-        (F.col("value").eqNullSafe(F.lag("value").over(steps)) & F.lag("version").over(steps).isNotNull()).alias("_same"),
-        ((F.row_number().over(steps) == 1) & F.col("value").isNull()).alias("_null_first"),
+        "version",
+        "value",
+        (F.col("previous_version").isNotNull() & F.col("value").eqNullSafe(F.col("previous_value"))).alias("_same"),
     )
-    per_key = compacted.groupBy("ukey").agg(
+    per_key = per_version.join(steps, ["ukey", "version"]).groupBy("ukey").agg(
+        F.sum("_copies").alias("n_rows"),
         F.count("*").alias("n_versions"),
-        F.count_if(F.col("_n") > 1).alias("duplicate_versions"),
-        F.count_if("_same").alias("unchanged_steps"),
-        F.max("_null_first").alias("null_first"),
-    )
-    spread = flagged.groupBy("ukey").agg(
-        F.count("*").alias("n_rows"),
         F.max("version").alias("max_version"),
-        ((F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / 1000).cast("long").alias("ts_spread_ms"),
+        F.count_if(F.col("_copies") > 1).alias("duplicate_versions"),
+        F.count_if("_same").alias("unchanged_steps"),
+        F.min_by(F.col("value").isNull(), "version").alias("null_first"),
+        ((F.unix_micros(F.max("_max_ts")) - F.unix_micros(F.min("_min_ts"))) / 1000).cast("long").alias("ts_spread_ms"),
     )
-    out = spread.join(per_key, "ukey").select(
+    out = per_key.select(
         "ukey",
         "n_rows",
         "n_versions",

@@ -19,12 +19,16 @@ from kilowatch.schemas import ANOMALY, ANOMALY_COLUMNS, MEASUREMENT, MEASUREMENT
 from kilowatch.session import materialize
 from kilowatch.sources.feed import parse_pages, scan_parsed
 from kilowatch.sources.history import read_history_archives, rejected_archives
-from kilowatch.sources.store import MonthStore, PublishedTable, append_run, write_rows
+from kilowatch.sources.store import MonthStore, PublishedTable, append_run, touched_months, write_rows
 from kilowatch.functions.timefns import instant, ts_lit
 
 # Order of feed readings: the poll's first fetch, then poll, page, record and field position.
 FEED_ORDER = ["poll_fetched_at", "poll_id", "page_offset", "pos", "field_pos"]
 HISTORY_ORDER = ["archive_id", "line_no", "col_no"]
+# Bounded runs of those orders for versioning: a key appears a few times per poll or archive
+# at most, however many polls or archives repeat it.
+FEED_SEGMENT = ["poll_fetched_at", "poll_id"]
+HISTORY_SEGMENT = ["archive_id"]
 
 
 @dataclass
@@ -69,7 +73,9 @@ def ingest_feed(
         _, boot = bootstrap(spark, history, store, history_as_of, inserted_at, run)
         summary["bootstrap_versions"] = boot["versions"]
     fr = feed_readings(pages)
-    versions, bad = version_readings(fr.readings, store.read_columns(), inserted_at, order=FEED_ORDER)
+    # Only the months the polls touch can hold the keys' current state.
+    state = store.read(touched_months(fr.readings)).select(*store.columns)
+    versions, bad = version_readings(fr.readings, state, inserted_at, order=FEED_ORDER, segment=FEED_SEGMENT)
     _, written = store.append(versions, tag=tag)
     summary["rejected_pages"] = _quarantine(run, "pages", fr.rejected_pages)
     summary["rejected_records"] = _quarantine(run, "records", fr.rejected_records)
@@ -90,7 +96,7 @@ def bootstrap(spark: SparkSession, archives: DataFrame, store: MonthStore, as_of
     _quarantine(run, "archives", rejected_archives(archives))
     lines = history_lines(archives)
     readings = materialize(history_readings(lines, as_of))
-    versions, bad = version_readings(readings, None, inserted_at, order=HISTORY_ORDER)
+    versions, bad = version_readings(readings, None, inserted_at, order=HISTORY_ORDER, segment=HISTORY_SEGMENT)
     _quarantine(run, "history_readings", bad.select(*HISTORY_ORDER, "reasons"))
     _, written = store.append(versions, tag="bootstrap")
     summary = {"job": "bootstrap_history", "lines": lines.count(), "readings": readings.count(), "versions": written.count()}
@@ -116,7 +122,9 @@ def rebuild(spark: SparkSession, archives: DataFrame, pages: DataFrame, root: st
     seq = hist.select(*cols, order_h.alias("seq"), F.lit("history").alias("kind")).unionByName(
         fr.readings.select(*cols, order_f.alias("seq"), F.lit("feed").alias("kind"))
     )
-    versions, bad = version_readings(seq, None, inserted_at, order=["seq"], extra=["kind"])
+    # Runs: one per archive (history) or poll (feed), in the same order as ``seq``.
+    runs = [F.col("seq.k"), F.col("seq.a"), F.when(F.col("seq.k") == 1, F.col("seq.b")).otherwise(F.lit(0).cast("long"))]
+    versions, bad = version_readings(seq, None, inserted_at, order=["seq"], extra=["kind"], segment=runs)
     versions = materialize(versions)
     store = MonthStore(spark, f"{root}/store", MEASUREMENT)
     _, written = store.append(versions.select(*MEASUREMENT_COLUMNS), tag="rebuild")

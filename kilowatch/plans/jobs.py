@@ -30,7 +30,7 @@ from kilowatch.schemas import ANOMALY, ANOMALY_COLUMNS, MEASUREMENT, MEASUREMENT
 from kilowatch.session import configure, materialize, run_dir
 from kilowatch.sources import feed as feed_src
 from kilowatch.sources import history as hist_src
-from kilowatch.sources.store import MonthStore, PublishedTable, write_rows
+from kilowatch.sources.store import MonthStore, PublishedTable, touched_months, write_rows
 from kilowatch.sources.tables import read_table, table_path
 
 AS_OF = "2024-04-30T00:00:00Z"
@@ -329,16 +329,23 @@ def attach_latest_state(spark, data_dir) -> DataFrame:
 
 
 def _versioned_store(spark, data_dir, name, store_root):
-    m = _log(spark, data_dir)
+    """A store over the log as its read-only base, and its folder."""
     root = store_root or run_dir(spark, name)
-    return m, root, MonthStore(spark, f"{root}/store", MEASUREMENT, base=m)
+    return root, MonthStore(spark, f"{root}/store", MEASUREMENT, base=_log(spark, data_dir))
+
+
+def _state_for(store: MonthStore, readings: DataFrame) -> DataFrame:
+    """The part of the store that holds the current state of the readings' keys: only the
+    months the readings fall in."""
+    return store.read(touched_months(readings)).select(*MEASUREMENT_COLUMNS)
 
 
 def version_readings(spark, data_dir, inserted_at=INSERTED_AT, store_root: str | None = None) -> DataFrame:
     """Version the received readings against the log, append them to the store and return
     the versions written; invalid readings are quarantined with their reasons."""
-    m, root, store = _versioned_store(spark, data_dir, "version_readings", store_root)
-    versions, bad = ver.version_readings(_readings(spark, data_dir), m, inserted_at)
+    root, store = _versioned_store(spark, data_dir, "version_readings", store_root)
+    received = _readings(spark, data_dir)
+    versions, bad = ver.version_readings(received, _state_for(store, received), inserted_at)
     write_rows(bad.select("seq", "reasons"), f"{root}/quarantine")
     _, written = store.append(versions)
     return written.select(*MEASUREMENT_COLUMNS)
@@ -346,8 +353,9 @@ def version_readings(spark, data_dir, inserted_at=INSERTED_AT, store_root: str |
 
 def append_measurements(spark, data_dir, inserted_at=INSERTED_AT, store_root: str | None = None) -> DataFrame:
     """Append the versions of the received readings; one row per month written with its rows."""
-    m, root, store = _versioned_store(spark, data_dir, "append_measurements", store_root)
-    versions, bad = ver.version_readings(_readings(spark, data_dir), m, inserted_at)
+    root, store = _versioned_store(spark, data_dir, "append_measurements", store_root)
+    received = _readings(spark, data_dir)
+    versions, bad = ver.version_readings(received, _state_for(store, received), inserted_at)
     write_rows(bad.select("seq", "reasons"), f"{root}/quarantine")
     _, written = store.append(versions)
     return written.groupBy("month").agg(F.count("*").alias("rows"))
@@ -356,8 +364,9 @@ def append_measurements(spark, data_dir, inserted_at=INSERTED_AT, store_root: st
 def apply_late_revisions(spark, data_dir, inserted_at=INSERTED_AT, store_root: str | None = None) -> DataFrame:
     """Versions of readings whose event month precedes their arrival month; only they are
     appended, so only their months are written."""
-    m, root, store = _versioned_store(spark, data_dir, "apply_late_revisions", store_root)
-    versions, _ = ver.version_readings(_readings(spark, data_dir), m, inserted_at, extra=["received_at"])
+    root, store = _versioned_store(spark, data_dir, "apply_late_revisions", store_root)
+    received = _readings(spark, data_dir)
+    versions, _ = ver.version_readings(received, _state_for(store, received), inserted_at, extra=["received_at"])
     late = materialize(versions.filter(keys.month_of(F.col("ts")) < keys.month_of(F.col("received_at"))))
     store.append(late.select(*MEASUREMENT_COLUMNS))
     return late
@@ -413,7 +422,7 @@ def feed_overlap_audit(spark, data_dir) -> DataFrame:
 
 def ingest_cycle(spark, data_dir, inserted_at=INSERTED_AT, store_root: str | None = None) -> DataFrame:
     """One ingest cycle of every feed poll into the store holding the log."""
-    m, root, store = _versioned_store(spark, data_dir, "ingest_cycle", store_root)
+    root, store = _versioned_store(spark, data_dir, "ingest_cycle", store_root)
     written, _ = cycles.ingest_feed(
         spark, _pages(spark, data_dir), store, inserted_at, f"{root}/run",
         history=_table(spark, data_dir, "history_archives"), history_as_of=HISTORY_AS_OF,

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kilowatch.functions.keys import month_of
+from kilowatch.functions.keys import in_months, month_of
 from kilowatch.session import new_id
 
 COMMIT = T.StructType(
@@ -104,7 +104,7 @@ class MonthStore:
             if replaced:
                 base = base.filter(~F.col("month").isin(sorted(replaced)))
             if months is not None:
-                base = base.filter(F.col("month").isin(months))
+                base = base.filter(in_months(F.col(self.time_col), months))
             parts.append(base)
         if any(c.rows > 0 for c in commits):
             data = self.spark.read.schema(self._data_schema()).parquet(self.data_path)
@@ -201,6 +201,13 @@ class PublishedTable:
         return self.spark.read.parquet(f"{self.root}/builds/{vid}")
 
 
+def touched_months(df: DataFrame, time_col: str = "ts") -> list[int]:
+    """Storage months of ``df``'s rows, for reading only the part of a store a batch can
+    change. A distinct aggregate with at most one row per calendar month reaches the driver."""
+    rows = df.select(month_of(F.col(time_col)).alias("m")).filter(F.col("m").isNotNull()).distinct().collect()
+    return sorted(r["m"] for r in rows)
+
+
 def write_rows(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder (quarantine, reports) and return it read back."""
     df.write.mode("errorifexists").parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kilowatch.operators.versioning import version_readings
 from kilowatch.plans.cycles import ingest_feed
 from kilowatch.schemas import FEED_PAGES, MEASUREMENT_COLUMNS, READING_BATCHES
-from kilowatch.sources.store import MonthStore, read_appended, write_rows
+from kilowatch.sources.store import MonthStore, read_appended, touched_months, write_rows
 from kilowatch.streaming import batch_tag, run_available, stream_source
 
 
@@ -69,7 +69,8 @@ def stream_versions(
             return
         df = df.persist()
         try:
-            versions, bad = version_readings(df, store.read_columns(), inserted_at)
+            state = store.read(touched_months(df)).select(*store.columns)
+            versions, bad = version_readings(df, state, inserted_at)
             store.append(versions, tag=tag)
             write_rows(bad.select("seq", "reasons"), f"{run_root}/quarantine/{epoch_id}")
         finally:

@@ -6,6 +6,8 @@ import zipfile
 
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from kilowatch.functions.text import canonical_metric
 from kilowatch.operators.normalize import history_readings
 from kilowatch.operators.versioning import version_readings
@@ -49,7 +51,7 @@ def test_fixture_sheet(spark):
         ("2024-01-01T00:15:00", "prevision_j1", 53900.0),
     ]
     versions, _ = version_readings(history_readings(lines, "2024-01-03T00:00:00Z"), None, "2024-05-01T00:00:00",
-                                   order=["archive_id", "line_no", "col_no"])
+                                   order=["archive_id", "line_no", "col_no"], segment=[F.col("archive_id")])
     assert versions.count() == 4
 
 

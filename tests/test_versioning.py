@@ -3,6 +3,8 @@
 import math
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from kilowatch.functions.keys import ukey
@@ -100,7 +102,7 @@ def brute_force(stored: dict, stream: list) -> list:
     return out
 
 
-def test_matches_row_at_a_time_rules(spark):
+def _random_case(spark):
     rnd = random.Random(7)
     times = [f"2024-01-01T00:{m:02d}:00" for m in range(0, 60, 15)]
     choices = [None, 1.0, 2.0, 3.0, NAN]
@@ -119,6 +121,11 @@ def test_matches_row_at_a_time_rules(spark):
     r = readings(spark, [(s, tm, "France", metric, v, "France", "Nationale") for s, tm, metric, v in stream])
     keyed = {(tm, metric): key_of(spark, ts=tm, metric=metric) for tm in times for metric in ["a", "b", "c"]}
     expected = brute_force(stored_state, [(keyed[(tm, metric)], v) for _, tm, metric, v in stream])
+    return m, r, expected, stored_state
+
+
+def test_matches_row_at_a_time_rules(spark):
+    m, r, expected, stored_state = _random_case(spark)
     out, _ = ver.version_readings(r.repartition(5), m, "2024-05-01T00:00:00")
     got = sorted(((row.ukey, row.value, row.version) for row in out.collect()), key=lambda x: (x[0], x[2]))
     assert got == sorted(expected, key=lambda x: (x[0], x[2]))
@@ -131,6 +138,29 @@ def test_matches_row_at_a_time_rules(spark):
         assert [n for _, n in versions] == list(range(start + 1, start + 1 + len(versions)))
 
 
+def test_many_runs_per_key_match_row_at_a_time_rules(spark):
+    # Runs of 7 arrival numbers give each hot key dozens of runs, some with one reading and
+    # some starting with a NULL or with the value the previous run ended on.
+    m, r, expected, _ = _random_case(spark)
+    out, _ = ver.version_readings(r.repartition(5), m, "2024-05-01T00:00:00", order=["seq"],
+                                  segment=[F.floor(F.col("seq") / 7)])
+    got = sorted(((row.ukey, row.value, row.version) for row in out.collect()), key=lambda x: (x[0], x[2]))
+    assert got == sorted(expected, key=lambda x: (x[0], x[2]))
+
+
+def test_one_run_per_reading_matches_one_run_per_key(spark):
+    m, r, expected, _ = _random_case(spark)
+    out, _ = ver.version_readings(r, m, "2024-05-01T00:00:00", order=["seq"], segment=[F.col("seq")])
+    got = sorted(((row.ukey, row.value, row.version) for row in out.collect()), key=lambda x: (x[0], x[2]))
+    assert got == sorted(expected, key=lambda x: (x[0], x[2]))
+
+
+def test_custom_order_needs_segment(spark):
+    m, r, _, _ = _random_case(spark)
+    with pytest.raises(ValueError):
+        ver.version_readings(r, m, "2024-05-01T00:00:00", order=["seq"])
+
+
 def test_two_batches_equal_one(spark):
     k_rows = [(i, "2024-01-01T00:00:00", "France", "load", float(v), "France", "N") for i, v in enumerate([1, 1, 2, 3, 3, 1, 2])]
     whole, _ = ver.version_readings(readings(spark, k_rows), None, "2024-05-01T00:00:00")
@@ -168,3 +198,60 @@ def test_version_integrity_flags(spark):
     rows = {r.ukey: r for r in ver.version_integrity(m).collect()}
     assert rows[k1].gaps == 1 and rows[k1].unchanged_steps == 1 and rows[k1].null_first
     assert rows[k2].ts_spread_ms == 250 and rows[k2].gaps == 0 and not rows[k2].null_first
+
+
+def _random_log(spark):
+    """A log with copies, gaps, NULLs and unchanged steps; one key holds most of the rows.
+    Arrival times are distinct, so the newest copy of a version is unambiguous."""
+    rnd = random.Random(11)
+    keys = [key_of(spark, metric=m) for m in ["a", "b", "c", "d"]]
+    rows = []
+    minute = 0
+    for k, n_versions in zip(keys, [60, 3, 2, 1]):
+        versions = [v for v in range(1, n_versions + 1) if v == 1 or rnd.random() > 0.15]
+        for v in versions:
+            for _ in range(rnd.choice([1, 1, 1, 2, 3])):
+                minute += 1
+                value = rnd.choice([None, 1.0, 2.0, 3.0])
+                ts = KEY_TS if rnd.random() > 0.1 else "2024-01-01T00:00:00.500"
+                inserted = f"2024-01-{1 + minute // 1440:02d}T{(minute // 60) % 24:02d}:{minute % 60:02d}:00"
+                rows.append((ts, "France", "load", value, k, v, inserted))
+    return rows
+
+
+def test_trail_and_integrity_match_plain_python(spark):
+    rows = _random_log(spark)
+    m = measurements(spark, rows)
+    newest = {}
+    for r in rows:
+        key = (r[4], r[5])
+        if key not in newest or r[6] > newest[key][6]:
+            newest[key] = r
+    by_key = {}
+    for (k, v), r in sorted(newest.items()):
+        by_key.setdefault(k, []).append((v, r[3]))
+    expected_trail = set()
+    for k, vs in by_key.items():
+        for i, (v, value) in enumerate(vs):
+            prev = vs[i - 1] if i else (None, None)
+            expected_trail.add((k, v, value, prev[0], prev[1]))
+    got_trail = {(r.ukey, r.version, r.value, r.previous_version, r.previous_value) for r in ver.revision_trail(m).collect()}
+    assert got_trail == expected_trail
+
+    expected = {}
+    for k, vs in by_key.items():
+        all_rows = [r for r in rows if r[4] == k]
+        copies = {}
+        for r in all_rows:
+            copies[r[5]] = copies.get(r[5], 0) + 1
+        same = sum(1 for i in range(1, len(vs)) if vs[i][1] == vs[i - 1][1])
+        spread = 500 if len({r[0] for r in all_rows}) > 1 else 0
+        gaps = vs[-1][0] - len(vs)
+        row = (len(all_rows), len(vs), vs[-1][0], sum(1 for c in copies.values() if c > 1), gaps, same, vs[0][1] is None, spread)
+        if row[3] or gaps or same or spread or row[6]:
+            expected[k] = row
+    got = {
+        r.ukey: (r.n_rows, r.n_versions, r.max_version, r.duplicate_versions, r.gaps, r.unchanged_steps, r.null_first, r.ts_spread_ms)
+        for r in ver.version_integrity(m).collect()
+    }
+    assert got == expected
