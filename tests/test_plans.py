@@ -1,5 +1,7 @@
 """The physical plans the jobs rely on at scale."""
 
+import re
+
 from kilowatch.operators import anomaly as an
 from kilowatch.operators import coverage as cov
 from kilowatch.operators import versioning as ver
@@ -28,11 +30,13 @@ def test_column_pruning_for_counts(spark, sf001):
     assert "ReadSchema: struct<inserted_at:timestamp>" in p
 
 
-def test_versioning_shuffles_on_the_key_only(spark, sf001):
+def test_versioning_shuffles_readings_by_key_and_run(spark, sf001):
     versions, _ = ver.version_readings(spark.read.parquet(f"{sf001}/reading_batches.parquet"),
                                        spark.read.parquet(f"{sf001}/measurement_log.parquet"), "2024-05-01T00:00:00")
     p = plan(versions)
-    assert "hashpartitioning(ukey" in p
+    # Readings move by (ukey, run), so one key's readings spread over tasks; only the run
+    # summaries and the log's state rows move by ukey alone.
+    assert re.search(r"hashpartitioning\(ukey#\d+, _seg0#\d+L?", p)
     for python_node in ["BatchEvalPython", "ArrowEvalPython"]:
         assert python_node not in p
 
@@ -41,3 +45,14 @@ def test_latest_view_limits_each_key_before_the_shuffle(spark, sf001):
     p = spark.read.parquet(f"{sf001}/measurement_log.parquet").transform(ver.latest_measurements)
     text = p._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_compaction_limits_each_version_before_the_shuffle(spark, sf001):
+    c = spark.read.parquet(f"{sf001}/measurement_log.parquet").transform(ver.compact_measurements)
+    assert "WindowGroupLimit" in c._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"hashpartitioning\(ukey#\d+, version#\d+L?", plan(c))
+
+
+def test_key_audits_reduce_before_keying(spark, sf001):
+    p = plan(ver.version_integrity(spark.read.parquet(f"{sf001}/measurement_log.parquet")))
+    assert "partial_count" in p and re.search(r"hashpartitioning\(ukey#\d+, version#\d+L?", p)
