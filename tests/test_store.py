@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from kilowatch.schemas import MEASUREMENT
-from kilowatch.sources.store import MonthStore, PublishedTable, read_appended
-from tests.helpers import measurements
+from kilowatch.functions import keys
+from kilowatch.sources.store import MonthStore, PublishedTable, read_appended, touched_months
+from tests.helpers import measurements, t
 
 
 def rows(spark, spec):
@@ -44,3 +45,27 @@ def test_published_table_switches_whole_builds(spark, scratch_dir):
     t.publish(spark.range(3))
     t.publish(spark.range(5))
     assert t.read().count() == 5
+
+
+def test_month_filter_matches_month_of_across_year_ends(spark):
+    instants = [
+        "2023-11-30T23:59:59.999", "2023-12-01T00:00:00", "2023-12-31T23:59:59.999", "2024-01-01T00:00:00",
+        "2024-01-31T23:59:59", "2024-02-01T00:00:00", "2024-02-29T12:00:00", "2024-03-01T00:00:00",
+        "2024-12-31T23:59:59", "2025-01-01T00:00:00",
+    ]
+    df = spark.createDataFrame([(t(x),) for x in instants], "ts timestamp")
+    for months in ([202312, 202401], [202312, 202402], [202402], [202412, 202501], [202311, 202403, 202501]):
+        got = sorted(r.ts for r in df.filter(keys.in_months(F.col("ts"), months)).collect())
+        expected = sorted(r.ts for r in df.filter(keys.month_of(F.col("ts")).isin(months)).collect())
+        assert got == expected, months
+
+
+def test_touched_months_and_pruned_read(spark, scratch_dir):
+    base = measurements(spark, [
+        ("2024-01-05T00:00:00", "France", "load", 1.0, "k1", 1, "2024-01-06T00:00:00"),
+        ("2024-02-05T00:00:00", "France", "load", 2.0, "k2", 1, "2024-02-06T00:00:00"),
+        ("2024-03-05T00:00:00", "France", "load", 3.0, "k3", 1, "2024-03-06T00:00:00"),
+    ])
+    store = MonthStore(spark, f"{scratch_dir}/pruned", MEASUREMENT, base=base)
+    assert touched_months(base.filter(F.col("ukey") != "k2")) == [202401, 202403]
+    assert sorted(r.ukey for r in store.read([202401, 202403]).collect()) == ["k1", "k3"]
