@@ -29,3 +29,13 @@ def test_job_matches_sql(spark, name, data_dir):
     df = getattr(jobs, name)(spark, data_dir)
     ok, msg = compare(df, duck(data_dir), sql.statement(name))
     assert ok, msg
+
+
+def test_backtest_matches_sql_where_it_flags(spark):
+    # The smaller table sets give the daily replay no anomalies; sf0.1 gives several hundred.
+    data_dir = f"{data_root()}/sf0.1"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no data at {data_dir}")
+    df = jobs.backtest_anomalies(spark, data_dir)
+    ok, msg = compare(df, duck(data_dir), sql.statement("backtest_anomalies"))
+    assert ok and not msg.startswith("0 rows"), msg
