@@ -31,11 +31,16 @@ def test_job_matches_sql(spark, name, data_dir):
     assert ok, msg
 
 
-def test_backtest_matches_sql_where_it_flags(spark):
-    # The smaller table sets give the daily replay no anomalies; sf0.1 gives several hundred.
+# On the smaller table sets no bucket reaches 20 training samples, so these jobs return nothing
+# there; sf0.1 gives them rows to compare.
+BASELINE_JOBS = ["seasonal_stats", "detect_anomalies", "detect_anomalies_latest_only", "backtest_anomalies"]
+
+
+@pytest.mark.parametrize("name", BASELINE_JOBS)
+def test_baseline_jobs_match_sql_where_buckets_fill(spark, name):
     data_dir = f"{data_root()}/sf0.1"
     if not os.path.isdir(data_dir):
         pytest.skip(f"no data at {data_dir}")
-    df = jobs.backtest_anomalies(spark, data_dir)
-    ok, msg = compare(df, duck(data_dir), sql.statement("backtest_anomalies"))
+    df = getattr(jobs, name)(spark, data_dir)
+    ok, msg = compare(df, duck(data_dir), sql.statement(name))
     assert ok and not msg.startswith("0 rows"), msg
