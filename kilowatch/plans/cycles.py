@@ -18,7 +18,7 @@ from kilowatch.operators.versioning import latest_measurements, version_readings
 from kilowatch.schemas import ANOMALY, ANOMALY_COLUMNS, MEASUREMENT, MEASUREMENT_COLUMNS
 from kilowatch.session import materialize
 from kilowatch.sources.feed import parse_pages, scan_parsed
-from kilowatch.sources.history import read_history_archives, rejected_archives
+from kilowatch.sources.history import lines_of, rejects_of, unpack_archives
 from kilowatch.sources.store import MonthStore, PublishedTable, append_run, touched_months, write_rows
 from kilowatch.functions.timefns import instant, ts_lit
 
@@ -86,15 +86,18 @@ def ingest_feed(
     return written.select(*MEASUREMENT_COLUMNS), summary
 
 
-def history_lines(archives: DataFrame) -> DataFrame:
-    """Sheet lines of the archives, computed once (unzipping is the costly step)."""
-    return materialize(read_history_archives(archives))
+def history_lines(archives: DataFrame, run: str | None = None) -> DataFrame:
+    """Sheet lines of the archives, unpacked once (unzipping is the costly step); archives
+    without a sheet are quarantined under ``run`` when one is given."""
+    unpacked = materialize(unpack_archives(archives))
+    if run is not None:
+        _quarantine(run, "archives", rejects_of(unpacked))
+    return lines_of(unpacked)
 
 
 def bootstrap(spark: SparkSession, archives: DataFrame, store: MonthStore, as_of, inserted_at, run: str) -> tuple[DataFrame, dict]:
     """Load history into ``store``: first versions of every sheet reading, in archive and line order."""
-    _quarantine(run, "archives", rejected_archives(archives))
-    lines = history_lines(archives)
+    lines = history_lines(archives, run)
     readings = materialize(history_readings(lines, as_of))
     versions, bad = version_readings(readings, None, inserted_at, order=HISTORY_ORDER, segment=HISTORY_SEGMENT)
     _quarantine(run, "history_readings", bad.select(*HISTORY_ORDER, "reasons"))
@@ -108,8 +111,7 @@ def rebuild(spark: SparkSession, archives: DataFrame, pages: DataFrame, root: st
     """Rebuild a store from raw inputs alone: history readings first, then every feed poll,
     versioned as one ordered sequence with no prior state, written to a new store at ``root``."""
     run = f"{root}/run"
-    _quarantine(run, "archives", rejected_archives(archives))
-    hist = history_readings(history_lines(archives), history_as_of)
+    hist = history_readings(history_lines(archives, run), history_as_of)
     fr = feed_readings(pages)
     micros = F.unix_micros(F.col("poll_fetched_at"))
     order_h = F.struct(F.lit(0).cast("long").alias("k"), F.col("archive_id").cast("long").alias("a"),

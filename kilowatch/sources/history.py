@@ -18,7 +18,7 @@ from kilowatch.session import ship_by_value, spread
 
 SHEET_SUFFIXES = (".xls", ".xlsx")
 
-LINES = "archive_id long, member string, line_no int, line string"
+UNPACKED = "archive_id long, file_name string, member string, reason string, line_no int, line string"
 MEMBERS = "archive_id long, file_name string, member string, reason string"
 
 # Lines are handed back to Spark in chunks of this many rows.
@@ -60,13 +60,16 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["archive_id", "file_name", "member", "reason"])
 
 
-def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["archive_id", "member", "line_no", "line"]
+def _unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    cols = ["archive_id", "file_name", "member", "reason", "line_no", "line"]
     for pdf in batches:
-        for archive_id, content in zip(pdf["archive_id"], pdf["content"]):
+        rejects = []
+        for archive_id, file_name, content in zip(pdf["archive_id"], pdf["file_name"], pdf["content"]):
             zf = _open(content)
             member = _sheet_member(zf) if zf is not None else None
             if member is None:
+                reason = "not a ZIP archive" if zf is None else "no sheet member"
+                rejects.append((archive_id, file_name, None, reason, None, None))
                 continue
             lines = split_lines(zf.read(member).decode("latin-1"))
             for start in range(0, len(lines), _CHUNK):
@@ -74,12 +77,16 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(
                     {
                         "archive_id": archive_id,
+                        "file_name": file_name,
                         "member": member,
+                        "reason": None,
                         "line_no": range(start + 1, start + 1 + len(chunk)),
                         "line": chunk,
                     },
                     columns=cols,
                 )
+        if rejects:
+            yield pd.DataFrame(rejects, columns=cols)
 
 
 def sheet_members(archives: DataFrame) -> DataFrame:
@@ -92,9 +99,24 @@ def rejected_archives(archives: DataFrame) -> DataFrame:
     return sheet_members(archives).filter(F.col("member").isNull()).select("archive_id", "file_name", "reason")
 
 
+def unpack_archives(archives: DataFrame) -> DataFrame:
+    """One pass over the archives: a row per sheet line (``reason`` NULL) and a row per archive
+    without a sheet member (its ``reason``, no line). Split it with :func:`lines_of` and
+    :func:`rejects_of`."""
+    return spread(archives.select("archive_id", "file_name", "content")).mapInPandas(_unpacked, UNPACKED)
+
+
+def lines_of(unpacked: DataFrame) -> DataFrame:
+    return unpacked.filter(F.col("reason").isNull()).select("archive_id", "member", "line_no", "line")
+
+
+def rejects_of(unpacked: DataFrame) -> DataFrame:
+    return unpacked.filter(F.col("reason").isNotNull()).select("archive_id", "file_name", "reason")
+
+
 def read_history_archives(archives: DataFrame) -> DataFrame:
     """One row per line of each archive's sheet: archive_id, member, line_no (1 = header), line."""
-    return spread(archives.select("archive_id", "content")).mapInPandas(_lines, LINES)
+    return lines_of(unpack_archives(archives))
 
 
 def sheet_headers(lines: DataFrame) -> DataFrame:

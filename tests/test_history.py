@@ -59,6 +59,9 @@ def test_archives_without_sheet_are_rejected(spark):
     arch = archives_df(spark, [zipped([("only.csv", b"a;b\n")]), zipped([("x.xlsx", b"h\n")]), b"not a zip"])
     rejected = sorted((r.archive_id, r.reason) for r in history.rejected_archives(arch).collect())
     assert rejected == [(0, "no sheet member"), (2, "not a ZIP archive")]
+    unpacked = history.unpack_archives(arch)
+    assert sorted((r.archive_id, r.reason) for r in history.rejects_of(unpacked).collect()) == rejected
+    assert [r.archive_id for r in history.lines_of(unpacked).collect()] == [1]
     assert [r.archive_id for r in history.read_history_archives(arch).collect()] == [1]
 
 
