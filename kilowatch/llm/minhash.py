@@ -26,6 +26,9 @@ AGREE = int(SIGNATURE * SIMILARITY - 5 * (SIGNATURE * SIMILARITY * (1 - SIMILARI
 #: Pairs of one hub that are verified together.
 PAIRS_PER_HUB_COPY = 256
 
+SIGNED = "struct<digest long, size int, sketch binary, bands array<long>>"
+ITEMS = "struct<digest long, items array<int>>"
+
 
 def _unit(x: np.ndarray) -> np.ndarray:
     """Uniform numbers in (0, 1] from 64-bit hashes."""
@@ -109,7 +112,6 @@ class Bags:
         return best.view(np.uint64)
 
 
-@arrow_udf("struct<digest long, size int, sketch binary, bands array<long>>")
 def _sign(texts: pa.Array) -> pa.Array:
     digests, sizes, sketches, bands = [], [], [], []
     for _, part in slices(texts):
@@ -128,7 +130,6 @@ def _sign(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([whole(digests, np.int64), whole(sizes, np.int32), pa.array(sketches, pa.binary()), rows], ["digest", "size", "sketch", "bands"])
 
 
-@arrow_udf("struct<digest long, items array<int>>")
 def _items(texts: pa.Array) -> pa.Array:
     digests, items, ends = [], [], [np.zeros(1, np.int64)]
     for _, part in slices(texts):
@@ -143,7 +144,6 @@ def _items(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.concatenate([*digests, np.zeros(0, np.int64)])), rows], ["digest", "items"])
 
 
-@arrow_udf("int")
 def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     """Number of places in which two sketches agree."""
     table = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, SIGNATURE) for x in (left, right)]
@@ -164,7 +164,7 @@ def _candidates(bags: DataFrame) -> DataFrame:
     hubs = members.join(central, "digest").withColumn("rank", rank).where(F.col("rank") <= HUBS).select("band", F.col("digest").alias("hub"))
     pairs = members.join(hubs, "band").where("digest <> hub").select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct()
     side = lambda name: bags.select(F.col("digest").alias(name), F.col("sketch").alias(f"sketch_{name}"))
-    pairs = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", _agreement("sketch_a", "sketch_b").alias("agree"))
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", arrow_udf(_agreement, "int")("sketch_a", "sketch_b").alias("agree"))
     return pairs.where(F.col("agree") >= AGREE)
 
 
@@ -203,12 +203,12 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     steps: first each text with its most similar candidate, then only pairs that would still join
     two classes."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    signed = materialize(docs.select(F.col(id_col).alias("id"), _sign(text).alias("s")).select("id", "s.*"))
+    signed = materialize(docs.select(F.col(id_col).alias("id"), arrow_udf(_sign, SIGNED)(text).alias("s")).select("id", "s.*"))
     bags = materialize(signed.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")))
     pairs = materialize(_candidates(bags))
     wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct().join(bags.select("digest", "id"), "digest")
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).join(wanted, "id")
-    items = materialize(texts.select("digest", _items("text").alias("i")).where("digest = i.digest").select("digest", "i.items"))
+    items = materialize(texts.select("digest", arrow_udf(_items, ITEMS)("text").alias("i")).where("digest = i.digest").select("digest", "i.items"))
     ends = pairs.select(F.col("a").alias("node"), F.struct("agree", "a", "b").alias("pair")).union(pairs.select("b", F.struct("agree", "a", "b")))
     first = ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
     links = materialize(_verified(first, items))

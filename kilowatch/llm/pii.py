@@ -107,7 +107,6 @@ def scan(text: str) -> list[dict]:
     return found
 
 
-@arrow_udf("array<struct<kind string, start int, end int, score double>>")
 def _spans(texts: pa.Array) -> pa.Array:
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
     return pa.array([[] if t is None else scan(t) for t in texts.to_pylist()], kind)
@@ -120,4 +119,4 @@ def personal_data(text: Column) -> Column:
     count. Account numbers that pass mod 97, local phone numbers and national ids count if their
     score reaches ``THRESHOLD``, for which the last two need a context word nearby, and if no
     span found before overlaps them."""
-    return _spans(text)
+    return arrow_udf(_spans, "array<struct<kind string, start int, end int, score double>>")(text)
