@@ -8,6 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+ISO_DATE_TIME = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+
+
 def instant(value: str | _dt.datetime) -> _dt.datetime:
     """A parameter instant as an aware UTC datetime; naive text or datetimes are taken as UTC."""
     if isinstance(value, str):
@@ -23,8 +26,11 @@ def ts_lit(value: str | _dt.datetime) -> Column:
 
 
 def iso_instant(text: Column) -> Column:
-    """ISO-8601 text to a UTC instant; text without an offset is UTC; NULL when it does not parse."""
-    return text.try_cast("timestamp")
+    """ISO-8601 date and time to a UTC instant; without an offset it is UTC; NULL for other text.
+
+    The cast alone would also read a lone time of day, as a time on the day of the run."""
+    seconds = F.regexp_replace(text, rf"({ISO_DATE_TIME})(?!:)", "$1:00")  # the cast wants them before an offset
+    return F.when(text.rlike(ISO_DATE_TIME), seconds.try_cast("timestamp"))
 
 
 def dow(ts: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.functions.numeric import nan_to_null
 from kilowatch.functions.timefns import bucket_columns, instant, ts_lit
-from kilowatch.operators.versioning import _reasons, latest_measurements
+from kilowatch.operators.versioning import _reasons, latest_where
 
 BUCKET = ["dow", "hour", "minute"]
 ANOMALY_OUTPUT = ["ts", "source", "metric", "value", "zscore", "mean", "std", "threshold", "dow", "hour", "minute"]
@@ -98,7 +98,7 @@ def detect(m: DataFrame, p: DetectorParams, by: list[str] | None = None, latest_
     ``by`` splits the baseline further (``["source"]`` gives one per source); ``latest_only``
     scores and trains on the latest version of each key instead of every stored row.
     """
-    source = latest_measurements(m) if latest_only else m
+    source = latest_where(m, F.col("metric") == p.metric) if latest_only else m
     rows = anomaly_history(source, p)
     train, score = split_train_eval(rows, p.eval_start)
     baseline = seasonal_stats(train, p.min_samples, by)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.functions.numeric import NUMBER_TEXT, nan_to_null, to_number
-from kilowatch.functions.text import canonical_metric_udf
+from kilowatch.functions.text import canonical_metric
 from kilowatch.functions.timefns import instant, iso_instant
 
 DEFAULT_SOURCE = "France"
@@ -93,7 +93,7 @@ def canonicalize_metrics(headers: DataFrame, column: str = "header") -> DataFram
     The Unicode slug runs on distinct texts only, so its cost does not grow with the data.
     """
     distinct = headers.select(column).distinct()
-    return distinct.select(F.col(column).alias("header"), canonical_metric_udf(F.col(column)).alias("metric"))
+    return distinct.select(F.col(column).alias("header"), canonical_metric(F.col(column)).alias("metric"))
 
 
 def history_readings(lines: DataFrame, as_of: str | _dt.datetime) -> DataFrame:

@@ -70,6 +70,20 @@ def latest_measurements(m: DataFrame) -> DataFrame:
     return m.withColumn("_rn", F.row_number().over(key_window())).filter(F.col("_rn") == 1).select(*MEASUREMENT_COLUMNS)
 
 
+def latest_where(m: DataFrame, condition: Column) -> DataFrame:
+    """The latest view's rows that meet ``condition``, ranking only keys with a row that does.
+
+    All versions of those keys take part, so a newer version that fails it still hides an older one.
+    """
+    keys = m.filter(condition).select("ukey").distinct()
+    return latest_measurements(m.join(keys, "ukey", "left_semi")).filter(condition)
+
+
+def rows_of_keys(m: DataFrame, readings: DataFrame) -> DataFrame:
+    """The log's rows of the readings' keys, in whatever months they lie."""
+    return m.join(with_ukey(readings).select("ukey").distinct(), "ukey", "left_semi").select(*MEASUREMENT_COLUMNS)
+
+
 def compact_measurements(m: DataFrame) -> DataFrame:
     """One row per ``(ukey, version)``: the newest by ``inserted_at``. Versions keep their gaps.
 

@@ -14,12 +14,12 @@ from kilowatch.operators import anomaly as an
 from kilowatch.operators import coverage as cov
 from kilowatch.operators import quality as q
 from kilowatch.operators.normalize import history_readings, melt_readings, recent_records, resolve_event_time
-from kilowatch.operators.versioning import latest_measurements, version_readings
+from kilowatch.operators.versioning import latest_measurements, rows_of_keys, version_readings
 from kilowatch.schemas import ANOMALY, ANOMALY_COLUMNS, MEASUREMENT, MEASUREMENT_COLUMNS
 from kilowatch.session import materialize
 from kilowatch.sources.feed import parse_pages, scan_parsed
 from kilowatch.sources.history import lines_of, rejects_of, unpack_archives
-from kilowatch.sources.store import MonthStore, PublishedTable, append_run, touched_months, write_rows
+from kilowatch.sources.store import MonthStore, PublishedTable, append_run, write_rows
 from kilowatch.functions.timefns import instant, ts_lit
 
 # Order of feed readings: the poll's first fetch, then poll, page, record and field position.
@@ -73,13 +73,13 @@ def ingest_feed(
         _, boot = bootstrap(spark, history, store, history_as_of, inserted_at, run)
         summary["bootstrap_versions"] = boot["versions"]
     fr = feed_readings(pages)
-    # Only the months the polls touch can hold the keys' current state.
-    state = store.read(touched_months(fr.readings)).select(*store.columns)
+    state = rows_of_keys(store.read_columns(), fr.readings)
     versions, bad = version_readings(fr.readings, state, inserted_at, order=FEED_ORDER, segment=FEED_SEGMENT)
-    _, written = store.append(versions, tag=tag)
+    # Rejects first: once the versions are committed, a replay of this batch is skipped.
     summary["rejected_pages"] = _quarantine(run, "pages", fr.rejected_pages)
     summary["rejected_records"] = _quarantine(run, "records", fr.rejected_records)
     summary["rejected_readings"] = _quarantine(run, "readings", bad.select("poll_id", "page_id", "pos", "metric", "reasons"))
+    _, written = store.append(versions, tag=tag)
     summary["rows_written"] = written.count()
     summary["duration_s"] = round(time.monotonic() - started, 3)
     append_run(spark, store.root, summary)

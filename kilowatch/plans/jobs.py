@@ -30,7 +30,7 @@ from kilowatch.schemas import ANOMALY, ANOMALY_COLUMNS, MEASUREMENT, MEASUREMENT
 from kilowatch.session import configure, materialize, run_dir
 from kilowatch.sources import feed as feed_src
 from kilowatch.sources import history as hist_src
-from kilowatch.sources.store import MonthStore, PublishedTable, touched_months, write_rows
+from kilowatch.sources.store import MonthStore, PublishedTable, write_rows
 from kilowatch.sources.tables import read_table, table_path
 
 AS_OF = "2024-04-30T00:00:00Z"
@@ -72,10 +72,8 @@ def compact_measurements(spark: SparkSession, data_dir: str, store_root: str | N
     m = _log(spark, data_dir)
     store = MonthStore(spark, store_root or f"{run_dir(spark, 'compact_measurements')}/store", MEASUREMENT, base=m)
     current = store.read()
-    dup_months = [
-        r["month"]
-        for r in current.groupBy("ukey", "version", "month").count().filter(F.col("count") > 1).select("month").distinct().collect()
-    ]
+    copies = current.groupBy("ukey", "version").agg(F.count("*").alias("rows"), F.collect_set("month").alias("months"))
+    dup_months = [r["month"] for r in copies.filter("rows > 1").select(F.explode("months").alias("month")).distinct().collect()]
     if dup_months:
         affected = current.filter(F.col("month").isin(dup_months)).select(*MEASUREMENT_COLUMNS)
         store.replace_months(ver.compact_measurements(affected), dup_months, tag="compaction")
@@ -123,7 +121,7 @@ def revision_activity(spark, data_dir) -> DataFrame:
 
 
 def forecast_accuracy(spark, data_dir) -> DataFrame:
-    return audit.forecast_accuracy(_latest(spark, data_dir))
+    return audit.forecast_accuracy(ver.latest_where(_log(spark, data_dir), F.col("metric").isin("consommation", *audit.HORIZONS)))
 
 
 def approx_daily_keys(spark, data_dir) -> DataFrame:
@@ -174,7 +172,7 @@ def latest_wide(spark, data_dir) -> DataFrame:
 
 def export_json(spark, data_dir, metric: str = "consommation", out: str | None = None) -> DataFrame:
     """Write the latest rows of ``metric`` as JSON lines and return ``(ukey, json)`` read back."""
-    latest = _latest(spark, data_dir).filter(F.col("metric") == metric)
+    latest = ver.latest_where(_log(spark, data_dir), F.col("metric") == metric)
     iso = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
     doc = F.to_json(
         F.struct(
@@ -290,12 +288,16 @@ def dedupe_anomalies(spark, data_dir) -> DataFrame:
     return an.dedupe_anomalies(_table(spark, data_dir, "anomaly_log"))
 
 
+def _latest_load(spark, data_dir) -> DataFrame:
+    return ver.latest_where(_log(spark, data_dir), F.col("metric") == "consommation")
+
+
 def forecast_load(spark, data_dir, as_of="2024-05-01T00:00:00Z") -> DataFrame:
-    return forecasting.forecast_load(_latest(spark, data_dir), as_of)
+    return forecasting.forecast_load(_latest_load(spark, data_dir), as_of)
 
 
 def residual_anomalies(spark, data_dir, as_of=AS_OF) -> DataFrame:
-    return forecasting.residual_anomalies(_latest(spark, data_dir), as_of)
+    return forecasting.residual_anomalies(_latest_load(spark, data_dir), as_of)
 
 
 def drift_monitor(spark, data_dir, as_of="2024-05-01T00:00:00Z") -> DataFrame:
@@ -335,9 +337,8 @@ def _versioned_store(spark, data_dir, name, store_root):
 
 
 def _state_for(store: MonthStore, readings: DataFrame) -> DataFrame:
-    """The part of the store that holds the current state of the readings' keys: only the
-    months the readings fall in."""
-    return store.read(touched_months(readings)).select(*MEASUREMENT_COLUMNS)
+    """The stored rows of the readings' keys, which hold their current state."""
+    return ver.rows_of_keys(store.read_columns(), readings)
 
 
 def version_readings(spark, data_dir, inserted_at=INSERTED_AT, store_root: str | None = None) -> DataFrame:

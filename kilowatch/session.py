@@ -76,16 +76,3 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-def spread(df):
-    """Round-robin ``df`` over the session's parallelism when it arrives in fewer partitions.
-
-    For CPU-heavy per-row work (decoding JSON bodies, unzipping archives) on inputs stored as
-    a few large row groups; inputs already split into many partitions are left alone, so no
-    shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

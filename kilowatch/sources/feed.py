@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.session import spread
-
 RESULTS = "struct<results: array<map<string,string>>, _corrupt: string>"
 
 PAGE_COLUMNS = ["poll_id", "page_id", "page_offset", "page_limit", "window_start", "fetched_at"]
@@ -21,15 +19,18 @@ PAGE_COLUMNS = ["poll_id", "page_id", "page_offset", "page_limit", "window_start
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Decode every page body once: ``valid`` (body is JSON), ``results`` and ``n_results``.
 
-    The body is decoded with ``from_json``; only bodies it cannot map onto the page layout are
-    checked again for plain JSON validity (``null`` or ``[]`` bodies are valid but empty).
+    ``from_json`` ignores what follows a complete value, so validity is checked with the body as
+    the one element of an array, where other text after it is an error. ``null`` and ``[]``
+    bodies are valid but empty.
     """
-    parsed = spread(pages).select(
+    parsed = pages.select(
         *PAGE_COLUMNS,
         F.from_json("body", RESULTS, {"columnNameOfCorruptRecord": "_corrupt"}).alias("j"),
         "body",
     )
-    valid = F.when(F.col("j._corrupt").isNull(), F.lit(True)).otherwise(F.try_parse_json("body").isNotNull())
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    closed = F.col("body").rlike(r"^\s*[^\s{]|\}\s*$")
+    valid = F.coalesce(alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull() & closed, F.lit(False))
     return parsed.select(
         *PAGE_COLUMNS,
         valid.alias("valid"),

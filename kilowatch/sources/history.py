@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.session import ship_by_value, spread
+from kilowatch.session import ship_by_value
 
 SHEET_SUFFIXES = (".xls", ".xlsx")
 
@@ -91,7 +91,7 @@ def _unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def sheet_members(archives: DataFrame) -> DataFrame:
     """The sheet member chosen in each archive, or the reason there is none."""
-    return spread(archives.select("archive_id", "file_name", "content")).mapInPandas(_members, MEMBERS)
+    return archives.select("archive_id", "file_name", "content").mapInPandas(_members, MEMBERS)
 
 
 def rejected_archives(archives: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     """One pass over the archives: a row per sheet line (``reason`` NULL) and a row per archive
     without a sheet member (its ``reason``, no line). Split it with :func:`lines_of` and
     :func:`rejects_of`."""
-    return spread(archives.select("archive_id", "file_name", "content")).mapInPandas(_unpacked, UNPACKED)
+    return archives.select("archive_id", "file_name", "content").mapInPandas(_unpacked, UNPACKED)
 
 
 def lines_of(unpacked: DataFrame) -> DataFrame:

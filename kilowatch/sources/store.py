@@ -133,6 +133,7 @@ class MonthStore:
             df.select(*self.columns)
             .withColumn("month", month_of(F.col(self.time_col)))
             .withColumn("commit", F.lit(cid))
+            .hint("rebalance", "month")  # few files per month; adaptive execution splits large ones
             .observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("month").alias("months"))
         )
         (
@@ -201,13 +202,6 @@ class PublishedTable:
         return self.spark.read.parquet(f"{self.root}/builds/{vid}")
 
 
-def touched_months(df: DataFrame, time_col: str = "ts") -> list[int]:
-    """Storage months of ``df``'s rows, for reading only the part of a store a batch can
-    change. A distinct aggregate with at most one row per calendar month reaches the driver."""
-    rows = df.select(month_of(F.col(time_col)).alias("m")).filter(F.col("m").isNotNull()).distinct().collect()
-    return sorted(r["m"] for r in rows)
-
-
 def write_rows(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder (quarantine, reports) and return it read back."""
     df.write.mode("errorifexists").parquet(path)

@@ -6,6 +6,7 @@ even though the sink is plain Parquet."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -22,8 +23,12 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def batch_tag(stream: str, epoch_id: int) -> str:
-    return f"{stream}:{epoch_id}"
+def batch_tag(spark: SparkSession, stream: str, checkpoint: str, epoch_id: int) -> str:
+    """Names a batch by its stream, the id its checkpoint gives the query, and its number.
+
+    A new checkpoint numbers its batches from 0 again; the id keeps them apart from earlier ones."""
+    query = spark.read.text(f"{checkpoint}/metadata").select(F.get_json_object("value", "$.id")).first()[0]
+    return f"{stream}:{query}:{epoch_id}"
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilowatch.operators.versioning import version_readings
+from kilowatch.operators.versioning import rows_of_keys, version_readings
 from kilowatch.plans.cycles import ingest_feed
 from kilowatch.schemas import FEED_PAGES, MEASUREMENT_COLUMNS, READING_BATCHES
-from kilowatch.sources.store import MonthStore, read_appended, touched_months, write_rows
+from kilowatch.session import new_id
+from kilowatch.sources.store import MonthStore, read_appended, write_rows
 from kilowatch.streaming import batch_tag, run_available, stream_source
 
 
@@ -30,12 +31,12 @@ def stream_ingest(
     pages = stream_source(spark, pages_path, FEED_PAGES, max_files_per_trigger)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        tag = batch_tag(stream, epoch_id)
+        tag = batch_tag(spark, stream, checkpoint, epoch_id)
         if tag in store.committed_tags():
             return
         df = df.persist()
         try:
-            ingest_feed(spark, df, store, inserted_at, f"{run_root}/batches/{epoch_id}", tag=tag)
+            ingest_feed(spark, df, store, inserted_at, f"{run_root}/batches/{epoch_id}/{new_id()}", tag=tag)
         finally:
             df.unpersist()
 
@@ -64,15 +65,16 @@ def stream_versions(
     readings = stream_source(spark, readings_path, READING_BATCHES, max_files_per_trigger)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        tag = batch_tag(stream, epoch_id)
+        tag = batch_tag(spark, stream, checkpoint, epoch_id)
         if tag in store.committed_tags():
             return
         df = df.persist()
         try:
-            state = store.read(touched_months(df)).select(*store.columns)
+            state = rows_of_keys(store.read_columns(), df)
             versions, bad = version_readings(df, state, inserted_at)
+            # Rejects first, in a folder per attempt: after the commit a replay is skipped.
+            write_rows(bad.select("seq", "reasons"), f"{run_root}/quarantine/{epoch_id}/attempt={new_id()}")
             store.append(versions, tag=tag)
-            write_rows(bad.select("seq", "reasons"), f"{run_root}/quarantine/{epoch_id}")
         finally:
             df.unpersist()
 

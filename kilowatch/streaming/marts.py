@@ -15,7 +15,6 @@ from kilowatch.operators.coverage import coverage_from_daily, daily_ingestion
 from kilowatch.operators.logs import error_counts
 from kilowatch.operators.versioning import latest_measurements
 from kilowatch.schemas import ANOMALY, ANOMALY_COLUMNS, MEASUREMENT, MEASUREMENT_COLUMNS, SERVICE_LOGS
-from kilowatch.session import materialize
 from kilowatch.sources.store import MonthStore, PublishedTable, read_appended
 from kilowatch.streaming import batch_tag, run_available, stream_source
 
@@ -42,10 +41,10 @@ def stream_coverage(
     """Keep the coverage mart current while the revision log arrives as a stream.
 
     State is a month-partitioned latest view and month-partitioned daily counts. A batch only
-    rewrites the months its rows fall in: the latest rows of those months are merged with the
-    batch (a newer version replaces an older one, late rows included), their daily counts are
-    recomputed, and the mart is rebuilt from the small daily table and published. A key's
-    versions share one second of event time, hence one month, so per-month rewrites are exact.
+    rewrites the months of its rows and of the stored rows of its keys, which may differ: their
+    latest rows are merged with the batch (a newer version replaces an older one, late rows
+    included), their daily counts are recomputed, and the mart is rebuilt from the small daily
+    table. A batch replayed after a failure goes on at the step that is missing.
     """
     arrivals = stream_source(spark, log_path, MEASUREMENT, max_files_per_trigger)
     latest_store = MonthStore(spark, f"{root}/latest", MEASUREMENT)
@@ -53,17 +52,19 @@ def stream_coverage(
     mart = PublishedTable(spark, f"{root}/fct_ingestion_daily_coverage")
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        tag = batch_tag("coverage", epoch_id)
-        if tag in daily_store.committed_tags():
-            return
-        fresh = latest_measurements(df.select(*MEASUREMENT_COLUMNS))
-        months = sorted(r[0] for r in fresh.select(month_of(F.col("ts"))).distinct().collect() if r[0] is not None)
-        if not months:
-            return
-        previous = latest_store.read(months).select(*MEASUREMENT_COLUMNS)
-        merged = materialize(latest_measurements(previous.unionByName(fresh)))
-        latest_store.replace_months(merged, months, tag=tag)
-        daily_store.replace_months(daily_ingestion(merged), months, tag=tag)
+        tag = batch_tag(spark, "coverage", checkpoint, epoch_id)
+        if tag not in daily_store.committed_tags():
+            months = next((list(c.months) for c in latest_store.commits() if c.tag == tag), None)
+            if months is None:
+                fresh = latest_measurements(df.select(*MEASUREMENT_COLUMNS))
+                stored = latest_store.read_columns().join(fresh.select("ukey"), "ukey", "left_semi")
+                touched = fresh.select(month_of(F.col("ts")).alias("m")).union(stored.select(month_of(F.col("ts"))))
+                months = sorted(r["m"] for r in touched.distinct().collect() if r["m"] is not None)
+                if not months:
+                    return
+                previous = latest_store.read(months).select(*MEASUREMENT_COLUMNS)
+                latest_store.replace_months(latest_measurements(previous.unionByName(fresh)), months, tag=tag)
+            daily_store.replace_months(daily_ingestion(latest_store.read(months)), months, tag=tag)
         mart.publish(coverage_from_daily(daily_store.read().drop("month"), today))
 
     run_available(arrivals.writeStream.foreachBatch(batch), checkpoint)
@@ -97,7 +98,7 @@ def stream_error_counts(
     store = MonthStore(spark, f"{root}/updates", ERROR_COUNTS, time_col="window_start", sort_cols=("container", "window_start"))
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        tag = batch_tag("errors", epoch_id)
+        tag = batch_tag(spark, "errors", checkpoint, epoch_id)
         if tag in store.committed_tags():
             return
         store.append(df.withColumn("batch", F.lit(epoch_id).cast("long")), tag=tag)
@@ -127,7 +128,8 @@ def stream_anomalies(
 ) -> DataFrame:
     """Rescore the last 24 hours on every trigger as measurements arrive.
 
-    A trigger's clock is the latest event time it has received, floored to ``step_minutes``;
+    A trigger's clock is its latest arrival time, floored to ``step_minutes``, since forecasts are
+    stored up to a day ahead of their event time;
     the log as it then stands (every row that had arrived) is scored with the trailing
     baseline. An anomaly already stored (same ts, source, metric and value) is not appended
     again, so repeated rescoring of one window does not duplicate it.
@@ -137,14 +139,14 @@ def stream_anomalies(
     step = step_minutes * 60
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        tag = batch_tag("anomalies", epoch_id)
+        tag = batch_tag(spark, "anomalies", checkpoint, epoch_id)
         if tag in store.committed_tags():
             return
-        clock = df.agg(F.unix_micros(F.max("ts")).alias("t"), F.unix_micros(F.max("inserted_at")).alias("arrived")).first()
-        if clock["t"] is None:
+        arrived = df.agg(F.unix_micros(F.max("inserted_at"))).first()[0]
+        if arrived is None:
             return
-        as_of = _dt.datetime.fromtimestamp(clock["t"] // 1_000_000 // step * step, _dt.timezone.utc)
-        cutoff = F.timestamp_micros(F.lit(clock["arrived"]))
+        as_of = _dt.datetime.fromtimestamp(arrived // 1_000_000 // step * step, _dt.timezone.utc)
+        cutoff = F.timestamp_micros(F.lit(arrived))
         log = spark.read.schema(MEASUREMENT).parquet(log_path).filter(F.col("inserted_at") <= cutoff)
         found = an.detect_anomalies(log, an.params(as_of, metric=metric, min_samples=min_samples))
         known = store.read().select("ts", "source", "metric", "value")

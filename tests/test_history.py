@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
-from kilowatch.functions.text import canonical_metric
+from kilowatch.functions.text import METRIC_HEADER_MAP, canonical_metric
 from kilowatch.operators.normalize import history_readings
 from kilowatch.operators.versioning import version_readings
 from kilowatch.schemas import HISTORY_ARCHIVES
@@ -78,16 +78,16 @@ def test_crlf_trailing_tabs_and_short_lines(spark):
     ]
 
 
-def test_canonical_names():
-    assert canonical_metric("Heures") == "heure"
-    assert canonical_metric("Prévision J-1") == "prevision_j1"
-    assert canonical_metric("Taux de Co2") == "taux_co2"
-    assert canonical_metric("Hydraulique - Fil de l'eau + éclusée") == "hydraulique_fil_eau_eclusee"
-    assert canonical_metric("Fioul - Cogén.") == "fioul_cogen"
-    assert canonical_metric(" Stockage batterie") == "stockage_batterie"
-    assert canonical_metric("Périmètre") == "perimetre"
-    assert canonical_metric("???") == "???"
-    assert canonical_metric("  Consommation corrigée ") == "consommation_corrigee"
+def test_canonical_names(spark):
+    names = {
+        "Heures": "heure", "Prévision J-1": "prevision_j1", "Taux de Co2": "taux_co2", "Fioul - Cogén.": "fioul_cogen",
+        "Hydraulique - Fil de l'eau + éclusée": "hydraulique_fil_eau_eclusee", " Stockage batterie": "stockage_batterie",
+        "Périmètre": "perimetre", "???": "???", "  Consommation corrigée ": "consommation_corrigee", "_a__B_": "a_b", "\u00a0Heures\t": "heure",
+    }
+    names |= METRIC_HEADER_MAP
+    df = spark.createDataFrame([(h,) for h in [*names, None]], "header string")
+    got = {r.header: r.metric for r in df.select("header", canonical_metric(F.col("header")).alias("metric")).collect()}
+    assert got == names | {None: None}
 
 
 def test_lines_match_python_over_table(spark, sf001):

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.schemas import MEASUREMENT
 from kilowatch.functions import keys
-from kilowatch.sources.store import MonthStore, PublishedTable, read_appended, touched_months
+from kilowatch.sources.store import MonthStore, PublishedTable, read_appended
 from tests.helpers import measurements, t
 
 
@@ -60,12 +60,11 @@ def test_month_filter_matches_month_of_across_year_ends(spark):
         assert got == expected, months
 
 
-def test_touched_months_and_pruned_read(spark, scratch_dir):
+def test_pruned_read(spark, scratch_dir):
     base = measurements(spark, [
         ("2024-01-05T00:00:00", "France", "load", 1.0, "k1", 1, "2024-01-06T00:00:00"),
         ("2024-02-05T00:00:00", "France", "load", 2.0, "k2", 1, "2024-02-06T00:00:00"),
         ("2024-03-05T00:00:00", "France", "load", 3.0, "k3", 1, "2024-03-06T00:00:00"),
     ])
     store = MonthStore(spark, f"{scratch_dir}/pruned", MEASUREMENT, base=base)
-    assert touched_months(base.filter(F.col("ukey") != "k2")) == [202401, 202403]
     assert sorted(r.ukey for r in store.read([202401, 202403]).collect()) == ["k1", "k3"]
