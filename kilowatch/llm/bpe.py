@@ -5,8 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Callable
-from heapq import heappop, heappush
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-from kilowatch.llm.common import worker_state
+from kilowatch.llm.common import slices, worker_state
 from kilowatch.session import ship_by_value
 
 ship_by_value(__name__)
@@ -26,101 +25,118 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: A long text is worked off in blocks of about this many characters.
 BLOCK = 1 << 20
-#: Encoded stretches kept per Python worker; when full, the memory is emptied and filled anew.
+#: With more encoded stretches than this, a Python worker starts its memory anew.
 KNOWN_STRETCHES = 400_000
+#: Bytes of text whose new stretches are merged together.
+RUN = 8 << 20
 
 
 class Codec:
-    """Encodes texts by a rank file's merges, without special tokens, and decodes ids to bytes."""
+    """Encodes texts by a rank file's merges, without special tokens, and decodes ids to bytes.
+
+    Ranks must follow the order in which the merges were learned, as they do in such files: a merge
+    then never makes a pair of lower rank, and all pairs of one rank can be merged together."""
 
     def __init__(self, rank_file: bytes) -> None:
         pairs = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        # The rank queue: positions per rank, a bitmap of the ranks in words of 256 bits, and a
-        # bitmap of the words that are not 0. It is empty between pieces.
-        self.buckets: dict[int, list[int]] = {}
-        self.words = [0] * ((max(self.ranks.values()) >> 8) + 1)
-        self.split = regex.compile(SPLIT)
-        self.stretch = re.compile(STRETCH)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
+        self.none = max(self.tokens) + 1  # stands for what lies beyond the end of a piece
+        self.byte_ids = np.array([ranks[bytes([k])] for k in range(256)])
+        halves = sorted((ranks[t[:k]] * (self.none + 1) + ranks[t[k:]], r) for t, r in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks)
+        self.pairs, self.merged = np.array(halves, np.int64).reshape(-1, 2).T.copy()
+        self.split, self.stretch = regex.compile(SPLIT), re.compile(STRETCH)
         self.cut = re.compile(rf"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
         self.known: dict[str, bytes] = {}
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of one piece: the adjacent pair of lowest rank, the leftmost first, is merged until
-        none is left."""
-        rank_of, buckets, words, top = self.ranks.get, self.buckets, self.words, 0
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        n = len(piece)
-        # A part starts at i and ends at after[i]; before[i] is the part to its left. pending[i] is
-        # the rank of its merge with the part to its right: queue entries that differ are stale.
-        after, before = list(range(1, n + 2)), list(range(-1, n))
-        pending = [rank_of(piece[i : i + 2]) for i in range(n - 1)]
-        pending += (None, None)
-        fresh = range(n - 1)
-        while True:
-            for i in fresh:
-                if (rank := pending[i]) is None:
-                    continue
-                if rank in buckets:
-                    heappush(buckets[rank], i)
-                else:
-                    buckets[rank] = [i]
-                    words[rank >> 8] |= 1 << (rank & 255)
-                    top |= 1 << (rank >> 8)
-            while top:
-                word = (top & -top).bit_length() - 1
-                bits = words[word]
-                rank = (word << 8) + (bits & -bits).bit_length() - 1
-                bucket = buckets[rank]
-                i = heappop(bucket)
-                if not bucket:
-                    del buckets[rank]
-                    words[word] = bits = bits & (bits - 1)
-                    if not bits:
-                        top &= top - 1
-                if pending[i] == rank:
-                    break
-            else:
-                break
-            gone = after[i]
-            after[i] = end = after[gone]
-            before[end] = i
-            pending[gone] = None
-            pending[i] = rank_of(piece[i : after[end]]) if end < n else None
-            if i:
-                left = before[i]
-                pending[left] = rank_of(piece[left:end])
-                fresh = (left, i)
-            else:
-                fresh = (i,)
-        ids, i = [], 0
-        while i < n:
-            ids.append(rank_of(piece[i : after[i]]))
-            i = after[i]
-        return ids
-
-    def _packed(self, stretch: str) -> bytes:
-        """Ids of a stretch of text whose ends no piece can cross, remembered if it is short."""
-        ids: list[int] = []
-        for piece in self.split.findall(stretch):
-            ids += self.merge(piece.encode())
-        packed = np.array(ids, "<u4").tobytes()
-        if len(stretch) <= 64:
-            if len(self.known) >= KNOWN_STRETCHES:
-                self.known.clear()
-            self.known[stretch] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        """Ids of the whole text as little-endian unsigned 32-bit integers."""
-        known, packed, out, at = self.known.get, self._packed, [], 0
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of two tokens, -1 if there is none."""
+        pair = left * (self.none + 1) + right
+        at = np.minimum(self.pairs.searchsorted(pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.merged[at], -1)
+
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row, and how many each has.
+
+        The parts of all pieces form one linked list with a gap between pieces. A queue holds the
+        positions of pairs by rank; a bitmap marks the ranks in it and a second one the words of
+        the first that are not 0, so the lowest rank takes two find-first-set steps."""
+        sizes = np.array([len(p) for p in pieces])
+        raw = np.frombuffer(b"".join(pieces), np.uint8)
+        n, ends = len(raw), np.cumsum(sizes)
+        token = np.append(self.byte_ids[raw], self.none)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[ends - 1] = before[ends - sizes] = n
+        after[n], alive = n, np.ones(n, bool)
+        pending = np.append(self._rank(token[:n], token[after[:n]]), -1)
+        order = np.argsort(pending[:n], kind="stable")
+        ranks, starts = np.unique(pending[order], return_index=True)
+        buckets = {r: order[i:j].tolist() for r, i, j in zip(ranks.tolist(), starts, [*starts[1:], n]) if r >= 0}
+        words, top = [0] * ((self.none >> 8) + 1), 0
+        for rank in buckets:
+            words[rank >> 8] |= 1 << (rank & 255)
+            top |= 1 << (rank >> 8)
+        while top:
+            word = (top & -top).bit_length() - 1
+            bits = words[word]
+            rank = (word << 8) + (bits & -bits).bit_length() - 1
+            words[word] = bits & (bits - 1)
+            if not words[word]:
+                top &= top - 1
+            at = np.array(buckets.pop(rank))
+            at = np.unique(at[pending[at] == rank])  # entries whose pair has changed are stale
+            if not len(at):
+                continue
+            gone = after[at]
+            if (gone[:-1] == at[1:]).any():  # in a run of equal tokens every other pair is merged
+                taken, free = [], -1
+                for i, j in zip(at.tolist(), gone.tolist()):
+                    if i != free:
+                        taken.append(i)
+                        free = j
+                at = np.array(taken)
+                gone = after[at]
+            after[at] = after[gone]
+            before[after[at]] = at
+            alive[gone], pending[gone], token[at] = False, -1, rank
+            touched = np.concatenate((at, before[at]))
+            touched = touched[touched < n]
+            found = self._rank(token[touched], token[after[touched]])
+            pending[touched] = found
+            for i, new in zip(touched.tolist(), found.tolist()):
+                if new >= 0:
+                    if new in buckets:
+                        buckets[new].append(i)
+                    else:
+                        buckets[new] = [i]
+                        words[new >> 8] |= 1 << (new & 255)
+                        top |= 1 << (new >> 8)
+        return token[:n][alive], np.add.reduceat(alive.astype(np.int64), ends - sizes)
+
+    def _stretches(self, text: str) -> Iterator[list[str]]:
+        at = 0
         while at < len(text):
             cut = self.cut.search(text, at + BLOCK)
-            block, at = text[at : cut.start() if cut else None], cut.start() if cut else len(text)
-            out.append(b"".join([known(x) or packed(x) for x in self.stretch.findall(block)]))
-        return b"".join(out)
+            yield self.stretch.findall(text, at, cut.start() if cut else len(text))
+            at = cut.start() if cut else len(text)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each whole text as little-endian unsigned 32-bit integers.
+
+        First all stretches not met before are merged together, then the texts are put together."""
+        if len(self.known) > KNOWN_STRETCHES:
+            self.known.clear()
+        known = self.known
+        new = list({x for text in texts for block in self._stretches(text) for x in block if x not in known})
+        if new:
+            pieces = [self.split.findall(x) for x in new]
+            ids, sizes = self.merge([p.encode() for x in pieces for p in x])
+            ends = np.cumsum(sizes)[np.cumsum([len(x) for x in pieces]) - 1] * 4
+            packed, start = ids.astype("<u4").tobytes(), 0
+            for x, end in zip(new, ends.tolist()):
+                known[x] = packed[start:end]
+                start = end
+        return [b"".join([b"".join(map(known.__getitem__, block)) for block in self._stretches(text)]) for text in texts]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes of packed ids; raises KeyError for an id that the rank file lacks."""
@@ -140,7 +156,8 @@ def codec(spark: SparkSession, rank_path: str) -> tuple[Callable[[Column], Colum
     @arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         own = worker_state(name, lambda: Codec(shared.value))
-        return pa.array([None if t is None else own.encode(t) for t in texts.to_pylist()], pa.binary())
+        packed = [ids for _, part in slices(texts, RUN) for ids in own.encode(part.to_pylist())]
+        return pa.array(packed, pa.binary(), mask=texts.is_null().to_numpy(zero_copy_only=False))
 
     @arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:

@@ -190,8 +190,7 @@ def test_bpe_equals_the_public_encoder(monkeypatch):
     rng = random.Random(8)
     signs = [chr(c) for c in [*range(0x250), 0x1680, 0x180E, 0x2028, 0x3000, 0x4E00, 0x1F600]] + ["a", " ", "  ", "\n", "the", "'s"] * 40
     texts = ["", "a" * 5000, "ab" * 3000, *("".join(rng.choices(signs, k=rng.randrange(1, 60))) for _ in range(3000)), *filter(None, odd_texts())]
-    for text in texts:
-        ids = own.encode(text)
+    for text, ids in zip(texts, own.encode(texts)):
         assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == public.encode_ordinary(text)
         assert own.decode(ids) == text.encode()
 
