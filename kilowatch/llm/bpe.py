@@ -26,7 +26,7 @@ STRETCH = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: A long text is worked off in blocks of about this many characters.
 BLOCK = 1 << 20
 #: With more encoded stretches than this, a Python worker starts its memory anew.
-KNOWN_STRETCHES = 400_000
+KNOWN_STRETCHES = 600_000
 #: Bytes of text whose new stretches are merged together.
 RUN = 8 << 20
 
@@ -84,9 +84,11 @@ class Codec:
             if not words[word]:
                 top &= top - 1
             at = np.array(buckets.pop(rank))
-            at = np.unique(at[pending[at] == rank])  # entries whose pair has changed are stale
+            at = at[pending[at] == rank]  # entries whose pair has changed are stale
             if not len(at):
                 continue
+            at.sort()
+            at = at[np.append(True, at[1:] != at[:-1])]
             gone = after[at]
             if (gone[:-1] == at[1:]).any():  # in a run of equal tokens every other pair is merged
                 taken, free = [], -1
