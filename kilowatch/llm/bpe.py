@@ -131,13 +131,12 @@ class Codec:
         known = self.known
         new = list({x for text in texts for block in self._stretches(text) for x in block if x not in known})
         if new:
-            pieces = [self.split.findall(x) for x in new]
-            ids, sizes = self.merge([p.encode() for x in pieces for p in x])
-            ends = np.cumsum(sizes)[np.cumsum([len(x) for x in pieces]) - 1] * 4
-            packed, start = ids.astype("<u4").tobytes(), 0
-            for x, end in zip(new, ends.tolist()):
-                known[x] = packed[start:end]
-                start = end
+            split = [self.split.findall(x) for x in new]
+            pieces = list({p for x in split for p in x})
+            ids, sizes = self.merge([p.encode() for p in pieces])
+            packed, ends = ids.astype("<u4").tobytes(), (np.cumsum(sizes) * 4).tolist()
+            own = {p: packed[start:end] for p, start, end in zip(pieces, [0, *ends], ends)}
+            known.update(zip(new, (b"".join([own[p] for p in x]) for x in split)))
         return [b"".join([b"".join(map(known.__getitem__, block)) for block in self._stretches(text)]) for text in texts]
 
     def decode(self, ids: bytes) -> bytes:
