@@ -26,9 +26,9 @@ STRETCH = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: A long text is worked off in blocks of about this many characters.
 BLOCK = 1 << 20
 #: With more encoded stretches than this, a Python worker starts its memory anew.
-KNOWN_STRETCHES = 600_000
+KNOWN_STRETCHES = 250_000
 #: Bytes of text whose new stretches are merged together.
-RUN = 8 << 20
+RUN = 4 << 20
 
 
 class Codec:
