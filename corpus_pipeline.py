@@ -41,10 +41,11 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as packed token ids, with their number; ids that do not decode to the text raise."""
-    encode, decode = bpe.codec(spark, jobs.default_ranks())
-    rows = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).cast("binary").alias("bytes"), encode(F.coalesce("text", F.lit(""))).alias("ids"))
-    same = F.assert_true(decode(F.col("ids")) == F.col("bytes"), F.lit("ids do not decode to their text"))
-    return rows.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", same.alias("checked")).where("checked is null").drop("checked")
+    encode, _ = bpe.codec(spark, jobs.default_ranks())
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", "source", text.alias("text"), encode(text).alias("found"))
+    checked = F.when(F.col("found.decoded") == F.col("text").cast("binary"), F.col("found.ids")).otherwise(F.raise_error(F.lit("ids do not decode to their text")))
+    return rows.select("doc_id", "source", (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"), checked.alias("ids"))
 
 
 STAGES = [

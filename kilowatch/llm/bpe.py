@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,12 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: A long text is worked off in blocks of about this many characters.
 BLOCK = 1 << 20
-#: With more encoded stretches than this, a Python worker starts its memory anew.
+#: With more encoded stretches than this, a Python worker keeps only those of its last run.
 KNOWN_STRETCHES = 250_000
-#: Bytes of text whose new stretches are merged together.
-RUN = 4 << 20
+#: About how many stretches are looked up, and those not met before merged, together.
+RUN = 500_000
+#: About how many bytes of texts are taken out of a batch at a time.
+PART = 4 << 20
 
 
 class Codec:
@@ -105,14 +107,14 @@ class Codec:
             touched = touched[touched < n]
             found = self._rank(token[touched], token[after[touched]])
             pending[touched] = found
-            for i, new in zip(touched.tolist(), found.tolist()):
-                if new >= 0:
-                    if new in buckets:
-                        buckets[new].append(i)
-                    else:
-                        buckets[new] = [i]
-                        words[new >> 8] |= 1 << (new & 255)
-                        top |= 1 << (new >> 8)
+            merges = found >= 0
+            for i, new in zip(touched[merges].tolist(), found[merges].tolist()):
+                if new in buckets:
+                    buckets[new].append(i)
+                else:
+                    buckets[new] = [i]
+                    words[new >> 8] |= 1 << (new & 255)
+                    top |= 1 << (new >> 8)
         return token[:n][alive], np.add.reduceat(alive.astype(np.int64), ends - sizes)
 
     def _stretches(self, text: str) -> Iterator[list[str]]:
@@ -122,22 +124,49 @@ class Codec:
             yield self.stretch.findall(text, at, cut.start() if cut else len(text))
             at = cut.start() if cut else len(text)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _learn(self, new: list[str]) -> None:
+        """Merge the pieces of stretches not met before, all together."""
+        pieces: list[str] = []
+        stops = []
+        for x in new:
+            pieces += self.split.findall(x)
+            stops.append(len(pieces))
+        distinct = list(set(pieces))
+        ids, sizes = self.merge([p.encode() for p in distinct])
+        packed, ends = ids.astype("<u4").tobytes(), (np.cumsum(sizes) * 4).tolist()
+        own = {p: packed[start:end] for p, start, end in zip(distinct, [0, *ends], ends)}
+        coded = list(map(own.__getitem__, pieces))
+        self.known.update((x, coded[i] if j - i == 1 else b"".join(coded[i:j])) for x, i, j in zip(new, [0, *stops], stops))
+
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit integers.
 
-        First all stretches not met before are merged together, then the texts are put together."""
-        if len(self.known) > KNOWN_STRETCHES:
-            self.known.clear()
-        known = self.known
-        new = list({x for text in texts for block in self._stretches(text) for x in block if x not in known})
-        if new:
-            split = [self.split.findall(x) for x in new]
-            pieces = list({p for x in split for p in x})
-            ids, sizes = self.merge([p.encode() for p in pieces])
-            packed, ends = ids.astype("<u4").tobytes(), (np.cumsum(sizes) * 4).tolist()
-            own = {p: packed[start:end] for p, start, end in zip(pieces, [0, *ends], ends)}
-            known.update(zip(new, (b"".join([own[p] for p in x]) for x in split)))
-        return [b"".join([b"".join(map(known.__getitem__, block)) for block in self._stretches(text)]) for text in texts]
+        Texts are cut into stretches a run at a time; a run may hold many texts or part of one."""
+        parts: list[list[bytes]] = []
+        run: list[tuple[int, list[str]]] = []
+        waiting = 0
+
+        def finish() -> None:
+            seen = set().union(*(block for _, block in run))
+            new = list(seen.difference(self.known))
+            if new:
+                self._learn(new)
+            for text, block in run:
+                parts[text].append(b"".join(map(self.known.__getitem__, block)))
+            if len(self.known) > KNOWN_STRETCHES:  # words in steady use stay
+                self.known = {x: self.known[x] for x in seen}
+            run.clear()
+
+        for at, text in enumerate(texts):
+            parts.append([])
+            for block in self._stretches(text):
+                run.append((at, block))
+                waiting += len(block)
+                if waiting > RUN:
+                    finish()
+                    waiting = 0
+        finish()
+        return [b"".join(blocks) for blocks in parts]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes of packed ids; raises KeyError for an id that the rank file lacks."""
@@ -147,18 +176,24 @@ class Codec:
 def codec(spark: SparkSession, rank_path: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Column functions ``encode(text)`` and ``decode(ids)`` for the rank file at ``rank_path``.
 
-    ``encode`` gives the ids of the whole text as binary, four little-endian bytes per id, and
-    ``decode`` the bytes they stand for. NULL gives NULL and the empty text no ids. The file is
-    read once on the driver and sent to the workers."""
+    ``encode`` gives a struct: ``ids``, those of the whole text as binary, four little-endian bytes
+    per id, and ``decoded``, the bytes that these ids stand for, so that a round trip can be checked
+    without a second pass. ``decode`` gives the bytes of any packed ids. NULL gives NULL and the
+    empty text no ids. The file is read once on the driver and sent to the workers."""
     with open(rank_path, "rb") as file:
         rank_file = file.read()
     shared, name = spark.sparkContext.broadcast(rank_file), hashlib.sha256(rank_file).hexdigest()
 
-    @arrow_udf("binary")
+    @arrow_udf("ids binary, decoded binary")
     def encode(texts: pa.Array) -> pa.Array:
         own = worker_state(name, lambda: Codec(shared.value))
-        packed = [ids for _, part in slices(texts, RUN) for ids in own.encode(part.to_pylist())]
-        return pa.array(packed, pa.binary(), mask=texts.is_null().to_numpy(zero_copy_only=False))
+        ids, decoded = [], []
+        for _, part in slices(texts, PART):
+            packed = own.encode(part.to_pylist())
+            ids.append(pa.array(packed, pa.binary()))
+            decoded.append(pa.array(map(own.decode, packed), pa.binary()))
+        columns = [pa.concat_arrays(parts) if parts else pa.array([], pa.binary()) for parts in (ids, decoded)]
+        return pa.StructArray.from_arrays(columns, ["ids", "decoded"], mask=texts.is_null())
 
     @arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:

@@ -77,10 +77,13 @@ def encode_documents(spark: SparkSession, data_dir: str, rank_path: str | None =
     """Token count and digests of every document's ids and of the bytes they decode to.
 
     ``rank_path`` defaults to ``byte_bpe_50k.tiktoken`` in the folder ``$TOKENIZER_DIR``."""
-    encode, decode = bpe.codec(spark, rank_path or default_ranks())
-    docs = _table(spark, data_dir, "documents").select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("ids"))
+    encode, _ = bpe.codec(spark, rank_path or default_ranks())
+    docs = _table(spark, data_dir, "documents").select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("found"))
     return docs.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256")
+        "doc_id",
+        (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 
