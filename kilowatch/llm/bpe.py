@@ -26,7 +26,7 @@ STRETCH = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: A long text is worked off in blocks of about this many characters.
 BLOCK = 1 << 20
 #: With more encoded stretches than this, a Python worker keeps only those of its last run.
-KNOWN_STRETCHES = 250_000
+KNOWN_STRETCHES = 1_000_000
 #: About how many stretches are looked up, and those not met before merged, together.
 RUN = 500_000
 #: About how many bytes of texts are taken out of a batch at a time.
