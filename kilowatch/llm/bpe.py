@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,21 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: A long text is worked off in blocks of about this many characters.
 BLOCK = 1 << 20
-#: With more encoded stretches than this, a Python worker keeps only those of its last run.
-KNOWN_STRETCHES = 1_000_000
-#: About how many stretches are looked up, and those not met before merged, together.
-RUN = 500_000
+#: With more encoded stretches than this, a Python worker starts to collect them afresh.
+KNOWN_STRETCHES = 1_500_000
+#: So many stretches not met before are merged together, or as many as a batch of texts has.
+NEW_STRETCHES = 200_000
 #: About how many bytes of texts are taken out of a batch at a time.
 PART = 4 << 20
 
 
+def _rows(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The values of the ``wanted`` rows one after another; row i has ``sizes[i]`` from ``starts[i]`` on."""
+    sizes = sizes[wanted]
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts[wanted] - ends + sizes, sizes) + np.arange(sizes.sum())]
+
+
 class Codec:
     """Encodes texts by a rank file's merges, without special tokens, and decodes ids to bytes.
 
@@ -42,14 +51,22 @@ class Codec:
     def __init__(self, rank_file: bytes) -> None:
         pairs = (line.split() for line in rank_file.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
-        self.none = max(self.tokens) + 1  # stands for what lies beyond the end of a piece
+        self.ranks, self.none = ranks, max(ranks.values()) + 1  # stands for what lies beyond the end of a piece
+        self.lengths = np.zeros(self.none + 1, np.int64)
+        self.lengths[list(ranks.values())] = [len(token) for token in ranks]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(sorted(ranks, key=ranks.__getitem__)), np.uint8)
         self.byte_ids = np.array([ranks[bytes([k])] for k in range(256)])
         halves = sorted((ranks[t[:k]] * (self.none + 1) + ranks[t[k:]], r) for t, r in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks)
         self.pairs, self.merged = np.array(halves, np.int64).reshape(-1, 2).T.copy()
         self.split, self.stretch = regex.compile(SPLIT), re.compile(STRETCH)
         self.cut = re.compile(rf"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without stretches; each gets the next number when it is first looked up."""
+        self.number: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge of two tokens, -1 if there is none."""
@@ -70,27 +87,36 @@ class Codec:
         after, before = np.arange(1, n + 2), np.arange(-1, n)
         after[ends - 1] = before[ends - sizes] = n
         after[n], alive = n, np.ones(n, bool)
-        pending = np.append(self._rank(token[:n], token[after[:n]]), -1)
-        order = np.argsort(pending[:n], kind="stable")
-        ranks, starts = np.unique(pending[order], return_index=True)
-        buckets = {r: order[i:j].tolist() for r, i, j in zip(ranks.tolist(), starts, [*starts[1:], n]) if r >= 0}
+        pending = np.full(n + 1, -1)
+        buckets: dict[int, list[np.ndarray]] = {}
         words, top = [0] * ((self.none >> 8) + 1), 0
-        for rank in buckets:
-            words[rank >> 8] |= 1 << (rank & 255)
-            top |= 1 << (rank >> 8)
-        while top:
+        new = np.arange(n)
+        while True:
+            found = self._rank(token[new], token[after[new]])
+            pending[new] = found
+            new, found = new[found >= 0], found[found >= 0]
+            order = np.argsort(found.astype(np.uint16 if self.none < 1 << 16 else np.int64), kind="stable")
+            new, found = new[order], found[order]
+            starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else found
+            for rank, start, end in zip(found[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(found)]):
+                if rank in buckets:
+                    buckets[rank].append(new[start:end])
+                else:
+                    buckets[rank] = [new[start:end]]
+                    words[rank >> 8] |= 1 << (rank & 255)
+                    top |= 1 << (rank >> 8)
+            if not top:
+                break
             word = (top & -top).bit_length() - 1
             bits = words[word]
             rank = (word << 8) + (bits & -bits).bit_length() - 1
             words[word] = bits & (bits - 1)
             if not words[word]:
                 top &= top - 1
-            at = np.array(buckets.pop(rank))
+            at = np.concatenate(buckets.pop(rank))
             at = at[pending[at] == rank]  # entries whose pair has changed are stale
-            if not len(at):
-                continue
             at.sort()
-            at = at[np.append(True, at[1:] != at[:-1])]
+            at = at[np.append(True, at[1:] != at[:-1])] if len(at) else at
             gone = after[at]
             if (gone[:-1] == at[1:]).any():  # in a run of equal tokens every other pair is merged
                 taken, free = [], -1
@@ -103,18 +129,8 @@ class Codec:
             after[at] = after[gone]
             before[after[at]] = at
             alive[gone], pending[gone], token[at] = False, -1, rank
-            touched = np.concatenate((at, before[at]))
-            touched = touched[touched < n]
-            found = self._rank(token[touched], token[after[touched]])
-            pending[touched] = found
-            merges = found >= 0
-            for i, new in zip(touched[merges].tolist(), found[merges].tolist()):
-                if new in buckets:
-                    buckets[new].append(i)
-                else:
-                    buckets[new] = [i]
-                    words[new >> 8] |= 1 << (new & 255)
-                    top |= 1 << (new >> 8)
+            new = np.concatenate((at, before[at]))
+            new = new[new < n]
         return token[:n][alive], np.add.reduceat(alive.astype(np.int64), ends - sizes)
 
     def _stretches(self, text: str) -> Iterator[list[str]]:
@@ -124,53 +140,53 @@ class Codec:
             yield self.stretch.findall(text, at, cut.start() if cut else len(text))
             at = cut.start() if cut else len(text)
 
-    def _learn(self, new: list[str]) -> None:
-        """Merge the pieces of stretches not met before, all together."""
-        pieces: list[str] = []
-        stops = []
-        for x in new:
-            pieces += self.split.findall(x)
-            stops.append(len(pieces))
-        distinct = list(set(pieces))
-        ids, sizes = self.merge([p.encode() for p in distinct])
-        packed, ends = ids.astype("<u4").tobytes(), (np.cumsum(sizes) * 4).tolist()
-        own = {p: packed[start:end] for p, start, end in zip(distinct, [0, *ends], ends)}
-        coded = list(map(own.__getitem__, pieces))
-        self.known.update((x, coded[i] if j - i == 1 else b"".join(coded[i:j])) for x, i, j in zip(new, [0, *stops], stops))
+    def _learn(self) -> None:
+        """Merge the pieces of the stretches not met before, all together."""
+        new = list(islice(self.number, len(self.sizes), None))
+        if not new:
+            return
+        number: defaultdict[str, int] = defaultdict(count().__next__)
+        pieces = [self.split.findall(x) for x in new]
+        counts = np.fromiter(map(len, pieces), np.int64, len(new))
+        each = np.fromiter(map(number.__getitem__, chain.from_iterable(pieces)), np.int64, counts.sum())
+        ids, sizes = self.merge([p.encode() for p in number])
+        self.ids = np.concatenate((self.ids, _rows(ids.astype(np.uint32), np.cumsum(sizes) - sizes, sizes, each)))
+        self.sizes = np.concatenate((self.sizes, np.add.reduceat(sizes[each], np.cumsum(counts) - counts)))
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit integers.
 
-        Texts are cut into stretches a run at a time; a run may hold many texts or part of one."""
+        Texts are kept as the numbers of their stretches until enough new ones are there to merge."""
         parts: list[list[bytes]] = []
-        run: list[tuple[int, list[str]]] = []
-        waiting = 0
+        waiting: list[tuple[int, np.ndarray]] = []
 
         def finish() -> None:
-            seen = set().union(*(block for _, block in run))
-            new = list(seen.difference(self.known))
-            if new:
-                self._learn(new)
-            for text, block in run:
-                parts[text].append(b"".join(map(self.known.__getitem__, block)))
-            if len(self.known) > KNOWN_STRETCHES:  # words in steady use stay
-                self.known = {x: self.known[x] for x in seen}
-            run.clear()
+            self._learn()
+            starts = np.cumsum(self.sizes) - self.sizes
+            for text, block in waiting:
+                parts[text].append(_rows(self.ids, starts, self.sizes, block).astype("<u4").tobytes())
+            waiting.clear()
+            if len(self.number) > KNOWN_STRETCHES:
+                self._forget()
 
         for at, text in enumerate(texts):
             parts.append([])
             for block in self._stretches(text):
-                run.append((at, block))
-                waiting += len(block)
-                if waiting > RUN:
+                waiting.append((at, np.fromiter(map(self.number.__getitem__, block), np.int32, len(block))))
+                if len(self.number) - len(self.sizes) > NEW_STRETCHES:
                     finish()
-                    waiting = 0
         finish()
         return [b"".join(blocks) for blocks in parts]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes of packed ids; raises KeyError for an id that the rank file lacks."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        packed, parts = np.frombuffer(ids, "<u4"), []
+        for at in range(0, len(packed), BLOCK):
+            block = np.minimum(packed[at : at + BLOCK], self.none)
+            if not self.lengths[block].all():
+                raise KeyError(int(block[self.lengths[block] == 0][0]))
+            parts.append(_rows(self.bytes, self.starts, self.lengths, block).tobytes())
+        return b"".join(parts)
 
 
 def codec(spark: SparkSession, rank_path: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
@@ -187,12 +203,8 @@ def codec(spark: SparkSession, rank_path: str) -> tuple[Callable[[Column], Colum
     @arrow_udf("ids binary, decoded binary")
     def encode(texts: pa.Array) -> pa.Array:
         own = worker_state(name, lambda: Codec(shared.value))
-        ids, decoded = [], []
-        for _, part in slices(texts, PART):
-            packed = own.encode(part.to_pylist())
-            ids.append(pa.array(packed, pa.binary()))
-            decoded.append(pa.array(map(own.decode, packed), pa.binary()))
-        columns = [pa.concat_arrays(parts) if parts else pa.array([], pa.binary()) for parts in (ids, decoded)]
+        ids = own.encode(chain.from_iterable(part.to_pylist() for _, part in slices(texts, PART)))
+        columns = [pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())]
         return pa.StructArray.from_arrays(columns, ["ids", "decoded"], mask=texts.is_null())
 
     @arrow_udf("binary")

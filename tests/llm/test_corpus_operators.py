@@ -185,6 +185,8 @@ def ranks():
 
 def test_bpe_equals_the_public_encoder(monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK", 50)
+    monkeypatch.setattr(bpe, "NEW_STRETCHES", 100)
+    monkeypatch.setattr(bpe, "KNOWN_STRETCHES", 3000)
     own = bpe.Codec(ranks())
     public = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=own.ranks, special_tokens={})
     rng = random.Random(8)
@@ -193,6 +195,8 @@ def test_bpe_equals_the_public_encoder(monkeypatch):
     for text, ids in zip(texts, own.encode(texts)):
         assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == public.encode_ordinary(text)
         assert own.decode(ids) == text.encode()
+    with pytest.raises(KeyError):
+        own.decode(struct.pack("<I", len(own.ranks) + 1000))
 
 
 BASE = {
