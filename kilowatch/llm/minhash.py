@@ -18,8 +18,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 26, 5
 SIGNATURE = BANDS * ROWS
-#: Texts of a bucket that all others in it are compared with.
+#: Texts of a bucket that all others in it are compared with first.
 HUBS = 4
+#: About how many texts of a large bucket are compared with as many others in one step.
+BLOCK = 256
 #: Pairs whose signatures agree in fewer places are not verified: five standard deviations below
 #: what ``SIMILARITY`` leads one to expect.
 AGREE = int(SIGNATURE * SIMILARITY - 5 * (SIGNATURE * SIMILARITY * (1 - SIMILARITY)) ** 0.5)
@@ -150,15 +152,51 @@ def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((table[0] == table[1]).sum(1, dtype=np.int32))
 
 
-def _candidates(bags: DataFrame) -> DataFrame:
+def _across(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Pairs of two blocks whose groups differ and whose sketches agree in ``AGREE`` places."""
+    found = []
+    for pair in zip(left, right):
+        sides = [dict(zip(("digest", "group", "sketch"), x.values.flatten())) for x in pair]
+        (a, b), (group_a, group_b) = ([x[name].to_numpy() for x in sides] for name in ("digest", "group"))
+        sketch_a, sketch_b = (np.frombuffer(b"".join(x["sketch"].to_pylist()), np.uint8).reshape(-1, SIGNATURE) for x in sides)
+        near = []
+        for k in range(len(a)):
+            others = np.flatnonzero(group_b != group_a[k])
+            others = others[(sketch_b[others] == sketch_a[k]).sum(1) >= AGREE]
+            near += [{"a": min(a[k], x), "b": max(a[k], x)} for x in b[others]]
+        found.append(near)
+    return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+
+def _members(bags: DataFrame) -> DataFrame:
+    """The bags of every bucket that holds more than one, with their number ``n``."""
+    members = bags.select("digest", F.explode("bands").alias("band"))
+    return members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+
+
+def _unmet(bags: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of buckets too large to have been compared whole that may join two groups.
+
+    A bucket whose members are all in one group is done. In the others, all that are outside the
+    bucket's largest group are compared with the whole bucket, block by block; only pairs whose
+    sketches are close leave a block."""
+    named = groups.select(F.col("node").alias("digest"), "component")
+    large = materialize(members.where(F.col("n") > HUBS + 1).join(named, "digest", "left").withColumn("group", F.coalesce("component", "digest")).drop("component"))
+    mixed = large.groupBy("band", "group").agg(F.count("*").alias("rows")).groupBy("band").agg(F.max_by("group", "rows").alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    rows = large.join(mixed, "band").join(bags.select("digest", "sketch"), "digest")
+    rows = materialize(rows.withColumn("part", F.pmod(F.xxhash64("digest"), F.ceil(F.col("n") / BLOCK))))
+    block = lambda of, name: of.groupBy("band", F.col("part").alias(f"part_{name}")).agg(F.collect_list(F.struct("digest", "group", "sketch")).alias(name))
+    blocks = block(rows.where("group <> main"), "some").join(block(rows, "all"), "band").repartition("band", "part_some", "part_all")
+    return blocks.select(F.explode(arrow_udf(_across, "array<struct<a long, b long>>")("some", "all")).alias("pair")).select("pair.*").distinct()
+
+
+def _candidates(bags: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of bags that share a band and may be similar, with their ``agree``.
 
     In each bucket all members are paired with its ``HUBS`` most central ones, those that meet
     the most texts over all their buckets: an original is more central than its edited copies.
-    So the pairs grow with the members of a bucket, not with their square."""
-    members = bags.select("digest", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(members.join(shared, "band"))
+    So the pairs grow with the members of a bucket, not with their square; ``_unmet`` finds what
+    is left to compare once these pairs have formed groups."""
     central = members.groupBy("digest").agg(F.sum("n").alias("met"))
     rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("met"), "digest"))
     hubs = members.join(central, "digest").withColumn("rank", rank).where(F.col("rank") <= HUBS).select("band", F.col("digest").alias("hub"))
@@ -199,16 +237,21 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Texts with equal shingles are one node from the start. Signatures find a linked pair's common
     band with probability above 0.9999. In a bucket of up to ``HUBS`` + 1 texts all pairs are
-    compared, in a larger one all texts with the ``HUBS`` most central. Pairs are verified in two
+    compared, in a larger one all texts with the ``HUBS`` most central. Pairs are verified in three
     steps: first each text with its most similar candidate, then only pairs that would still join
-    two classes."""
+    two classes, and last all pairs of larger buckets whose texts are still in different classes."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     signed = materialize(docs.select(F.col(id_col).alias("id"), arrow_udf(_sign, SIGNED)(text).alias("s")).select("id", "s.*"))
     bags = materialize(signed.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")))
-    pairs = materialize(_candidates(bags))
-    wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct().join(bags.select("digest", "id"), "digest")
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).join(wanted, "id")
-    items = materialize(texts.select("digest", arrow_udf(_items, ITEMS)("text").alias("i")).where("digest = i.digest").select("digest", "i.items"))
+    members = materialize(_members(bags))
+    pairs = materialize(_candidates(bags, members))
+
+    def items_of(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct().join(bags.select("digest", "id"), "digest")
+        texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).join(wanted, "id")
+        return materialize(texts.select("digest", arrow_udf(_items, ITEMS)("text").alias("i")).where("digest = i.digest").select("digest", "i.items"))
+
+    items = items_of(pairs)
     ends = pairs.select(F.col("a").alias("node"), F.struct("agree", "a", "b").alias("pair")).union(pairs.select("b", F.struct("agree", "a", "b")))
     first = ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
     links = materialize(_verified(first, items))
@@ -216,7 +259,11 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     group = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}"))
     apart = pairs.join(first, ["a", "b"], "left_anti").join(group("a"), "a", "left").join(group("b"), "b", "left")
     apart = apart.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
-    groups = components(links.union(_verified(materialize(apart), items)))
+    links = materialize(links.union(_verified(materialize(apart), items)))
+    groups = components(links)
+    unmet = materialize(_unmet(bags, members, groups))
+    if not unmet.isEmpty():
+        groups = components(links.union(_verified(unmet, items_of(unmet))))
     nodes = signed.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
     nodes = materialize(nodes.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest")))
     classes = nodes.groupBy("component").agg(F.min("id").alias("class_id"), F.sum("rows").alias("class_size"))

@@ -111,6 +111,23 @@ def test_near_copies_against_all_pairs(spark):
     assert got == dict(enumerate(classes(n, linked)))
 
 
+def test_near_copies_in_one_large_bucket(spark, monkeypatch):
+    # Chains of edits: neighbours meet in large buckets, in which the most central text is far from both.
+    monkeypatch.setattr(minhash, "HUBS", 1)
+    monkeypatch.setattr(minhash, "BLOCK", 8)
+    rng = random.Random(12)
+    texts = []
+    for _ in range(3):
+        text = sentence(rng, 120).split()
+        for step in range(24):
+            texts.append(" ".join(text))
+            text[step * 5 : step * 5 + 2] = ["edited", str(rng.random())]
+    bags = [shingles(t) for t in texts]
+    linked = [(a, b) for a in range(len(texts)) for b in range(a) if overlap(bags[a], bags[b]) >= 0.8]
+    got = {r.doc_id: r.class_id for r in minhash.near_copy_classes(table(spark, texts)).collect()}
+    assert got == dict(enumerate(classes(len(texts), linked)))
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = random.Random(3)
     texts = [" ".join([sentence(rng, 12)] * rng.randrange(1, 9) + [sentence(rng, 30)]) for _ in range(60)]
