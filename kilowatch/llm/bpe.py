@@ -27,10 +27,10 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: A long text is worked off in blocks of about this many characters.
 BLOCK = 1 << 20
-#: With more encoded stretches than this, a Python worker starts to collect them afresh.
-KNOWN_STRETCHES = 1_500_000
+#: With more encoded stretches than this, a task starts to collect them afresh.
+KNOWN_STRETCHES = 600_000
 #: So many stretches not met before are merged together, or as many as a batch of texts has.
-NEW_STRETCHES = 200_000
+NEW_STRETCHES = 120_000
 #: About how many bytes of texts are taken out of a batch at a time.
 PART = 4 << 20
 
@@ -61,9 +61,9 @@ class Codec:
         self.pairs, self.merged = np.array(halves, np.int64).reshape(-1, 2).T.copy()
         self.split, self.stretch = regex.compile(SPLIT), re.compile(STRETCH)
         self.cut = re.compile(rf"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Start without stretches; each gets the next number when it is first looked up."""
         self.number: defaultdict[str, int] = defaultdict(count().__next__)
         self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
@@ -167,7 +167,7 @@ class Codec:
                 parts[text].append(_rows(self.ids, starts, self.sizes, block).astype("<u4").tobytes())
             waiting.clear()
             if len(self.number) > KNOWN_STRETCHES:
-                self._forget()
+                self.forget()
 
         for at, text in enumerate(texts):
             parts.append([])
@@ -201,11 +201,16 @@ def codec(spark: SparkSession, rank_path: str) -> tuple[Callable[[Column], Colum
     shared, name = spark.sparkContext.broadcast(rank_file), hashlib.sha256(rank_file).hexdigest()
 
     @arrow_udf("ids binary, decoded binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = worker_state(name, lambda: Codec(shared.value))
-        ids = own.encode(chain.from_iterable(part.to_pylist() for _, part in slices(texts, PART)))
-        columns = [pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())]
-        return pa.StructArray.from_arrays(columns, ["ids", "decoded"], mask=texts.is_null())
+        try:
+            for texts in batches:
+                ids = own.encode(chain.from_iterable(part.to_pylist() for _, part in slices(texts, PART)))
+                columns = [pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())]
+                del ids
+                yield pa.StructArray.from_arrays(columns, ["ids", "decoded"], mask=texts.is_null())
+        finally:
+            own.forget()  # the worker lives on, and later tasks may need its memory
 
     @arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
