@@ -7,14 +7,14 @@ import datetime as _dt
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.operators import anomaly as an
 from kilowatch.operators import coverage as cov
 from kilowatch.operators import quality as q
 from kilowatch.operators.normalize import history_readings, melt_readings, recent_records, resolve_event_time
-from kilowatch.operators.versioning import latest_measurements, rows_of_keys, version_readings
+from kilowatch.operators.versioning import SEGMENT_ROWS, latest_measurements, rows_of_keys, version_readings
 from kilowatch.schemas import ANOMALY, ANOMALY_COLUMNS, MEASUREMENT, MEASUREMENT_COLUMNS
 from kilowatch.session import materialize
 from kilowatch.sources.feed import parse_pages, scan_parsed
@@ -25,10 +25,9 @@ from kilowatch.functions.timefns import instant, ts_lit
 # Order of feed readings: the poll's first fetch, then poll, page, record and field position.
 FEED_ORDER = ["poll_fetched_at", "poll_id", "page_offset", "pos", "field_pos"]
 HISTORY_ORDER = ["archive_id", "line_no", "col_no"]
-# Bounded runs of those orders for versioning: a key appears a few times per poll or archive
-# at most, however many polls or archives repeat it.
-FEED_SEGMENT = ["poll_fetched_at", "poll_id"]
-HISTORY_SEGMENT = ["archive_id"]
+# Bounded runs of that order for versioning: one page each, however long a poll is and however
+# often it repeats a key.
+FEED_SEGMENT = ["poll_fetched_at", "poll_id", "page_offset"]
 
 
 @dataclass
@@ -52,6 +51,11 @@ def _quarantine(run: str, name: str, df: DataFrame) -> int:
     return write_rows(df, f"{run}/quarantine/{name}").count()
 
 
+def _line_block(line_no: str) -> Column:
+    """Bounded runs of an archive's lines for versioning."""
+    return F.floor(F.col(line_no) / SEGMENT_ROWS)
+
+
 def ingest_feed(
     spark: SparkSession,
     pages: DataFrame,
@@ -99,7 +103,7 @@ def bootstrap(spark: SparkSession, archives: DataFrame, store: MonthStore, as_of
     """Load history into ``store``: first versions of every sheet reading, in archive and line order."""
     lines = history_lines(archives, run)
     readings = materialize(history_readings(lines, as_of))
-    versions, bad = version_readings(readings, None, inserted_at, order=HISTORY_ORDER, segment=HISTORY_SEGMENT)
+    versions, bad = version_readings(readings, None, inserted_at, order=HISTORY_ORDER, segment=["archive_id", _line_block("line_no")])
     _quarantine(run, "history_readings", bad.select(*HISTORY_ORDER, "reasons"))
     _, written = store.append(versions, tag="bootstrap")
     summary = {"job": "bootstrap_history", "lines": lines.count(), "readings": readings.count(), "versions": written.count()}
@@ -124,8 +128,9 @@ def rebuild(spark: SparkSession, archives: DataFrame, pages: DataFrame, root: st
     seq = hist.select(*cols, order_h.alias("seq"), F.lit("history").alias("kind")).unionByName(
         fr.readings.select(*cols, order_f.alias("seq"), F.lit("feed").alias("kind"))
     )
-    # Runs: one per archive (history) or poll (feed), in the same order as ``seq``.
-    runs = [F.col("seq.k"), F.col("seq.a"), F.when(F.col("seq.k") == 1, F.col("seq.b")).otherwise(F.lit(0).cast("long"))]
+    # Runs: one per block of archive lines (history) or page (feed), in the same order as ``seq``.
+    is_feed = F.col("seq.k") == 1
+    runs = [F.col("seq.k"), F.col("seq.a"), F.when(is_feed, F.col("seq.b")).otherwise(_line_block("seq.b")), F.when(is_feed, F.col("seq.c")).otherwise(F.lit(0))]
     versions, bad = version_readings(seq, None, inserted_at, order=["seq"], extra=["kind"], segment=runs)
     versions = materialize(versions)
     store = MonthStore(spark, f"{root}/store", MEASUREMENT)

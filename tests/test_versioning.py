@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.functions.keys import ukey
 from kilowatch.operators import versioning as ver
+from kilowatch.plans import cycles
 from tests.helpers import measurements, readings
 
 KEY_TS = "2024-01-01T00:00:00"
@@ -255,3 +256,17 @@ def test_trail_and_integrity_match_plain_python(spark):
         for r in ver.version_integrity(m).collect()
     }
     assert got == expected
+
+
+def test_key_repeated_through_one_long_poll(spark):
+    rng = random.Random(4)
+    values = [rng.choice([1.0, 1.0, 2.0, None]) for _ in range(700)]
+    rows = readings(spark, [(i, KEY_TS, "France", "load", v, "France", "Nationale") for i, v in enumerate(values)])
+    rows = rows.selectExpr("*", "timestamp '2024-01-02' poll_fetched_at", "1L poll_id", "seq - seq % 100 page_offset", "seq % 100 pos", "0 field_pos")
+    found, _ = ver.version_readings(rows, None, "2024-01-02T00:00:00Z", order=cycles.FEED_ORDER, segment=cycles.FEED_SEGMENT)
+    expected, last = [], None
+    for v in values:
+        if v != last:
+            expected.append(v)
+            last = v
+    assert [r.value for r in found.orderBy("version").collect()] == expected
