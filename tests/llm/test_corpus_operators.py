@@ -128,6 +128,15 @@ def test_near_copies_in_one_large_bucket(spark, monkeypatch):
     assert got == dict(enumerate(classes(len(texts), linked)))
 
 
+def test_large_buckets_are_compared_across_groups(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 4)
+    bags = spark.createDataFrame([(i, bytearray([i % 2] * minhash.SIGNATURE)) for i in range(20)], "digest long, sketch binary")
+    members = bags.selectExpr("digest", "1L band", "20L n")
+    groups = spark.createDataFrame([(i, 0) for i in range(10)], "node long, component long")
+    got = sorted(map(tuple, minhash._unmet(bags, members, groups).collect()))
+    assert got == [(a, b) for a in range(20) for b in range(a + 1, 20) if a % 2 == b % 2 and b >= 10]
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = random.Random(3)
     texts = [" ".join([sentence(rng, 12)] * rng.randrange(1, 9) + [sentence(rng, 30)]) for _ in range(60)]
