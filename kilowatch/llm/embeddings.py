@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,12 @@ from kilowatch.session import materialize, ship_by_value
 ship_by_value(__name__)
 
 COSINE = 0.9
+#: Trees are grown by so many at a time, until ``MET`` of the pairs at a cosine of 0.9 share a leaf.
 TREES = 16
+MET = 0.99
 LEAF = 1000
+#: The most vectors of a large group that are compared with as many others in one step.
+GROUP_BLOCK = 16_384
 #: The forest's split points are medians over a hashed sample of about this many vectors.
 SAMPLE = 20_000
 SEED = 17
@@ -41,13 +47,14 @@ class Forest:
     splits: np.ndarray
 
     @classmethod
-    def grow(cls, sample: np.ndarray, depth: int) -> Forest:
+    def grow(cls, sample: np.ndarray, depth: int, seed: int = SEED) -> Forest:
         """Split recursively at the sample's median along a random direction per tree and level."""
-        rng = np.random.default_rng(SEED)
-        directions = rng.standard_normal((TREES, depth, sample.shape[1]))
+        rng = np.random.default_rng(seed)
+        trees = TREES if depth else 1
+        directions = rng.standard_normal((trees, depth, sample.shape[1]))
         directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-        splits = np.zeros((TREES, depth, 1 << max(depth - 1, 0)))
-        for tree in range(TREES):
+        splits = np.zeros((trees, depth, 1 << max(depth - 1, 0)))
+        for tree in range(trees):
             node = np.zeros(len(sample), np.int64)
             for level in range(depth):
                 along = sample @ directions[tree, level]
@@ -62,10 +69,10 @@ class Forest:
         """Two leaves per tree: a vector's own, and the one across its closest split.
 
         The second is -1 if that split is farther away than near copies usually lie apart."""
-        depth = self.directions.shape[1]
-        out = np.full((len(vectors), 2 * TREES), -1, np.int32)
+        trees, depth = self.directions.shape[:2]
+        out = np.full((len(vectors), 2 * trees), -1, np.int32)
         reach = (2 - 2 * COSINE) ** 0.5 / vectors.shape[1] ** 0.5
-        for tree in range(TREES):
+        for tree in range(trees):
             along = vectors @ self.directions[tree].T
             closest = np.full(len(vectors), -1)
             for turn in range(2 if depth else 1):
@@ -82,45 +89,112 @@ class Forest:
         return out
 
 
+def _forests(sample: np.ndarray, depth: int) -> Iterator[Forest]:
+    """As many forests as it takes for ``MET`` of the pairs at a cosine of ``COSINE`` to share a leaf.
+
+    Deeper trees part more pairs, so more of them are needed. The share is measured on the
+    sample's vectors, each with a partner that lies from it in the direction in which two others differ."""
+    other = sample[np.random.default_rng(SEED).permutation(len(sample))]
+    away = other - np.roll(other, 1, axis=0)
+    away -= (away * sample).sum(1, keepdims=True) * sample
+    length = np.linalg.norm(away, axis=1, keepdims=True)
+    turned = COSINE * sample + (1 - COSINE**2) ** 0.5 * away / np.maximum(length, 1e-9)
+    partner = np.where(length > 1e-9, turned, sample)
+    met, seed = np.zeros(len(sample), bool), SEED
+    while True:
+        forest = Forest.grow(sample, depth, seed)
+        yield forest
+        left, right = (forest.leaves(x).reshape(len(sample), len(forest.directions), 2) for x in (sample, partner))
+        for across in (right, right[:, :, ::-1]):
+            met |= ((left == across) & (left >= 0)).any((1, 2))
+        if met.sum() >= MET * len(met):
+            break
+        seed += 1
+
+
 def _within_leaf(width: int):
+    """Ties every vector of a leaf that has a link there to the smallest id that links reach."""
+
     def compare(leaf: pa.Table) -> pa.Table:
         leaf = leaf.combine_chunks()
-        number = leaf["leaf"][0].as_py()
-        ids, rows = leaf["id"].to_numpy(), leaf["rows"].to_numpy()
+        ids = leaf["id"].to_numpy()
         order = np.argsort(ids)
         vectors, sizes = _matrix(leaf["vector"].chunk(0), width)
-        places = leaf["leaves"].chunk(0).flatten().to_numpy().reshape(len(ids), -1)
-        vectors, sizes, places, ids, rows = (x[order] for x in (vectors, sizes, places, ids, rows))
-        links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        vectors, sizes, ids = (x[order] for x in (vectors, sizes, ids))
+        label, linked = np.arange(len(ids)), np.zeros(len(ids), bool)
         step, edges = max(_BLOCK // len(ids), 1), []
         for at in range(0, len(ids), step):
             i, j = np.nonzero(vectors[at : at + step] @ vectors.T >= COSINE)
             i += at
             ok = (i != j) & (sizes[i] == sizes[j])
-            i, j = i[ok], j[ok]
-            # A pair may share leaves of many trees; it counts in the one with the lowest number.
-            new = np.ones(len(i), bool)
-            for a in range(places.shape[1]):
-                if not (places[:, a] >= 0).any() or places[:, a][places[:, a] >= 0].min() >= number:
-                    continue
-                left = places[i, a]
-                own = (left >= 0) & (left < number)
-                for b in (a & ~1, a | 1):
-                    new &= ~(own & (left == places[j, b]))
-            np.add.at(links, i[new], rows[j[new]])
-            edges.append((i[new], j[new]))
+            edges.append((i[ok], j[ok]))
         i, j = (np.concatenate(x) for x in zip(*edges))
+        linked[i] = linked[j] = True
         while True:
             before = label.copy()
             np.minimum.at(label, i, label[j])
             if (label == before).all():
                 break
-        linked = links > 0
-        return pa.table({"id": ids[linked], "links": links[linked], "peer": ids[label[linked]]})
+        return pa.table({"id": ids[linked], "peer": ids[label[linked]]})
 
     return compare
 
 
+def _met(nodes: DataFrame, forest: Forest, width: int) -> DataFrame:
+    """``id`` and ``peer`` of the vectors that are linked within a leaf of ``forest``."""
+    shared = nodes.sparkSession.sparkContext.broadcast(forest)
+
+    @arrow_udf("array<int>")
+    def leaves(vectors: pa.Array) -> pa.Array:
+        found = shared.value.leaves(_matrix(vectors, width)[0])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.reshape(-1)))
+
+    placed = nodes.select("id", "vector", F.explode(F.array_distinct(leaves("vector"))).alias("leaf")).where("leaf >= 0")
+    return materialize(placed.groupBy("leaf").applyInArrow(_within_leaf(width), "id long, peer long"))
+
+
+def _between_parts(width: int):
+    """Counts the links between two parts of a group, or within whole groups."""
+
+    def count(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        ids, rows, group, part = (block[name].to_numpy() for name in ("id", "rows", "component", "part"))
+        low, high = block["low"][0].as_py(), block["high"][0].as_py()
+        vectors, sizes = _matrix(block["vector"].chunk(0), width)
+        left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        others, links = vectors[right].T, np.zeros(len(ids), np.int64)
+        step = max(_BLOCK // max(len(right), 1), 1)
+        for at in range(0, len(left), step):
+            some = left[at : at + step]
+            near = (vectors[some] @ others >= COSINE) & (sizes[some, None] == sizes[right]) & (group[some, None] == group[right])
+            links[some] += near @ rows[right]
+            if low < high:
+                links[right] += rows[some] @ near
+        return pa.table({"id": ids, "links": links - rows if low == high else links})
+
+    return count
+
+
+def _count_links(nodes: DataFrame, groups: DataFrame, buckets: int, width: int) -> DataFrame:
+    """``id`` and ``links``: the rows of other vectors in the same group that each is linked with.
+
+    All members of a group are compared. Small groups share ``buckets`` blocks; a large one is cut
+    into parts, and each pair of parts is a block of its own, so one group is spread over many tasks."""
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
+    members = nodes.join(groups.withColumnRenamed("node", "id"), "id").join(sizes, "component")
+    parts = F.greatest(F.least(F.ceil(F.col("n") / LEAF), F.lit(2 * TREES)), F.ceil(F.col("n") / GROUP_BLOCK))
+    members = members.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    whole = F.col("parts") == 1
+    blocks = members.select(
+        "id", "vector", "rows", "component", "part", whole.alias("whole"),
+        F.when(whole, F.pmod(F.xxhash64("component"), F.lit(buckets))).otherwise(F.col("component")).alias("block"),
+        F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+    )
+    found = blocks.groupBy("whole", "block", "low", "high").applyInArrow(_between_parts(width), "id long, links long")
+    return found.groupBy("id").agg(F.sum("links").alias("links"))
+
+
 def _usable(vector: Column) -> Column:
     """True for vectors with a direction: no NULL, NaN or infinite component, and not all zero."""
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -136,10 +210,13 @@ def linked_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "
     vectors of different lengths. Rows that repeat an id count as one vector each; an empty
     table gives an empty result; other columns are not read.
 
-    Equal vectors are one node from the start. The others meet in the leaves of ``TREES`` trees,
-    each about ``LEAF`` vectors large, where all are compared in double precision. A leaf yields
-    a count and one link to its group per vector, not the pairs. No link below the threshold is
-    returned; one above it is missed only if the pair shares a leaf in no tree."""
+    Equal vectors are one node from the start. The others meet in the leaves of random trees, each
+    about ``LEAF`` vectors large, where all are compared in double precision; what links join there
+    is a group. Then all members of each group are compared, so links within a group are counted in
+    full however large it is, at a cost of the square of its size. No link below the threshold is
+    returned; one above it is missed only if no leaf and no chain of links brings its two ends
+    into one group. There are as many trees as it takes for ``MET`` of all pairs at the threshold to
+    share a leaf."""
     rows = materialize(table.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")))
     usable = F.coalesce(_usable(F.col("vector")), F.lit(False))
     nodes = materialize(rows.where(usable).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("rows")).where("id is not null"))
@@ -149,19 +226,10 @@ def linked_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "id"), 11) / F.lit(float(1 << 53))
     sample = nodes.where(draw < SAMPLE / max(size["n"], 1)).orderBy("id").select("vector").toArrow()["vector"].combine_chunks()
     sample = sample.chunk(0) if isinstance(sample, pa.ChunkedArray) and sample.num_chunks else sample
-    forest = Forest.grow(_matrix(sample, width)[0], depth) if size["n"] else Forest.grow(np.zeros((1, width)), 0)
-    shared = table.sparkSession.sparkContext.broadcast(forest)
-
-    @arrow_udf("array<int>")
-    def leaves(vectors: pa.Array) -> pa.Array:
-        found = shared.value.leaves(_matrix(vectors, width)[0])
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.reshape(-1)))
-
-    placed = nodes.withColumn("leaves", leaves("vector"))
-    placed = placed.withColumn("leaf", F.explode(F.array_distinct("leaves"))).where("leaf >= 0")
-    found = materialize(placed.groupBy("leaf").applyInArrow(_within_leaf(width), "id long, links long, peer long"))
-    groups = components(found.select(F.col("id").alias("a"), F.col("peer").alias("b")))
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    forests = _forests(_matrix(sample, width)[0] if size["n"] else np.zeros((0, width)), depth)
+    found = reduce(DataFrame.union, [_met(nodes, forest, width) for forest in forests])
+    groups = materialize(components(found.select(F.col("id").alias("a"), F.col("peer").alias("b"))))
+    links = _count_links(nodes, groups, size["n"] // LEAF + 1, width)
     named = nodes.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("rows") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )

@@ -324,6 +324,28 @@ def test_linked_vectors_against_all_pairs(spark, monkeypatch):
     assert (got.kept == (got.vec_id == got.component_id)).all()
 
 
+def test_links_in_a_group_much_larger_than_a_leaf(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "LEAF", 20)
+    monkeypatch.setattr(embeddings, "TREES", 4)
+    rng = np.random.default_rng(13)
+    vectors = rng.standard_normal(16) + rng.normal(0, 0.3, (600, 16))
+    vectors = np.concatenate((vectors, rng.standard_normal((40, 16)), vectors[:3]))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = embeddings.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("vec_id").toPandas()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert true.max() > 200 and (got.n_links <= true).all() and got.n_links.sum() >= 0.999 * true.sum()
+
+
+def test_deeper_trees_are_more():
+    # Unrelated vectors with a mean cosine of 2/3, as in many embeddings.
+    rng = np.random.default_rng(14)
+    sample = rng.standard_normal((4000, 64)) + 2**0.5 * np.ones(64)
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    number = [len(list(embeddings._forests(sample, depth))) for depth in (0, 2, 10)]
+    assert number[0] == number[1] == 1 < number[2]
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("doc_id < 0")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
