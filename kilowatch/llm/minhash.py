@@ -225,6 +225,16 @@ def _verified(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return turned.join(items, "digest").join(hubs, ["hub", "part"]).where(similar).select(F.col("hub").alias("a"), F.col("digest").alias("b"))
 
 
+def _numbered(docs: DataFrame, columns: list[str], id_col: str, text_col: str) -> DataFrame:
+    """The ``columns`` of every row as ``row``, with its ``id``, ``text`` and a ``number`` that no other row has.
+
+    ``tie`` depends on the columns alone, so an order by it does not change with the number."""
+    row = F.struct(*(docs[name] for name in columns))
+    rows = materialize(docs.select(row.alias("row"), F.xxhash64(row).alias("tie"), F.monotonically_increasing_id().alias("number")))
+    text = F.coalesce(F.col("row").getField(text_col), F.lit(""))
+    return rows.select("row", "tie", "number", F.col("row").getField(id_col).alias("id"), text.alias("text"))
+
+
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Put every row into a class of near copies.
 
@@ -232,24 +242,29 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     0.8 or more; a class is what links join. Returns ``id_col``, ``class_id`` (the smallest id of
     the class), ``class_size`` and ``n_shingles``. NULL texts, empty ones and those of white space
     alone have no shingles and form one class; texts of one to four words have one shingle. Rows
-    that repeat an id are all returned; an empty table gives an empty result; other columns are
-    not read.
+    that repeat an id or have none are all returned; an empty table gives an empty result; other
+    columns are not read."""
+    found = _classes(_numbered(docs, [id_col, text_col], id_col, text_col))
+    return found.select(F.col("id").alias(id_col), "class_id", "class_size", F.col("size").alias("n_shingles"))
+
+
+def _classes(rows: DataFrame) -> DataFrame:
+    """The class of every one of the numbered rows, with its ``component``, which no other class has.
 
     Texts with equal shingles are one node from the start. Signatures find a linked pair's common
     band with probability above 0.9999. In a bucket of up to ``HUBS`` + 1 texts all pairs are
     compared, in a larger one all texts with the ``HUBS`` most central. Pairs are verified in three
     steps: first each text with its most similar candidate, then only pairs that would still join
     two classes, and last all pairs of larger buckets whose texts are still in different classes."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    signed = materialize(docs.select(F.col(id_col).alias("id"), arrow_udf(_sign, SIGNED)(text).alias("s")).select("id", "s.*"))
-    bags = materialize(signed.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")))
+    signed = materialize(rows.select("number", "tie", "id", arrow_udf(_sign, SIGNED)("text").alias("s")).select("number", "tie", "id", "s.*"))
+    bags = materialize(signed.where("size > 0").groupBy("digest").agg(F.min("number").alias("number"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")))
     members = materialize(_members(bags))
     pairs = materialize(_candidates(bags, members))
 
     def items_of(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct().join(bags.select("digest", "id"), "digest")
-        texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).join(wanted, "id")
-        return materialize(texts.select("digest", arrow_udf(_items, ITEMS)("text").alias("i")).where("digest = i.digest").select("digest", "i.items"))
+        wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct().join(bags.select("digest", "number"), "digest")
+        texts = rows.select("number", "text").join(wanted, "number")
+        return materialize(texts.select(arrow_udf(_items, ITEMS)("text").alias("i")).select("i.*"))
 
     items = items_of(pairs)
     ends = pairs.select(F.col("a").alias("node"), F.struct("agree", "a", "b").alias("pair")).union(pairs.select("b", F.struct("agree", "a", "b")))
@@ -267,13 +282,15 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nodes = signed.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
     nodes = materialize(nodes.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest")))
     classes = nodes.groupBy("component").agg(F.min("id").alias("class_id"), F.sum("rows").alias("class_size"))
-    named = nodes.join(classes, "component").select("digest", "class_id", "class_size")
-    return signed.join(named, "digest").select(F.col("id").alias(id_col), "class_id", "class_size", F.col("size").alias("n_shingles"))
+    named = nodes.join(classes, "component").select("digest", "component", "class_id", "class_size")
+    return signed.join(named, "digest").select("number", "tie", "id", "size", "component", "class_id", "class_size")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of each class of near copies, that with the smallest id, with all its columns."""
-    kept = near_copy_classes(docs, id_col, text_col).where(F.col(id_col).eqNullSafe(F.col("class_id"))).select(F.col(id_col).alias("_kept")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("row")))
-    return rows.join(kept, F.col("id").eqNullSafe(F.col("_kept")), "left_semi").withColumn("rank", rank).where("rank = 1").select("row.*")
+    """One row of each class of near copies, one with the smallest id, with all its columns.
+
+    Ids may repeat or be NULL: every class keeps a row of its own."""
+    rows = _numbered(docs, docs.columns, id_col, text_col)
+    first = _classes(rows).where(F.col("id").eqNullSafe(F.col("class_id")))
+    kept = first.groupBy("component").agg(F.min_by("number", "tie").alias("number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")

@@ -111,6 +111,18 @@ def test_near_copies_against_all_pairs(spark):
     assert got == dict(enumerate(classes(n, linked)))
 
 
+def test_unlike_texts_with_repeated_and_missing_ids_all_stay(spark):
+    rng = random.Random(15)
+    texts = [sentence(rng, 60) for _ in range(6)]
+    ids = [5, 5, 5, None, None, None]
+    rows = [*zip(ids, texts), (4, texts[0] + " edited"), (None, texts[5] + " edited"), (5, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.text.removesuffix(" edited")) for r in minhash.drop_near_copies(docs).collect()]
+    assert sorted(got, key=str) == sorted(zip([4, *ids[1:]], texts), key=str)
+    sizes = Counter(r.class_size for r in minhash.near_copy_classes(docs).collect())
+    assert sizes == {1: 3, 2: 6}
+
+
 def test_near_copies_in_one_large_bucket(spark, monkeypatch):
     # Chains of edits: neighbours meet in large buckets, in which the most central text is far from both.
     monkeypatch.setattr(minhash, "HUBS", 1)
