@@ -274,6 +274,16 @@ def test_checksums_and_context_decide_other_personal_data():
     assert kinds("call (555) 010-9999") == ["local_phone"] and kinds("item 555-010-9999") == []
 
 
+def test_account_numbers_end_where_their_country_says():
+    # The usual documentation examples, not real accounts.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "PL61 1090 1014 0000 0712 1981 2874", "SE45 5000 0000 0583 9825 7466", "GB82 WEST 1234 5698 7654 32"]
+    for number in numbers:
+        for after in ("", " BIC", " CODE 2024", " 12", " AB1 and", f" {numbers[0]}", ". Then"):
+            text = f"REF AB12 {number}{after}"
+            found = [text[start:end] for start, end in pii._accounts(text)]
+            assert found == [number, *numbers[:1] * (numbers[0] in after)], text
+
+
 def test_archives_round_trip(spark, scratch_dir, monkeypatch):
     html = [None, "", "<p>é</p>", "<p>é</p>", "x" * 300_000, "<p>a\r\n\r\nb</p>", "<p>é</p>"]
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://a/{i} é", h, 0) for i, h in enumerate(html)], "page_id long, url string, html string, digest int")
