@@ -206,6 +206,63 @@ def backtest_anomalies(
     return flagged.select(as_of.alias("as_of"), *ANOMALY_OUTPUT)
 
 
+_MINUTE, _DAY = 60_000_000, 86_400_000_000  # microseconds
+
+
+def rescore_ticks(m: DataFrame, first_us: int, last_us: int, step_minutes: int = 15, metric: str = "consommation", min_samples: int = 20) -> DataFrame:
+    """Run the detector at every tick from ``first_us`` to ``last_us`` (microseconds since 1970).
+
+    A tick lies every ``step_minutes``; it sees the rows that arrived before the next one, scores its
+    last 24 hours and trains on the 83 days before those. Returns every anomaly once, with the scores
+    of the first tick that flags it and that tick as ``inserted_at``.
+
+    A value's bucket comes back every week, so its baseline is made of the same minute in the weeks
+    before and changes from tick to tick only when late rows arrive. Values are reduced to partial sums
+    by minute and arrival, and each baseline is a running total over these in order of arrival."""
+    step, week, weeks = step_minutes * _MINUTE, 7 * _DAY, 12
+    floor = lambda c, unit: c - F.pmod(c, F.lit(unit))
+    us = F.unix_micros("ts")
+    rows = (
+        m.filter((F.col("metric") == metric) & (us >= first_us - (weeks * 7 + 1) * _DAY) & (us <= last_us))
+        .withColumn("value", nan_to_null(F.col("value")))
+        .filter(F.col("value").isNotNull())
+        .select("ts", "source", "metric", "value", us.alias("us"), floor(us, _MINUTE).alias("at"), floor(F.unix_micros("inserted_at"), step).alias("seen"))
+        .filter(F.col("seen") <= last_us)
+        .withColumn("slot", F.pmod("at", F.lit(week)))
+    )
+    shift = rows.groupBy("slot").agg(F.avg("value").alias("k"))
+    d = F.col("value") - F.col("k")
+    parts = rows.join(F.broadcast(shift), "slot").groupBy("at", "seen", "k").agg(
+        F.count("*").alias("n"), F.sum(d).alias("s1"), F.sum(d * d).alias("s2"), F.min("value").alias("lo"), F.max("value").alias("hi")
+    )
+    parts = parts.withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(weeks)))).withColumn("at", F.col("at") + F.col("back") * F.lit(week))
+    # Only a tick at the value's own time reaches back the full 12 weeks, so it has a baseline of its own.
+    opening = parts.filter((F.pmod("at", F.lit(step)) == 0) & (F.col("seen") <= F.col("at"))).withColumn("since", F.col("at"))
+    later = parts.filter(F.col("back") < weeks).withColumn("since", F.greatest("seen", floor(F.col("at"), step) + step, F.lit(first_us)))
+    parts = opening.withColumn("opening", F.lit(True)).unionByName(later.withColumn("opening", F.lit(False)))
+    parts = parts.filter((F.col("since") <= F.least(F.col("at") + _DAY, F.lit(last_us))) & (F.col("at") + _DAY >= first_us))
+    sums = [F.sum(c).alias(c) for c in ("n", "s1", "s2")] + [F.min("lo").alias("lo"), F.max("hi").alias("hi")]
+    order = Window.partitionBy("at", "opening").orderBy("since")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.when(F.col("opening"), F.col("at")).otherwise(F.coalesce(F.lead("since").over(order) - 1, F.lit(last_us)))
+    total = parts.groupBy("at", "opening", "since", "k").agg(*sums).select(
+        "at", "since", "k", until.alias("until"), *(F.sum(c).over(so_far).alias(c) for c in ("n", "s1", "s2")), F.min("lo").over(so_far).alias("lo"), F.max("hi").over(so_far).alias("hi")
+    )
+    n = F.col("n")
+    var = F.greatest((F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - 1), F.lit(0.0))
+    baseline = total.filter(n >= min_samples).select(
+        "at", "since", "until", (F.col("k") + F.col("s1") / n).alias("mean"), F.when((n > 1) & (F.col("hi") > F.col("lo")), F.sqrt(var)).alias("std")
+    )
+    enter = F.greatest(floor(F.col("us") + step - 1, step), F.col("seen"), F.lit(first_us))
+    leave = F.least(floor(F.col("us") + _DAY, step), F.lit(last_us))
+    scored = rows.withColumn("enter", enter).withColumn("leave", leave).filter("enter <= leave").join(baseline, "at")
+    scored = scored.filter("since <= leave and until >= enter").withColumn("tick", F.greatest("since", "enter"))
+    flagged = flag_zscores(scored, DetectorParams.threshold).select("*", *bucket_columns(F.col("ts")))
+    scores = [c for c in ANOMALY_OUTPUT if c not in ("ts", "source", "metric", "value")]
+    found = flagged.groupBy("ts", "source", "metric", "value").agg(F.min_by(F.struct(*scores), "tick").alias("f"), F.min("tick").alias("tick"))
+    return found.select("ts", "source", "metric", "value", "f.*", F.timestamp_micros("tick").alias("inserted_at"))
+
+
 ANOMALY_REQUIRED = ["ts", "source", "metric", "zscore", "mean", "std", "threshold"]
 
 

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kilowatch.functions.keys import month_of
-from kilowatch.functions.timefns import ts_lit
 from kilowatch.operators import anomaly as an
 from kilowatch.operators.coverage import coverage_from_daily, daily_ingestion
 from kilowatch.operators.logs import error_counts
@@ -126,32 +123,32 @@ def stream_anomalies(
     step_minutes: int = 15,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Rescore the last 24 hours on every trigger as measurements arrive.
+    """Rescore the last 24 hours every ``step_minutes`` as measurements arrive.
 
-    A trigger's clock is its latest arrival time, floored to ``step_minutes``, since forecasts are
-    stored up to a day ahead of their event time;
-    the log as it then stands (every row that had arrived) is scored with the trailing
-    baseline. An anomaly already stored (same ts, source, metric and value) is not appended
-    again, so repeated rescoring of one window does not duplicate it.
+    The clock is the arrival time, since forecasts are stored up to a day ahead of their event time.
+    A batch scores every tick from the last arrival before it to its own latest one, each on the log
+    as it then stood, so the result does not depend on how the log is cut into batches. An anomaly
+    already stored (same ts, source, metric and value) is not appended again.
     """
     arrivals = stream_source(spark, log_path, MEASUREMENT, max_files_per_trigger)
     store = MonthStore(spark, f"{root}/anomalies", ANOMALY, sort_cols=("metric", "ts", "source"))
-    step = step_minutes * 60
+    step = step_minutes * 60_000_000
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         tag = batch_tag(spark, "anomalies", checkpoint, epoch_id)
         if tag in store.committed_tags():
             return
-        arrived = df.agg(F.unix_micros(F.max("inserted_at"))).first()[0]
-        if arrived is None:
+        first, last = df.agg(F.unix_micros(F.min("inserted_at")), F.unix_micros(F.max("inserted_at"))).first()
+        if last is None:
             return
-        as_of = _dt.datetime.fromtimestamp(arrived // 1_000_000 // step * step, _dt.timezone.utc)
-        cutoff = F.timestamp_micros(F.lit(arrived))
-        log = spark.read.schema(MEASUREMENT).parquet(log_path).filter(F.col("inserted_at") <= cutoff)
-        found = an.detect_anomalies(log, an.params(as_of, metric=metric, min_samples=min_samples))
+        arrived = F.unix_micros("inserted_at")
+        log = spark.read.schema(MEASUREMENT).parquet(log_path).filter(arrived <= last)
+        before = log.filter(arrived < first).agg(F.max(arrived)).first()[0]
+        first = first if before is None else before
+        found = an.rescore_ticks(log, first // step * step, last // step * step, step_minutes, metric, min_samples)
         known = store.read().select("ts", "source", "metric", "value")
         cond = [found[c].eqNullSafe(known[c]) for c in ["ts", "source", "metric", "value"]]
-        new = found.join(known, cond, "left_anti").withColumn("inserted_at", ts_lit(as_of))
+        new = found.join(known, cond, "left_anti")
         store.append(new.select(*ANOMALY_COLUMNS), tag=tag)
 
     run_available(arrivals.writeStream.foreachBatch(batch), checkpoint)

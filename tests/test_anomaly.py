@@ -2,6 +2,8 @@
 
 import datetime as dt
 import random
+import statistics
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +134,34 @@ def test_bucket_quantiles_within_rank_error(spark, q):
         lo = vs[max(0, int((q - 0.01) * n) - 1)]
         hi = vs[min(n - 1, int((q + 0.01) * n))]
         assert r.samples == n and lo <= est <= hi
+
+
+def test_every_tick_is_scored_on_the_log_as_it_stood(spark):
+    rng = random.Random(3)
+    start, hour = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(hours=1)
+    step, day = 6 * hour, 24 * hour
+    rows = []
+    for k in range(4 * 7 * 14):
+        for source in "abc":
+            ts = start + k * step + (hour / 2 if source == "c" else 0 * hour)
+            value = rng.gauss(100, 5) + (60 if rng.random() < 0.04 else 0)
+            rows.append((ts, source, "consommation", value, ts + rng.choice([-20, 0, 1, 9, 200]) * hour))
+    floor = lambda t: start + (t - start) // step * step
+    first, last = floor(min(r[4] for r in rows)), floor(max(r[4] for r in rows))
+    want, tick = {}, first
+    while tick <= last:
+        seen = [r for r in rows if floor(r[4]) <= tick and tick - 84 * day <= r[0] <= tick]
+        buckets = defaultdict(list)
+        for r in seen:
+            if r[0] < tick - day:
+                buckets[r[0].weekday(), r[0].hour, r[0].minute].append(r[3])
+        for r in seen:
+            past = buckets[r[0].weekday(), r[0].hour, r[0].minute]
+            if r[0] >= tick - day and len(past) >= 5 and abs(r[3] - statistics.mean(past)) >= 3 * statistics.stdev(past):
+                want.setdefault((r[0].timestamp(), r[1]), tick.timestamp())
+        tick += step
+    log = spark.createDataFrame(rows, "ts timestamp, source string, metric string, value double, inserted_at timestamp")
+    micros = lambda t: int(t.timestamp()) * 1_000_000
+    found = an.rescore_ticks(log, micros(first), micros(last), 360, min_samples=5)
+    got = {(r.at, r.source): r.tick for r in found.selectExpr("double(ts) at", "source", "double(inserted_at) tick").collect()}
+    assert len(want) > 10 and got == want
