@@ -73,9 +73,9 @@ def mix64(x: np.ndarray) -> np.ndarray:
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_FOLD = np.arange(256, dtype=np.uint64)
-_FOLD[65:91] += np.uint64(32)
-_FOLD = mix64(_FOLD + np.uint64(1))
+_EXACT = mix64(np.arange(1, 257, dtype=np.uint64))
+_FOLD = _EXACT.copy()
+_FOLD[65:91] = _EXACT[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _BACK = pow(_BASE, -1, 1 << 64)
 
@@ -87,13 +87,20 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def span_hashes(raw: np.ndarray, start: np.ndarray, stop: np.ndarray, fold: bool = False) -> np.ndarray:
+    """A 64-bit hash of the bytes from every ``start`` to its ``stop``, A-Z lower-cased if ``fold``."""
+    code = _FOLD if fold else _EXACT
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(code[raw] * _powers(_BASE, len(raw)))))
+    return mix64((sums[stop] - sums[start]) * _powers(_BACK, len(raw) + 1)[start])
+
+
 class Words:
-    """The words of a run of texts, hashed over A-Z lower-cased bytes.
+    """The words of a run of texts, hashed over their bytes, A-Z lower-cased if ``fold``.
 
     ``hashes`` holds one 64-bit hash per word in text order, ``first`` the index of each text's
     first word (with one more entry, the total), ``start`` and ``stop`` each word's bytes."""
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array, fold: bool = True) -> None:
         raw, bounds = text_bytes(texts)
         space = _SPACE[raw]
         word = np.concatenate(([False], ~space, [False]))
@@ -105,5 +112,4 @@ class Words:
         opens[joined] = closes[joined] = True
         self.raw, self.start, self.stop = raw, np.flatnonzero(opens), np.flatnonzero(closes)
         self.first = np.searchsorted(self.start, bounds)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_FOLD[raw] * _powers(_BASE, len(raw)))))
-        self.hashes = mix64((sums[self.stop] - sums[self.start]) * _powers(_BACK, len(raw) + 1)[self.start])
+        self.hashes = span_hashes(raw, self.start, self.stop, fold)

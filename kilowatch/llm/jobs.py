@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.llm import bpe, embeddings, exact, langid, lm, minhash, mixing, pii, sharding, warc
+from kilowatch.llm import bpe, embeddings, exact, langid, lm, minhash, mixing, pii, quality, sharding, warc
 from kilowatch.llm.common import held_out
 from kilowatch.session import configure
 from kilowatch.sources.tables import read_table
@@ -95,3 +95,10 @@ def find_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector, how many others are nearly the same and which group they form."""
     return embeddings.linked_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word statistics of every document and whether it is good enough to train on."""
+    found = quality.judge(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select("doc_id", *(f"stats.{name}" for name in counts), "base_failed", "kept")
