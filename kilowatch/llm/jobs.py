@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.llm import bpe, embeddings, exact, langid, lm, minhash, mixing, pii, quality, sharding, warc
+from kilowatch.llm import alignment, bpe, embeddings, exact, langid, lm, minhash, mixing, pii, quality, sharding, warc
 from kilowatch.llm.common import held_out
 from kilowatch.session import configure
 from kilowatch.sources.tables import read_table
@@ -102,3 +102,11 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     found = quality.judge(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return found.select("doc_id", *(f"stats.{name}" for name in counts), "base_failed", "kept")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are.
+
+    ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR`` and holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``."""
+    files = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.token_links(_table(spark, data_dir, "documents"), *files)
