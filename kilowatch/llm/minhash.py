@@ -20,8 +20,9 @@ BANDS, ROWS = 26, 5
 SIGNATURE = BANDS * ROWS
 #: Texts of a bucket that all others in it are compared with first.
 HUBS = 4
-#: About how many texts of a large bucket are compared with as many others in one step.
-BLOCK = 256
+#: Texts of a large bucket that are compared with as many others in one step, and the shingles they
+#: may have together: about 4 MB.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 20
 #: Pairs whose signatures agree in fewer places are not verified: five standard deviations below
 #: what ``SIMILARITY`` leads one to expect.
 AGREE = int(SIGNATURE * SIMILARITY - 5 * (SIGNATURE * SIMILARITY * (1 - SIMILARITY)) ** 0.5)
@@ -152,20 +153,57 @@ def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((table[0] == table[1]).sum(1, dtype=np.int32))
 
 
-def _across(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Pairs of two blocks whose groups differ and whose sketches agree in ``AGREE`` places."""
-    found = []
-    for pair in zip(left, right):
-        sides = [dict(zip(("digest", "group", "sketch"), x.values.flatten())) for x in pair]
-        (a, b), (group_a, group_b) = ([x[name].to_numpy() for x in sides] for name in ("digest", "group"))
-        sketch_a, sketch_b = (np.frombuffer(b"".join(x["sketch"].to_pylist()), np.uint8).reshape(-1, SIGNATURE) for x in sides)
-        near = []
-        for k in range(len(a)):
-            others = np.flatnonzero(group_b != group_a[k])
-            others = others[(sketch_b[others] == sketch_a[k]).sum(1) >= AGREE]
-            near += [{"a": min(a[k], x), "b": max(a[k], x)} for x in b[others]]
-        found.append(near)
-    return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+def _overlaps(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many items each of ``some`` sets has in common with each of ``others``.
+
+    Sets are rows of 0 and 1 over the items that both sides have; their products are taken over a
+    few thousand items at a time."""
+    common = np.zeros((len(some), len(others)), np.float32)
+    sides = [(np.concatenate(x), np.repeat(np.arange(len(x)), [len(y) for y in x])) for x in (some, others)]
+    shared = np.intersect1d(sides[0][0], sides[1][0])
+    for low in range(0, len(shared), 4096):
+        part = shared[low : low + 4096]
+        rows = []
+        for n, (item, owner) in zip((len(some), len(others)), sides):
+            at = np.minimum(np.searchsorted(part, item), len(part) - 1)
+            found = part[at] == item
+            rows.append(np.zeros((n, len(part)), np.float32))
+            rows[-1][owner[found], at[found]] = 1
+        common += rows[0] @ rows[1].T
+    return common
+
+
+def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links (row, column) that join what all those in the table ``linked`` join, without a circle."""
+    free_rows, free_columns, kept = np.ones(len(linked), bool), np.ones(linked.shape[1], bool), []
+    for start in range(len(linked)):
+        waiting = [start] if free_rows[start] else []
+        free_rows[start] = False
+        while waiting:
+            row = waiting.pop()
+            for column in np.flatnonzero(linked[row] & free_columns):
+                kept.append((row, column))
+                free_columns[column] = False
+                found = np.flatnonzero(linked[:, column] & free_rows)
+                kept += [(x, column) for x in found]
+                free_rows[found] = False
+                waiting += found.tolist()
+    return kept
+
+
+def _compare(block: pa.Table) -> pa.Table:
+    """Links between the texts of a block outside the bucket's main group and all others in it."""
+    sides = [block.filter(pa.compute.equal(block["outside"], x)) for x in (True, False)]
+    a, b = (x["digest"].to_numpy() for x in sides)
+    links = []
+    if len(a) and len(b):
+        items = [[y.values.to_numpy() for y in x["items"]] for x in sides]
+        size_a, size_b = (np.array([len(y) for y in x]) for x in items)
+        common = _overlaps(*items)
+        similar = common >= SIMILARITY * (size_a[:, None] + size_b - common)
+        similar &= sides[0]["group"].to_numpy()[:, None] != sides[1]["group"].to_numpy()
+        links = _forest(similar)
+    return pa.table({"a": pa.array([a[x] for x, _ in links], pa.int64()), "b": pa.array([b[y] for _, y in links], pa.int64())})
 
 
 def _members(bags: DataFrame) -> DataFrame:
@@ -174,20 +212,30 @@ def _members(bags: DataFrame) -> DataFrame:
     return members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
 
 
-def _unmet(bags: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of buckets too large to have been compared whole that may join two groups.
+def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets too large to have been compared whole whose texts are in several groups.
 
-    A bucket whose members are all in one group is done. In the others, all that are outside the
-    bucket's largest group are compared with the whole bucket, block by block; only pairs whose
-    sketches are close leave a block."""
+    ``group`` is the text's own and ``main`` the one that most texts of the bucket are in."""
     named = groups.select(F.col("node").alias("digest"), "component")
-    large = materialize(members.where(F.col("n") > HUBS + 1).join(named, "digest", "left").withColumn("group", F.coalesce("component", "digest")).drop("component"))
-    mixed = large.groupBy("band", "group").agg(F.count("*").alias("rows")).groupBy("band").agg(F.max_by("group", "rows").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    rows = large.join(mixed, "band").join(bags.select("digest", "sketch"), "digest")
-    rows = materialize(rows.withColumn("part", F.pmod(F.xxhash64("digest"), F.ceil(F.col("n") / BLOCK))))
-    block = lambda of, name: of.groupBy("band", F.col("part").alias(f"part_{name}")).agg(F.collect_list(F.struct("digest", "group", "sketch")).alias(name))
-    blocks = block(rows.where("group <> main"), "some").join(block(rows, "all"), "band").repartition("band", "part_some", "part_all")
-    return blocks.select(F.explode(arrow_udf(_across, "array<struct<a long, b long>>")("some", "all")).alias("pair")).select("pair.*").distinct()
+    large = members.where(F.col("n") > HUBS + 1).join(named, "digest", "left").withColumn("group", F.coalesce("component", "digest")).drop("component")
+    large = materialize(large)
+    mixed = large.groupBy("band", "group").agg(F.count("*").alias("rows")).groupBy("band").agg(F.max_by("group", "rows").alias("main"), F.count("*").alias("groups"))
+    return materialize(large.join(mixed.where("groups > 1"), "band").drop("groups"))
+
+
+def _unmet(mixed: DataFrame, items: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that are left to find in the buckets of ``_mixed``.
+
+    All texts outside a bucket's main group are compared with the whole bucket, block by block. A
+    block gives no more links than it has texts, however many of them are similar."""
+    rows = mixed.join(items, "digest")
+    total = rows.groupBy("band").agg(F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(F.size("items")) / BLOCK_SHINGLES)).alias("parts"))
+    rows = rows.join(total, "band").withColumn("part", F.pmod(F.xxhash64("digest"), F.col("parts")))
+    each = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    some = rows.where("group <> main").select("band", F.col("part").alias("x"), each.alias("y"), F.lit(True).alias("outside"), "digest", "group", "items")
+    others = rows.join(rows.where("group <> main").select("band", F.col("part").alias("x")).distinct(), "band")
+    others = others.select("band", "x", F.col("part").alias("y"), F.lit(False).alias("outside"), "digest", "group", "items")
+    return some.union(others).groupBy("band", "x", "y").applyInArrow(_compare, "a long, b long").distinct()
 
 
 def _candidates(bags: DataFrame, members: DataFrame) -> DataFrame:
@@ -261,12 +309,12 @@ def _classes(rows: DataFrame) -> DataFrame:
     members = materialize(_members(bags))
     pairs = materialize(_candidates(bags, members))
 
-    def items_of(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct().join(bags.select("digest", "number"), "digest")
+    def items_of(digests: DataFrame) -> DataFrame:
+        wanted = digests.distinct().join(bags.select("digest", "number"), "digest")
         texts = rows.select("number", "text").join(wanted, "number")
         return materialize(texts.select(arrow_udf(_items, ITEMS)("text").alias("i")).select("i.*"))
 
-    items = items_of(pairs)
+    items = items_of(pairs.select(F.col("a").alias("digest")).union(pairs.select("b")))
     ends = pairs.select(F.col("a").alias("node"), F.struct("agree", "a", "b").alias("pair")).union(pairs.select("b", F.struct("agree", "a", "b")))
     first = ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
     links = materialize(_verified(first, items))
@@ -276,9 +324,9 @@ def _classes(rows: DataFrame) -> DataFrame:
     apart = apart.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
     links = materialize(links.union(_verified(materialize(apart), items)))
     groups = components(links)
-    unmet = materialize(_unmet(bags, members, groups))
-    if not unmet.isEmpty():
-        groups = components(links.union(_verified(unmet, items_of(unmet))))
+    mixed = _mixed(members, groups)
+    if not mixed.isEmpty():
+        groups = components(links.union(_unmet(mixed, items_of(mixed.select("digest")))))
     nodes = signed.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
     nodes = materialize(nodes.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest")))
     classes = nodes.groupBy("component").agg(F.min("id").alias("class_id"), F.sum("rows").alias("class_size"))

@@ -141,12 +141,41 @@ def test_near_copies_in_one_large_bucket(spark, monkeypatch):
 
 
 def test_large_buckets_are_compared_across_groups(spark, monkeypatch):
+    # Odd and even texts are alike among themselves; ten of them are in one group already.
     monkeypatch.setattr(minhash, "BLOCK", 4)
-    bags = spark.createDataFrame([(i, bytearray([i % 2] * minhash.SIGNATURE)) for i in range(20)], "digest long, sketch binary")
-    members = bags.selectExpr("digest", "1L band", "20L n")
+    members = spark.createDataFrame([(i, 1, 20) for i in range(20)], "digest long, band long, n long")
+    items = spark.createDataFrame([(i, [*range(i % 2 * 50, i % 2 * 50 + 9), 1000 + i]) for i in range(20)], "digest long, items array<int>")
     groups = spark.createDataFrame([(i, 0) for i in range(10)], "node long, component long")
-    got = sorted(map(tuple, minhash._unmet(bags, members, groups).collect()))
-    assert got == [(a, b) for a in range(20) for b in range(a + 1, 20) if a % 2 == b % 2 and b >= 10]
+    mixed = minhash._mixed(members, groups)
+    assert {tuple(r) for r in mixed.select("digest", "group", "main").collect()} == {(i, 0 if i < 10 else i, 0) for i in range(20)}
+    got = {frozenset(r) for r in minhash._unmet(mixed, items).collect()}
+    assert all(sum(link) % 2 == 0 and max(link) >= 10 for link in got)
+    assert classes(20, [*map(tuple, got), *((0, i) for i in range(2, 10, 2)), *((1, i) for i in range(3, 10, 2))]) == [i % 2 for i in range(20)]
+
+
+def test_links_of_a_large_group_grow_with_its_members(spark):
+    # Each text is an original with three to six words changed, so many pairs are just too different.
+    rng = random.Random(16)
+    base = sentence(rng, 150).split()
+    texts = []
+    for _ in range(800):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.choice([3, 4, 5, 6])):
+            copy[at] = f"edited{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    sets = [set(shingles(t).elements()) for t in texts]
+    number = {x: k for k, x in enumerate(set().union(*sets))}
+    table_of = np.zeros((len(texts), len(number)), np.float32)
+    for k, own in enumerate(sets):
+        table_of[k, [number[x] for x in own]] = 1
+    common, sizes = table_of @ table_of.T, table_of.sum(1)
+    similar = common >= 0.8 * (sizes[:, None] + sizes - common)
+    found = minhash._forest(similar)
+    assert len(found) < 2 * len(texts)
+    expected = classes(len(texts), list(zip(*np.nonzero(similar))))
+    assert classes(2 * len(texts), [(a, b + len(texts)) for a, b in found] + [(k, k + len(texts)) for k in range(len(texts))])[: len(texts)] == expected
+    got = {r.doc_id: r.class_id for r in minhash.near_copy_classes(table(spark, texts)).collect()}
+    assert got == dict(enumerate(expected))
 
 
 def test_signatures_estimate_weighted_similarity():
