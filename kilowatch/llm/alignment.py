@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from kilowatch.llm.common import slices, worker_state
+from kilowatch.llm.common import give_back_memory, slices, worker_state
 from kilowatch.session import materialize, ship_by_value
 
 ship_by_value(__name__)
@@ -243,6 +243,8 @@ def token_links(docs: DataFrame, byte_level_path: str, piece_path: str, id_col:
                     words = Words(words.pair)
             kept = kept.to_numpy(zero_copy_only=False)
             yield pa.concat_arrays(parts).take(pa.array(np.cumsum(kept) - 1, mask=~kept))
+        del words
+        give_back_memory()
 
     rows = docs.select(F.col(id_col), F.monotonically_increasing_id().alias("row"), aligned(F.col(text_col)).alias("found"))
     rows = materialize(rows.select(id_col, "row", "found.*"))

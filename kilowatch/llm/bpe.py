@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-from kilowatch.llm.common import slices, worker_state
+from kilowatch.llm.common import give_back_memory, slices, worker_state
 from kilowatch.session import ship_by_value
 
 ship_by_value(__name__)
@@ -210,7 +210,8 @@ def codec(spark: SparkSession, rank_path: str) -> tuple[Callable[[Column], Colum
                 del ids
                 yield pa.StructArray.from_arrays(columns, ["ids", "decoded"], mask=texts.is_null())
         finally:
-            own.forget()  # the worker lives on, and later tasks may need its memory
+            own.forget()
+            give_back_memory()
 
     @arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import sys
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -35,6 +37,17 @@ def worker_state(key: Any, build: Callable[[], Any]) -> Any:
     return kept[key]
 
 
+def give_back_memory() -> None:
+    """Return the memory that this worker has freed to the system.
+
+    A worker lives on after its task, and what it keeps is missing to the tasks that follow."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string array without copying, and each text's start (NULL: empty).
 

@@ -142,11 +142,12 @@ def _within_leaf(width: int):
 
 def _met(nodes: DataFrame, forest: Forest, width: int) -> DataFrame:
     """``id`` and ``peer`` of the vectors that are linked within a leaf of ``forest``."""
-    shared = nodes.sparkSession.sparkContext.broadcast(forest)
+    # Plain arrays: workers that lack this package could not unpickle the class.
+    shared = nodes.sparkSession.sparkContext.broadcast(vars(forest))
 
     @arrow_udf("array<int>")
     def leaves(vectors: pa.Array) -> pa.Array:
-        found = shared.value.leaves(_matrix(vectors, width)[0])
+        found = Forest(**shared.value).leaves(_matrix(vectors, width)[0])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.reshape(-1)))
 
     placed = nodes.select("id", "vector", F.explode(F.array_distinct(leaves("vector"))).alias("leaf")).where("leaf >= 0")

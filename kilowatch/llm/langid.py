@@ -27,7 +27,7 @@ TEXTS_PER_LANGUAGE = 1000
 _START = 10  # texts are read as if line feeds came before them
 
 
-def _blocks(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+def _blocks(texts: pa.Array, most: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
     """Walk over the bytes of all texts in blocks of at most ``most``, however long a text is.
 
     Yields the index of the block's first text, where each of its texts starts in the block, and
@@ -151,11 +151,12 @@ def predict(spark: SparkSession, model: Model, text: Column) -> Column:
     ``lang_pred`` is the language that codes the whole text in the fewest bits (ties: the first by
     name) and ``score`` its probability against the others. NULL texts and texts without a letter
     get ``und`` and score 0, as do all texts if the model knows no language."""
-    shared = spark.sparkContext.broadcast(model)
+    # Plain arrays: workers that lack this package could not unpickle the class.
+    shared = spark.sparkContext.broadcast(vars(model))
 
     @arrow_udf("lang_pred string, score double, bits_per_byte double")
     def identify(texts: pa.Array) -> pa.Array:
-        model = shared.value
+        model = Model(**shared.value)
         bits = code_lengths(model, texts)
         best = bits.argmin(1)
         least = bits.min(1)

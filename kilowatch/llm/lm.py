@@ -190,11 +190,12 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame, int, int]:
 
 def _partial_scores(spark: SparkSession, model: Model, text: Column) -> Column:
     """Per text: tokens, known ones, the sums over tokens with shared counts, and all other words."""
-    shared = spark.sparkContext.broadcast(model)
+    # Plain arrays: workers that lack this package could not unpickle the classes.
+    shared = spark.sparkContext.broadcast(vars(model) | {"classes": vars(model.classes)})
 
     @arrow_udf("struct<n_tokens long, n_known long, base double, score double, rare array<long>>")
     def score(texts: pa.Array) -> pa.Array:
-        model, parts = shared.value, []
+        model, parts = Model(**shared.value | {"classes": Classes(**shared.value["classes"])}), []
         for _, part in slices(texts):
             words = Words(part)
             tokens, contexts, starts = model.classes.sequence(words)

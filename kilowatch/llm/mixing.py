@@ -12,6 +12,8 @@ MAX_EPOCHS = 3
 SEED = 20240501
 #: A source is searched for its cut in 2 ** SLICE_BITS slices of its rows.
 SLICE_BITS = 10
+#: How often a row with too many words may be passed over.
+SPANS = 5
 
 
 def word_count(text: Column) -> Column:
@@ -50,31 +52,44 @@ def water_fill(sources: DataFrame, total: int, max_epochs: int = MAX_EPOCHS) ->
 
 def _placed(rows: DataFrame, seed: int) -> DataFrame:
     """Add each row's seeded place in its source's order, and the slice that holds the place."""
-    place = F.xxhash64(F.lit(seed), F.col("id"))
-    return rows.withColumn("place", place).withColumn("slice", F.shiftrightunsigned(place, 64 - SLICE_BITS))
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id"), F.col("text")), 1)
+    return rows.withColumn("place", place).withColumn("slice", F.shiftright("place", 63 - SLICE_BITS))
 
 
-def repetition_plan(rows: DataFrame, sources: DataFrame, seed: int = SEED) -> DataFrame:
-    """Per source, how often its rows are taken: ``whole`` times, and once more up to a cut.
+def repetition_plan(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per source, how often its rows are taken: ``whole`` times, and once more in some ``spans``.
 
-    Rows follow one another by a seeded hash of their id. The fraction left after the whole
-    repetitions is met by the rows at the front of that order, up to the one whose words come
-    nearest to it. Sums per slice find the slice that holds the cut; only its rows are sorted."""
+    Rows follow one another by their seeded place. What is left after the whole repetitions is met
+    by the rows at the front of that order, up to one that has more words than are still missing.
+    It is passed over, and the next span goes on behind it with rows that are small enough; a few
+    spans come within a few words of the target. Sums per slice find the slice in which a span
+    stops; only its rows are sorted."""
     size, target = F.col("source_size"), F.col("target")
     plan = sources.withColumn("whole", F.when(size > 0, F.floor(target / size)).otherwise(F.lit(0)))
-    plan = plan.withColumn("rest", target - F.col("whole") * size)
+    plan = plan.withColumn("missing", target - F.col("whole") * size).withColumn("after", F.lit(-1).cast("long"))
+    plan = materialize(plan.withColumn("spans", F.array().cast("array<struct<after: bigint, stop: bigint, most: double>>")))
     ahead = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    rows = _placed(rows, seed)
-    slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("words"))
-    slices = slices.withColumn("before", F.coalesce(F.sum("words").over(ahead), F.lit(0)))
-    cut = slices.alias("s").join(plan.alias("p"), F.expr("s.source <=> p.source and before <= rest and rest < before + words"))
-    cut = cut.select(F.col("s.source"), "slice", "before", "rest")
     order = Window.partitionBy("source").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    inside = rows.alias("r").join(cut.alias("c"), F.expr("r.source <=> c.source and r.slice = c.slice"))
-    inside = inside.select("r.*", "before", "rest").withColumn("ahead", F.col("before") + F.coalesce(F.sum("size").over(order), F.lit(0)))
-    near = F.col("ahead") + F.col("size") / 2 <= F.col("rest")
-    cuts = inside.groupBy("source").agg(F.first("slice").alias("cut_slice"), F.max(F.when(near, F.col("place"))).alias("cut_place"))
-    return plan.alias("p").join(cuts.alias("c"), F.expr("p.source <=> c.source"), "left").select("p.*", "cut_slice", "cut_place")
+    for _ in range(SPANS):
+        small = rows.alias("r").join(plan.alias("p"), F.expr("r.source <=> p.source and place > after and size <= missing and missing >= 1"))
+        small = small.select("r.*", "missing")
+        slices = small.groupBy("source", "slice", "missing").agg(F.sum("size").alias("words"))
+        slices = slices.withColumn("before", F.coalesce(F.sum("words").over(ahead), F.lit(0)))
+        last = materialize(slices.where("before <= missing").groupBy("source").agg(F.max("slice").alias("slice"), F.max_by("before", "slice").alias("before")))
+        inside = small.alias("r").join(last.alias("l"), F.expr("r.source <=> l.source and r.slice = l.slice")).select("r.*", "before")
+        inside = inside.withColumn("taken", F.col("before") + F.coalesce(F.sum("size").over(order), F.lit(0)) + F.col("size"))
+        ends = inside.groupBy("source").agg(F.min(F.when(F.col("taken") > F.col("missing"), F.col("place"))).alias("stop"), F.first("before").alias("before"))
+        taken = inside.alias("i").join(ends.alias("e"), F.expr("i.source <=> e.source and i.place < coalesce(e.stop, 9223372036854775807)")).groupBy("i.source").agg(F.max("taken").alias("taken"))
+        found = ends.alias("e").join(taken.alias("t"), F.expr("e.source <=> t.source"), "left")
+        found = found.select("e.source", F.coalesce("stop", F.lit((1 << 63) - 1)).alias("stop"), F.coalesce("taken", "before").alias("taken"))
+        span = F.when(F.col("stop").isNotNull(), F.array(F.struct("after", "stop", F.col("missing").alias("most")))).otherwise(F.array())
+        plan = materialize(
+            plan.alias("p").join(found.alias("f"), F.expr("p.source <=> f.source"), "left").select(
+                "p.source", "weight", "source_size", "target", "whole", (F.col("missing") - F.coalesce("taken", F.lit(0))).alias("missing"),
+                F.coalesce("stop", "after").alias("after"), F.concat("spans", span).alias("spans"),
+            )
+        )
+    return plan
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
@@ -82,18 +97,19 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
 
     Returns ``row`` (the input row as a struct, so that no column name can clash), ``size`` (its
     words; 0 for NULL), ``source_size``, ``target`` (its source's share of the words of all rows)
-    and ``times``, a whole number up to ``max_epochs``. Each source's words come within one row's
-    size of its target. A NULL source is a source of its own; rows that repeat an id are taken
-    together; an empty table gives an empty result. Reruns agree for the same ``seed``."""
-    rows = materialize(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")))
+    and ``times``, a whole number up to ``max_epochs``. Each source's words come close to its target
+    from below, as far as its rows allow. A NULL source is a source of its own; rows that repeat an id
+    and a text are taken together; an empty table gives an empty result. Reruns agree for the same ``seed``."""
+    named = [F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text")]
+    wide = _placed(docs.select(F.struct("*").alias("row"), *named), seed).withColumn("size", word_count(F.col("text")))
+    rows = materialize(wide.select("source", "size", "place", "slice"))
     sources = materialize(cycle_weights(rows.groupBy("source").agg(F.sum("size").alias("source_size"))))
     total = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
-    plan = materialize(repetition_plan(rows, water_fill(sources, total, max_epochs), seed))
-    wide = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-    more = F.expr("slice < cut_slice or slice = cut_slice and place <= cut_place")
+    plan = repetition_plan(rows, water_fill(sources, total, max_epochs))
+    once = F.exists("spans", lambda s: (F.col("place") > s["after"]) & (F.col("place") < s["stop"]) & (F.col("size") <= s["most"]))
     return (
-        _placed(wide, seed).alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source"))
-        .select("row", "size", "source_size", "target", (F.col("whole") + F.coalesce(more, F.lit(False)).cast("int")).cast("int").alias("times"))
+        wide.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source"))
+        .select("row", "size", "source_size", "target", (F.col("whole") + once.cast("int")).cast("int").alias("times"))
     )
 
 

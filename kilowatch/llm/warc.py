@@ -33,7 +33,7 @@ def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": RECORD_ID.format(page_id), "WARC-Date": WRITTEN_AT}
+    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": RECORD_ID.format(page_id) if page_id is not None else uuid.uuid4().urn.join("<>"), "WARC-Date": WRITTEN_AT}
     if url:
         fields["WARC-Target-URI"] = "".join(url.split())
     if refers_to is not None:
@@ -72,12 +72,13 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """Write one record per page into packages under ``folder``; returns their names and records.
 
     The payload is the html in UTF-8 (NULL: empty). Of pages with equal payloads the one with the
-    largest id becomes a response and the others revisits of it. Ids must not be NULL; rows that
-    repeat the largest id are responses each. An empty table writes no package."""
+    largest id becomes a response and the others revisits of it. Rows without an id are responses
+    with a record id of their own, and read back without one; rows that repeat the largest id are
+    responses each. An empty table writes no package."""
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"), F.sha1(payload).alias("digest"))
     shared = materialize(pages.groupBy("digest").agg(F.max("id").alias("last"), F.min("id").alias("least")).where("last > least").drop("least"))
-    refers_to = F.when(F.col("last") != F.col("id"), F.col("last"))
+    refers_to = F.when(F.col("last") != F.col("id"), F.col("last"))  # NULL without an id
     rows = pages.join(shared, "digest", "left").select("id", "url", "payload", refers_to.alias("refers_to"))
     return materialize(rows.mapInArrow(_write_packages(folder), "package string, records long"))
 
@@ -124,7 +125,7 @@ def parse_record(record: bytes) -> dict:
     head, block = record.split(b"\r\n\r\n", 1)
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, payload = block[: int(fields["Content-Length"])].split(b"\r\n\r\n", 1)
-    page = lambda name: int(fields[name].rpartition(":")[2][:-1]) if name in fields else None
+    page = lambda name: int(fields[name].rpartition(":")[2][:-1]) if fields.get(name, "").startswith(RECORD_ID[:10]) else None
     digest, size = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(http.rpartition(b"Content-Length: ")[2])
     if fields["WARC-Type"] == "response" and (size != len(payload) or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")

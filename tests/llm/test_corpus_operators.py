@@ -313,6 +313,12 @@ def test_account_numbers_end_where_their_country_says():
             assert found == [number, *numbers[:1] * (numbers[0] in after)], text
 
 
+def test_pages_without_an_id_round_trip(spark, scratch_dir):
+    pages = spark.createDataFrame([(None, "http://a", "x"), (None, None, "x"), (3, None, "x"), (4, None, "x")], "page_id long, url string, html string")
+    got = warc.read_archives(warc.write_archives(pages, scratch_dir), scratch_dir).select("page_id", "record_type", "refers_to", "payload_bytes").collect()
+    assert sorted(map(tuple, got), key=str) == [(3, "revisit", 4, 1), (4, "response", None, 1), (None, "response", None, 1), (None, "response", None, 1)]
+
+
 def test_archives_round_trip(spark, scratch_dir, monkeypatch):
     html = [None, "", "<p>é</p>", "<p>é</p>", "x" * 300_000, "<p>a\r\n\r\nb</p>", "<p>é</p>"]
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://a/{i} é", h, 0) for i, h in enumerate(html)], "page_id long, url string, html string, digest int")
