@@ -13,7 +13,8 @@ from kilowatch.llm import bpe, exact, jobs, langid, minhash, mixing
 from kilowatch.session import configure, materialize
 from kilowatch.sources.tables import read_table
 
-#: Text that takes more bits per byte in every known language is in none of them.
+#: Text that takes more bits per byte in every known language is in none of them. Texts in a known
+#: language took up to 6.4, most below 3; other languages and random letters took 8 to 21.
 MOST_BITS_PER_BYTE = 7.0
 
 
@@ -40,7 +41,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as packed token ids, with their number; ids that do not decode to the text raise."""
+    """The documents as packed token ids, with their number; NULL and empty texts have none.
+
+    Ids that do not decode to the text raise."""
     encode, _ = bpe.codec(spark, jobs.default_ranks())
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", "source", text.alias("text"), encode(text).alias("found"))
