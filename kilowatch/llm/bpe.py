@@ -28,7 +28,7 @@ STRETCH = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: A long text is worked off in blocks of about this many characters.
 BLOCK = 1 << 20
 #: With more encoded stretches than this, a task starts to collect them afresh.
-KNOWN_STRETCHES = 600_000
+KNOWN_STRETCHES = 350_000
 #: So many stretches not met before are merged together, or as many as a batch of texts has.
 NEW_STRETCHES = 120_000
 #: About how many bytes of texts are taken out of a batch at a time.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from kilowatch.llm.common import text_bytes
+from kilowatch.llm.common import give_back_memory, text_bytes
 from kilowatch.session import ship_by_value
 
 ship_by_value(__name__)
@@ -162,6 +162,7 @@ def predict(spark: SparkSession, model: Model, text: Column) -> Column:
         least = bits.min(1)
         score = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
         size = np.maximum(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), 1)
+        give_back_memory()
         names = pa.array(model.languages, pa.string()).take(pa.array(best))
         return pa.StructArray.from_arrays([names, pa.array(score), pa.array(least / size)], ["lang_pred", "score", "bits_per_byte"])
 

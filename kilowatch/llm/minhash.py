@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from kilowatch.llm.common import Words, mix64, slices
+from kilowatch.llm.common import Words, give_back_memory, mix64, slices
 from kilowatch.llm.graph import components
 from kilowatch.session import materialize, ship_by_value
 
@@ -127,6 +127,7 @@ def _sign(texts: pa.Array) -> pa.Array:
         sizes.append(bags.sizes.astype(np.int32))
         sketches += [row.tobytes() for row in values.astype(np.uint8)]
         bands.append(band.view(np.int64).reshape(-1))
+    give_back_memory()
     flat = np.concatenate([*bands, np.zeros(0, np.int64)])
     rows = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS), pa.array(flat))
     whole = lambda parts, kind: pa.array(np.concatenate([*parts, np.zeros(0, kind)]))
@@ -142,6 +143,7 @@ def _items(texts: pa.Array) -> pa.Array:
         digests.append(bags.digests())
         items.append((copy[order] >> np.uint64(32)).astype(np.uint32).view(np.int32))
         ends.append(ends[-1][-1] + np.cumsum(bags.sizes))
+    give_back_memory()
     flat = np.concatenate([*items, np.zeros(0, np.int32)])
     rows = pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(flat))
     return pa.StructArray.from_arrays([pa.array(np.concatenate([*digests, np.zeros(0, np.int64)])), rows], ["digest", "items"])
