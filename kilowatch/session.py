@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for all date parts, and adaptive execution so
 # joins switch to broadcast only when the runtime size allows it and skewed partitions split.
+# Python workers get long texts in batches of 8 MB, not of 10,000 rows whatever their length.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
 
