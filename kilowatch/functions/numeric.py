@@ -21,3 +21,8 @@ def to_number(text: Column) -> Column:
 def nan_to_null(value: Column) -> Column:
     """NaN becomes NULL; infinities and ordinary values are unchanged."""
     return F.nanvl(value, F.lit(None).cast("double"))
+
+
+def finite(c: Column) -> Column:
+    """Neither NULL nor NaN nor infinite."""
+    return F.coalesce(F.abs(c) < float("inf"), F.lit(False))  # NaN is above infinity here

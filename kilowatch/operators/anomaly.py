@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilowatch.functions.numeric import nan_to_null
-from kilowatch.functions.timefns import bucket_columns, instant, ts_lit
+from kilowatch.functions.numeric import finite, nan_to_null
+from kilowatch.functions.timefns import bucket_columns, floor_to, instant, ts_lit
 from kilowatch.operators.versioning import _reasons, latest_where
 
 BUCKET = ["dow", "hour", "minute"]
@@ -106,7 +106,7 @@ def detect(m: DataFrame, p: DetectorParams, by: list[str] | None = None, latest_
     ref = baseline if by else F.broadcast(baseline)
     scored = score.join(ref, keys, "inner")
     anomalies = flag_zscores(scored, p.threshold).select(*ANOMALY_OUTPUT)
-    return Detection(rows.filter(F.col("value").isNotNull() & ~F.isnan("value")), baseline, scored, anomalies)
+    return Detection(rows, baseline, scored, anomalies)
 
 
 def detect_anomalies(m: DataFrame, p: DetectorParams, by: list[str] | None = None, latest_only: bool = False) -> DataFrame:
@@ -223,7 +223,7 @@ def rescore_ticks(m: DataFrame, first_us: int, last_us: int, step_minutes: int =
     floor = lambda c, unit: c - F.pmod(c, F.lit(unit))
     us = F.unix_micros("ts")
     rows = (
-        m.filter((F.col("metric") == metric) & (us >= first_us - (weeks * 7 + 1) * _DAY) & (us <= last_us))
+        m.filter((F.col("metric") == metric) & (F.col("ts") >= F.timestamp_micros(F.lit(first_us - (weeks * 7 + 1) * _DAY))) & (F.col("ts") <= F.timestamp_micros(F.lit(last_us))))
         .withColumn("value", nan_to_null(F.col("value")))
         .filter(F.col("value").isNotNull())
         .select("ts", "source", "metric", "value", us.alias("us"), floor(us, _MINUTE).alias("at"), floor(F.unix_micros("inserted_at"), step).alias("seen"))
@@ -290,3 +290,27 @@ def dedupe_anomalies(a: DataFrame) -> DataFrame:
     return g.select(
         "ts", "source", "metric", "value", "f.*", "first_inserted_at", "last_inserted_at", "deliveries"
     )
+
+
+def review_anomalies(anomalies: DataFrame, latest: DataFrame) -> DataFrame:
+    """Score stored anomalies again with today's values: holds, withdrawn, erased or missing.
+
+    An anomaly is a distinct ``(ts, source, metric, value)`` with finite statistics, taken from its last
+    delivery. It is matched with the latest rows of its source and metric at the same second; of
+    several natures the score furthest from 0 counts, the positive one on a tie."""
+    known = [finite(F.col(name)) for name in ("value", "mean", "std", "threshold")]
+    key = ["ts", "source", "metric", "value"]
+    last = F.max(F.struct("inserted_at", "mean", "std", "threshold")).alias("last")
+    stored = anomalies.filter(known[0] & known[1] & known[2] & known[3] & (F.col("std") > 0)).groupBy(*key).agg(last)
+    stored = stored.withColumn("at", floor_to(F.col("ts"), 1))
+    now = latest.select("source", "metric", floor_to(F.col("ts"), 1).alias("at"), nan_to_null(F.col("value")).alias("current"), F.lit(True).alias("found"))
+    z = (F.col("current") - F.col("last.mean")) / F.col("last.std")
+    scored = stored.join(now, ["source", "metric", "at"], "left").withColumn("z", z)
+    scored = scored.groupBy(*key, "last").agg(F.max_by("z", F.when(F.col("z").isNotNull(), F.struct(F.abs("z"), F.col("z")))).alias("current_zscore"), F.max("found").alias("found"))
+    status = (
+        F.when(F.col("found").isNull(), "missing")
+        .when(F.col("current_zscore").isNull(), "erased")
+        .when(F.abs("current_zscore") >= F.col("last.threshold"), "holds")
+        .otherwise("withdrawn")
+    )
+    return scored.select(*key, "current_zscore", status.alias("status"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.functions import keys
+from kilowatch.functions.numeric import finite
 from kilowatch.functions.timefns import seconds_between
 from kilowatch.operators.reads import with_nature
 from kilowatch.operators.versioning import compact_measurements, latest_measurements
@@ -144,3 +145,25 @@ def feed_overlap_audit(keyed_readings: DataFrame) -> DataFrame:
         F.count_if(F.col("values") > 1).alias("revised_keys"),
         F.max("polls").alias("polls_max"),
     )
+
+
+def settlement_report(archived: DataFrame, latest: DataFrame, live: str = "Données temps réel") -> DataFrame:
+    """How archived values differ from those that came live, per zone, metric, nature and month.
+
+    ``archived`` and ``latest`` hold one row per key. An archived value's counterpart has the same key
+    but for its nature, which is ``live``; values that are not finite count on neither side."""
+    parts = F.from_json("ukey", "date string, metric string, nature string, perimetre string, time string")
+    side = lambda m: m.filter(finite(F.col("value"))).select("ts", "value", parts.alias("k"))
+    instant_of = ["k.date", "k.time", "k.metric", "k.perimetre"]
+    then = side(archived).filter(~F.col("k.nature").eqNullSafe(live)).select(*instant_of, "k.nature", "ts", "value")
+    now = side(latest).filter(F.col("k.nature") == live).select(*instant_of, F.col("value").alias("live"))
+    gap = F.col("value") - F.col("live")
+    return then.join(now, ["date", "time", "metric", "perimetre"], "left").groupBy(
+        F.col("perimetre").alias("zone"), "metric", "nature", F.trunc(F.to_date("ts"), "month").alias("month")
+    ).agg(
+        F.count("*").alias("archived"),
+        F.count("live").alias("matched"),
+        F.count_if(F.col("value") != F.col("live")).alias("changed"),
+        F.avg(gap).alias("bias"),
+        F.avg(F.abs(gap)).alias("mae"),
+    )

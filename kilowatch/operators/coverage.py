@@ -14,9 +14,11 @@ from kilowatch.session import materialize
 SERIES = ["source", "metric"]
 
 
-def daily_ingestion(latest: DataFrame) -> DataFrame:
-    """Latest rows per UTC day, source and metric, with their first and last arrival."""
-    return latest.groupBy(F.to_date("ts").alias("data_day"), "source", "metric").agg(
+def daily_ingestion(latest: DataFrame, *by: str) -> DataFrame:
+    """Latest rows per UTC day, source and metric, with their first and last arrival.
+
+    ``by`` names columns that split the groups further."""
+    return latest.groupBy(F.to_date("ts").alias("data_day"), "source", "metric", *by).agg(
         F.count("*").alias("rows_ingested"),
         F.min("inserted_at").alias("first_ingested_at"),
         F.max("inserted_at").alias("last_ingested_at"),

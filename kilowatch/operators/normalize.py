@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.functions.numeric import NUMBER_TEXT, nan_to_null, to_number
@@ -96,14 +96,8 @@ def canonicalize_metrics(headers: DataFrame, column: str = "header") -> DataFram
     return distinct.select(F.col(column).alias("header"), canonical_metric(F.col(column)).alias("metric"))
 
 
-def history_readings(lines: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
-    """Readings of history sheet lines, with their order ``(archive_id, line_no, col_no)``.
-
-    Lines without a nature cell (including footers) are dropped; ``ts`` is the date and
-    heure cells read as UTC wall clock; lines dated after ``as_of`` minus one day are dropped.
-    Each other column gives a reading: an empty cell a NULL value, a number its value, NaN a
-    NULL value; other text gives no reading.
-    """
+def _sheet_columns(lines: DataFrame) -> DataFrame:
+    """Data lines with their sheet's canonical column names, ``canon``."""
     from kilowatch.sources.history import data_lines, sheet_headers
 
     headers = sheet_headers(lines)
@@ -115,20 +109,37 @@ def history_readings(lines: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("i", "metric"))).alias("cols"))
         .select("archive_id", F.transform("cols", lambda c: c["metric"]).alias("canon"))
     )
-    body = data_lines(lines).join(canon, "archive_id")
+    return data_lines(lines).join(canon, "archive_id")
+
+
+def _cell_of(name: str) -> Column:
+    """The named cell of a data line; NULL if it is empty or not there."""
+    idx = F.array_position(F.col("canon"), name).cast("int")
+    return F.when(idx > 0, F.nullif(F.try_element_at("fields", idx), F.lit("")))
 
-    def cell_of(name: str):
-        idx = F.array_position(F.col("canon"), name).cast("int")
-        return F.when(idx > 0, F.nullif(F.try_element_at("fields", idx), F.lit("")))
 
-    per_line = body.select(
+def history_zones(lines: DataFrame) -> DataFrame:
+    """``name``, the zone cell of every data line that has a nature."""
+    named = F.trim(F.regexp_replace(_cell_of("nature"), r"(?U)\s", " ")) != ""
+    return _sheet_columns(lines).filter(named).select(_cell_of("perimetre").alias("name"))
+
+
+def history_readings(lines: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
+    """Readings of history sheet lines, with their order ``(archive_id, line_no, col_no)``.
+
+    Lines without a nature cell (including footers) are dropped; ``ts`` is the date and
+    heure cells read as UTC wall clock; lines dated after ``as_of`` minus one day are dropped.
+    Each other column gives a reading: an empty cell a NULL value, a number its value, NaN a
+    NULL value; other text gives no reading.
+    """
+    per_line = _sheet_columns(lines).select(
         "archive_id",
         "line_no",
         "fields",
         "canon",
-        cell_of("perimetre").alias("perimetre"),
-        cell_of("nature").alias("nature"),
-        iso_instant(F.concat(cell_of("date"), F.lit(" "), cell_of("heure"))).alias("ts"),
+        _cell_of("perimetre").alias("perimetre"),
+        _cell_of("nature").alias("nature"),
+        iso_instant(F.concat(_cell_of("date"), F.lit(" "), _cell_of("heure"))).alias("ts"),
     ).filter(F.col("nature").isNotNull())
     cutoff = (instant(as_of) - _dt.timedelta(days=1)).date()
     per_line = per_line.filter(~(F.to_date("ts") > F.lit(cutoff)) | F.col("ts").isNull())

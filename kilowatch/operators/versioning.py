@@ -99,6 +99,20 @@ def snapshot_as_of(m: DataFrame, at: str | _dt.datetime) -> DataFrame:
     return latest_measurements(m.filter(F.col("inserted_at") <= ts_lit(at)))
 
 
+def latest_as_of(asked: DataFrame, m: DataFrame) -> DataFrame:
+    """The latest state of each asked ``ukey`` among the rows of ``m`` that had arrived by ``received_at``.
+
+    Questions and rows of a key are put in one order of time and the highest version so far is carried
+    along, so a key asked for and revised very often costs their sum, not their product."""
+    state = F.struct("version", "inserted_at", "ts", "value")
+    rows = m.join(asked.select("ukey").distinct(), "ukey", "left_semi").select("ukey", F.col("inserted_at").alias("at"), F.lit(False).alias("asked"), state.alias("state"))
+    events = rows.unionByName(asked.select("ukey", F.col("received_at").alias("at"), F.lit(True).alias("asked")), allowMissingColumns=True)
+    so_far = Window.partitionBy("ukey").orderBy("at", "asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return events.withColumn("state", F.max("state").over(so_far)).filter("asked").select(
+        F.col("at").alias("received_at"), "ukey", F.col("state.version").alias("stored_version"), F.col("state.value").alias("stored_value"), F.col("state.inserted_at").alias("stored_at")
+    )
+
+
 def latest_state(m: DataFrame, wanted_keys: DataFrame | None = None) -> DataFrame:
     """``(ukey, stored_value, stored_version)`` from the latest view, optionally only for the
     keys in ``wanted_keys`` (a semi join applied before ranking, so the log is reduced first)."""

@@ -14,12 +14,12 @@ from kilowatch.operators import anomaly as an
 from kilowatch.operators import coverage as cov
 from kilowatch.operators import quality as q
 from kilowatch.operators.normalize import history_readings, melt_readings, recent_records, resolve_event_time
-from kilowatch.operators.versioning import SEGMENT_ROWS, latest_measurements, rows_of_keys, version_readings
-from kilowatch.schemas import ANOMALY, ANOMALY_COLUMNS, MEASUREMENT, MEASUREMENT_COLUMNS
-from kilowatch.session import materialize
+from kilowatch.operators.versioning import SEGMENT_ROWS, latest_measurements, prepare_readings, rows_of_keys, version_readings
+from kilowatch.schemas import ANOMALY, MEASUREMENT, MEASUREMENT_COLUMNS
+from kilowatch.session import materialize, new_id
 from kilowatch.sources.feed import parse_pages, scan_parsed
 from kilowatch.sources.history import lines_of, rejects_of, unpack_archives
-from kilowatch.sources.store import MonthStore, PublishedTable, append_run, write_rows
+from kilowatch.sources.store import BatchTable, LatestRows, PublishedTable, append_run, write_rows
 from kilowatch.functions.timefns import instant, ts_lit
 
 # Order of feed readings: the poll's first fetch, then poll, page, record and field position.
@@ -37,10 +37,16 @@ class FeedReadings:
     rejected_records: DataFrame
 
 
+def decode_pages(pages: DataFrame) -> DataFrame:
+    """Feed pages decoded once and written out; pages that are decoded already are returned as they are."""
+    return pages if "n_results" in pages.columns else materialize(parse_pages(pages))
+
+
 def feed_readings(pages: DataFrame) -> FeedReadings:
     """Scan the polls, resolve event times, keep recent records and melt them into readings,
     each with its poll's first fetch time for ordering."""
-    records, bad_pages = scan_parsed(materialize(parse_pages(pages)))
+    pages = decode_pages(pages)
+    records, bad_pages = scan_parsed(pages)
     timed, bad_records = resolve_event_time(records)
     readings = melt_readings(recent_records(timed))
     first_fetch = pages.groupBy("poll_id").agg(F.min("fetched_at").alias("poll_fetched_at"))
@@ -59,16 +65,18 @@ def _line_block(line_no: str) -> Column:
 def ingest_feed(
     spark: SparkSession,
     pages: DataFrame,
-    store: MonthStore,
+    store: BatchTable,
     inserted_at,
     run: str,
     tag: str | None = None,
     history: DataFrame | None = None,
     history_as_of=None,
+    latest: LatestRows | None = None,
 ) -> tuple[DataFrame, dict]:
     """One ingest cycle of ``pages`` into ``store``; returns (versions written, summary).
 
-    When the store is empty and ``history`` archives are given, they are bootstrapped first.
+    When the store is empty and ``history`` archives are given, they are bootstrapped first. The keys'
+    current state comes from ``latest`` if it is given, else from the whole store.
     Rejected pages, records and readings are quarantined with their reasons under ``run``.
     """
     started = time.monotonic()
@@ -77,13 +85,13 @@ def ingest_feed(
         _, boot = bootstrap(spark, history, store, history_as_of, inserted_at, run)
         summary["bootstrap_versions"] = boot["versions"]
     fr = feed_readings(pages)
-    state = rows_of_keys(store.read_columns(), fr.readings)
+    state = rows_of_keys(store.read(), fr.readings) if latest is None else latest.of_keys(prepare_readings(fr.readings)[0])
     versions, bad = version_readings(fr.readings, state, inserted_at, order=FEED_ORDER, segment=FEED_SEGMENT)
     # Rejects first: once the versions are committed, a replay of this batch is skipped.
     summary["rejected_pages"] = _quarantine(run, "pages", fr.rejected_pages)
     summary["rejected_records"] = _quarantine(run, "records", fr.rejected_records)
     summary["rejected_readings"] = _quarantine(run, "readings", bad.select("poll_id", "page_id", "pos", "metric", "reasons"))
-    _, written = store.append(versions, tag=tag)
+    written = store.append(versions, tag)
     summary["rows_written"] = written.count()
     summary["duration_s"] = round(time.monotonic() - started, 3)
     append_run(spark, store.root, summary)
@@ -99,13 +107,13 @@ def history_lines(archives: DataFrame, run: str | None = None) -> DataFrame:
     return lines_of(unpacked)
 
 
-def bootstrap(spark: SparkSession, archives: DataFrame, store: MonthStore, as_of, inserted_at, run: str) -> tuple[DataFrame, dict]:
+def bootstrap(spark: SparkSession, archives: DataFrame, store: BatchTable, as_of, inserted_at, run: str) -> tuple[DataFrame, dict]:
     """Load history into ``store``: first versions of every sheet reading, in archive and line order."""
     lines = history_lines(archives, run)
     readings = materialize(history_readings(lines, as_of))
     versions, bad = version_readings(readings, None, inserted_at, order=HISTORY_ORDER, segment=["archive_id", _line_block("line_no")])
     _quarantine(run, "history_readings", bad.select(*HISTORY_ORDER, "reasons"))
-    _, written = store.append(versions, tag="bootstrap")
+    written = store.append(versions, "bootstrap")
     summary = {"job": "bootstrap_history", "lines": lines.count(), "readings": readings.count(), "versions": written.count()}
     append_run(spark, store.root, summary)
     return written.select(*MEASUREMENT_COLUMNS), summary
@@ -133,8 +141,8 @@ def rebuild(spark: SparkSession, archives: DataFrame, pages: DataFrame, root: st
     runs = [F.col("seq.k"), F.col("seq.a"), F.when(is_feed, F.col("seq.b")).otherwise(_line_block("seq.b")), F.when(is_feed, F.col("seq.c")).otherwise(F.lit(0))]
     versions, bad = version_readings(seq, None, inserted_at, order=["seq"], extra=["kind"], segment=runs)
     versions = materialize(versions)
-    store = MonthStore(spark, f"{root}/store", MEASUREMENT)
-    _, written = store.append(versions.select(*MEASUREMENT_COLUMNS), tag="rebuild")
+    store = BatchTable(spark, f"{root}/store", MEASUREMENT)
+    written = store.append(versions, "rebuild")
     summary = {"job": "rebuild_store"}
     for r in versions.groupBy("kind").count().collect():
         summary[f"versions_{r['kind']}"] = r["count"]
@@ -175,21 +183,42 @@ def anomaly_cycle(spark: SparkSession, m: DataFrame, p: an.DetectorParams, inser
     return its one-row summary. An empty baseline gives zero anomalies, not an error."""
     started = time.monotonic()
     det = an.detect(m, p)
-    baseline = materialize(det.baseline)
-    scored = det.scored
     stamped = det.anomalies.withColumn("inserted_at", ts_lit(inserted_at))
     checked = materialize(an.validate_anomalies(stamped))
-    store = MonthStore(spark, f"{root}/anomalies", ANOMALY, sort_cols=("metric", "ts", "source"))
-    _, written = store.append(checked.filter("valid").select(*ANOMALY_COLUMNS))
+    store = BatchTable(spark, f"{root}/anomalies", ANOMALY, sort_cols=("metric", "ts", "source"))
+    written = store.append(checked.filter("valid"))
     rejected = _quarantine(root, "anomalies", checked.filter(~F.col("valid")))
     row = {
         "as_of": p.as_of,
         "rows_fetched": det.rows.count(),
-        "baseline_buckets": baseline.count(),
-        "rows_scored": scored.count(),
+        "baseline_buckets": det.baseline.count(),
+        "rows_scored": det.scored.count(),
         "anomalies": written.count(),
         "rejected": rejected,
     }
     append_run(spark, root, {"job": "anomaly_cycle", **row, "duration_s": round(time.monotonic() - started, 3)})
     schema = "as_of timestamp, rows_fetched bigint, baseline_buckets bigint, rows_scored bigint, anomalies bigint, rejected bigint"
     return spark.createDataFrame([tuple(row.values())], schema)
+
+
+def fill_missing_days(spark: SparkSession, m: DataFrame, archives: DataFrame, today, as_of, inserted_at, root: str) -> DataFrame:
+    """Fill the days that the coverage mart reports missing from the history archives.
+
+    Only readings of a missing day and series are versioned, against the store as it is, so nothing
+    outside the gaps changes and a second run finds nothing to add. The mart is replaced after the
+    append. Returns every gap with the number of versions stored for it."""
+    store = BatchTable(spark, f"{root}/store", MEASUREMENT, base=m)
+    mart = PublishedTable(spark, f"{root}/fct_ingestion_daily_coverage")
+    mart.publish(cov.daily_coverage(latest_measurements(store.read()), today))
+    gap = ["data_day", "source", "metric"]
+    gaps = mart.read().filter("is_missing_day = 1").select(*gap)
+    run = f"{root}/runs/{new_id()}"
+    readings = history_readings(history_lines(archives, run), as_of).withColumn("data_day", F.to_date("ts"))
+    readings = materialize(readings.join(gaps, gap, "left_semi"))
+    state = rows_of_keys(store.read(), readings)
+    versions, bad = version_readings(readings, state, inserted_at, order=HISTORY_ORDER, segment=["archive_id", _line_block("line_no")])
+    _quarantine(run, "history_readings", bad.select(*HISTORY_ORDER, "reasons"))
+    filled = store.append(versions).groupBy(F.to_date("ts").alias("data_day"), "source", "metric").agg(F.count("*").alias("n"))
+    found = materialize(gaps.join(filled, gap, "left").select(*gap, F.coalesce("n", F.lit(0)).alias("versions_stored")))
+    mart.publish(cov.daily_coverage(latest_measurements(store.read()), today))
+    return found

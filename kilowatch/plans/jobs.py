@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from kilowatch.functions import keys
 from kilowatch.functions.timefns import ts_lit
 from kilowatch.operators import anomaly as an
-from kilowatch.operators import audit, coverage as cov, forecasting, logs, reads
+from kilowatch.operators import audit, coverage as cov, forecasting, hourly, logs, reads, zones
 from kilowatch.operators import quality as q
 from kilowatch.operators import versioning as ver
 from kilowatch.operators.normalize import (
     canonicalize_metrics as _canonicalize,
-    history_readings,
+    history_zones,
     melt_readings as _melt,
     recent_records as _recent,
     resolve_event_time as _resolve,
@@ -30,7 +30,7 @@ from kilowatch.schemas import ANOMALY, ANOMALY_COLUMNS, MEASUREMENT, MEASUREMENT
 from kilowatch.session import configure, materialize, run_dir
 from kilowatch.sources import feed as feed_src
 from kilowatch.sources import history as hist_src
-from kilowatch.sources.store import MonthStore, PublishedTable, write_rows
+from kilowatch.sources.store import BatchTable, PublishedTable, write_rows
 from kilowatch.sources.tables import read_table, table_path
 
 AS_OF = "2024-04-30T00:00:00Z"
@@ -67,17 +67,17 @@ def latest_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_measurements(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Merge duplicate ``(ukey, version)`` rows, rewriting only the months that hold any and
-    swapping them into the store; returns the compacted log."""
-    m = _log(spark, data_dir)
-    store = MonthStore(spark, store_root or f"{run_dir(spark, 'compact_measurements')}/store", MEASUREMENT, base=m)
-    current = store.read()
+    """Merge duplicate ``(ukey, version)`` rows, rewriting only the months that hold any; returns the
+    compacted log, made of the rewritten months and the others as they are."""
+    current = _log(spark, data_dir).withColumn("month", keys.month_of(F.col("ts")))
     copies = current.groupBy("ukey", "version").agg(F.count("*").alias("rows"), F.collect_set("month").alias("months"))
     dup_months = [r["month"] for r in copies.filter("rows > 1").select(F.explode("months").alias("month")).distinct().collect()]
-    if dup_months:
-        affected = current.filter(F.col("month").isin(dup_months)).select(*MEASUREMENT_COLUMNS)
-        store.replace_months(ver.compact_measurements(affected), dup_months, tag="compaction")
-    return store.read_columns()
+    if not dup_months:
+        return current.select(*MEASUREMENT_COLUMNS)
+    store = BatchTable(spark, store_root or f"{run_dir(spark, 'compact_measurements')}/store", MEASUREMENT)
+    affected = keys.in_months(F.col("ts"), dup_months)
+    rewritten = store.append(ver.compact_measurements(current.filter(affected)))
+    return current.filter(~affected).select(*MEASUREMENT_COLUMNS).unionByName(rewritten.select(*MEASUREMENT_COLUMNS))
 
 
 def snapshot_as_of(spark, data_dir, at: str = "2024-03-01T00:00:00Z") -> DataFrame:
@@ -273,9 +273,8 @@ def append_anomalies(spark, data_dir, store_root: str | None = None) -> DataFram
     root = store_root or run_dir(spark, "append_anomalies")
     checked = materialize(an.validate_anomalies(_table(spark, data_dir, "anomaly_log").select(*ANOMALY_COLUMNS)))
     write_rows(checked.filter(~F.col("valid")), f"{root}/quarantine/{ts_suffix()}")
-    store = MonthStore(spark, f"{root}/anomalies", ANOMALY, sort_cols=("metric", "ts", "source"))
-    _, written = store.append(checked.filter("valid").select(*ANOMALY_COLUMNS))
-    return written
+    store = BatchTable(spark, f"{root}/anomalies", ANOMALY, sort_cols=("metric", "ts", "source"))
+    return store.append(checked.filter("valid"))
 
 
 def ts_suffix() -> str:
@@ -288,6 +287,11 @@ def dedupe_anomalies(spark, data_dir) -> DataFrame:
     return an.dedupe_anomalies(_table(spark, data_dir, "anomaly_log"))
 
 
+def review_anomalies(spark, data_dir) -> DataFrame:
+    """Which delivered anomalies still hold against today's values."""
+    return an.review_anomalies(_table(spark, data_dir, "anomaly_log"), _latest(spark, data_dir))
+
+
 def _latest_load(spark, data_dir) -> DataFrame:
     return ver.latest_where(_log(spark, data_dir), F.col("metric") == "consommation")
 
@@ -333,12 +337,12 @@ def attach_latest_state(spark, data_dir) -> DataFrame:
 def _versioned_store(spark, data_dir, name, store_root):
     """A store over the log as its read-only base, and its folder."""
     root = store_root or run_dir(spark, name)
-    return root, MonthStore(spark, f"{root}/store", MEASUREMENT, base=_log(spark, data_dir))
+    return root, BatchTable(spark, f"{root}/store", MEASUREMENT, base=_log(spark, data_dir))
 
 
-def _state_for(store: MonthStore, readings: DataFrame) -> DataFrame:
+def _state_for(store: BatchTable, readings: DataFrame) -> DataFrame:
     """The stored rows of the readings' keys, which hold their current state."""
-    return ver.rows_of_keys(store.read_columns(), readings)
+    return ver.rows_of_keys(store.read(), readings)
 
 
 def version_readings(spark, data_dir, inserted_at=INSERTED_AT, store_root: str | None = None) -> DataFrame:
@@ -348,7 +352,7 @@ def version_readings(spark, data_dir, inserted_at=INSERTED_AT, store_root: str |
     received = _readings(spark, data_dir)
     versions, bad = ver.version_readings(received, _state_for(store, received), inserted_at)
     write_rows(bad.select("seq", "reasons"), f"{root}/quarantine")
-    _, written = store.append(versions)
+    written = store.append(versions)
     return written.select(*MEASUREMENT_COLUMNS)
 
 
@@ -358,7 +362,7 @@ def append_measurements(spark, data_dir, inserted_at=INSERTED_AT, store_root: st
     received = _readings(spark, data_dir)
     versions, bad = ver.version_readings(received, _state_for(store, received), inserted_at)
     write_rows(bad.select("seq", "reasons"), f"{root}/quarantine")
-    _, written = store.append(versions)
+    written = store.append(versions)
     return written.groupBy("month").agg(F.count("*").alias("rows"))
 
 
@@ -369,7 +373,7 @@ def apply_late_revisions(spark, data_dir, inserted_at=INSERTED_AT, store_root: s
     received = _readings(spark, data_dir)
     versions, _ = ver.version_readings(received, _state_for(store, received), inserted_at, extra=["received_at"])
     late = materialize(versions.filter(keys.month_of(F.col("ts")) < keys.month_of(F.col("received_at"))))
-    store.append(late.select(*MEASUREMENT_COLUMNS))
+    store.append(late)
     return late
 
 
@@ -380,43 +384,48 @@ def _pages(spark, data_dir) -> DataFrame:
     return _table(spark, data_dir, "feed_pages")
 
 
+def _scanned(spark, data_dir) -> tuple[DataFrame, DataFrame]:
+    """Records and rejected pages of every poll; the pages are decoded once for both."""
+    return feed_src.scan_parsed(cycles.decode_pages(_pages(spark, data_dir)))
+
+
 def _feed_columns(records: DataFrame) -> DataFrame:
     return records.select("poll_id", "page_id", "pos", "window_start", "fetched_at", "record")
 
 
 def read_feed_pages(spark, data_dir) -> DataFrame:
-    records, rejected = feed_src.read_feed_pages(_pages(spark, data_dir))
+    records, rejected = feed_src.read_parsed(cycles.decode_pages(_pages(spark, data_dir)))
     write_rows(rejected, f"{run_dir(spark, 'read_feed_pages')}/rejected_pages")
     return _feed_columns(records)
 
 
 def feed_scan(spark, data_dir) -> DataFrame:
-    records, rejected = feed_src.feed_scan(_pages(spark, data_dir))
+    records, rejected = _scanned(spark, data_dir)
     write_rows(rejected, f"{run_dir(spark, 'feed_scan')}/rejected_pages")
     return _feed_columns(records)
 
 
 def resolve_event_time(spark, data_dir) -> DataFrame:
-    records, _ = feed_src.feed_scan(_pages(spark, data_dir))
+    records, _ = _scanned(spark, data_dir)
     accepted, rejected = _resolve(records)
     write_rows(rejected, f"{run_dir(spark, 'resolve_event_time')}/rejected_records")
     return accepted.select("page_id", "pos", "ts")
 
 
 def recent_records(spark, data_dir) -> DataFrame:
-    records, _ = feed_src.feed_scan(_pages(spark, data_dir))
+    records, _ = _scanned(spark, data_dir)
     accepted, _ = _resolve(records)
     return _recent(accepted).select("page_id", "pos", "ts")
 
 
 def melt_readings(spark, data_dir) -> DataFrame:
-    records, _ = feed_src.feed_scan(_pages(spark, data_dir))
+    records, _ = _scanned(spark, data_dir)
     accepted, _ = _resolve(records)
     return _melt(_recent(accepted)).select("page_id", "pos", "metric", "ts", "source", "perimetre", "nature", "value")
 
 
 def feed_overlap_audit(spark, data_dir) -> DataFrame:
-    records, _ = feed_src.feed_scan(_pages(spark, data_dir))
+    records, _ = _scanned(spark, data_dir)
     accepted, _ = _resolve(records)
     return audit.feed_overlap_audit(ver.with_ukey(_melt(_recent(accepted))))
 
@@ -457,7 +466,7 @@ def canonicalize_metrics(spark, data_dir) -> DataFrame:
 def bootstrap_history(spark, data_dir, as_of=HISTORY_AS_OF, inserted_at=INSERTED_AT, store_root=None) -> DataFrame:
     """Load the archives into a new, empty store; returns the versions stored."""
     root = store_root or run_dir(spark, "bootstrap_history")
-    store = MonthStore(spark, f"{root}/store", MEASUREMENT)
+    store = BatchTable(spark, f"{root}/store", MEASUREMENT)
     written, _ = cycles.bootstrap(spark, _archives(spark, data_dir), store, as_of, inserted_at, f"{root}/run")
     return written
 
@@ -470,6 +479,51 @@ def rebuild_store(spark, data_dir, history_as_of=HISTORY_AS_OF, inserted_at=INSE
     return written
 
 
+def fill_missing_days(spark, data_dir, today=TODAY, as_of=HISTORY_AS_OF, inserted_at=INSERTED_AT, root=None) -> DataFrame:
+    """Fill missing days of the coverage mart from the archives; one row per gap."""
+    root = root or run_dir(spark, "fill_missing_days")
+    return cycles.fill_missing_days(spark, _log(spark, data_dir), _archives(spark, data_dir), today, as_of, inserted_at, root)
+
+
+def settlement_report(spark, data_dir) -> DataFrame:
+    """Archived values against those that came live, per zone, metric, nature and month."""
+    archived = materialize(bootstrap_history(spark, data_dir))
+    return audit.settlement_report(ver.latest_measurements(archived), _latest(spark, data_dir))
+
+
+def zone_registry(spark, data_dir) -> DataFrame:
+    """All spellings of every zone in stored, live, historical and received data."""
+    records, _ = _scanned(spark, data_dir)
+    return zones.zone_registry(
+        {
+            "stored_rows": _log(spark, data_dir).select(F.col("source").alias("name")),
+            "feed_records": records.select(F.col("record")["perimetre"].alias("name")),
+            "history_lines": history_zones(cycles.history_lines(_archives(spark, data_dir))),
+            "received_rows": _readings(spark, data_dir).select(F.col("perimetre").alias("name")),
+        }
+    )
+
+
+# Hourly values ---------------------------------------------------------------------------------
+
+
+def settled_hourly(spark, data_dir) -> DataFrame:
+    """One value per zone, metric and hour, from the most settled nature at each instant."""
+    return hourly.settled_hourly(_latest(spark, data_dir))
+
+
+def load_features(spark, data_dir, out: str | None = None) -> DataFrame:
+    """The feature table for load forecasts, written and read back."""
+    loads = hourly.settled_hourly(_latest_load(spark, data_dir))
+    return write_rows(hourly.load_features(loads), out or f"{run_dir(spark, 'load_features')}/features")
+
+
+def generation_mix(spark, data_dir) -> DataFrame:
+    """The share of every energy source in each zone's generation, by day."""
+    latest = ver.latest_where(_log(spark, data_dir), F.col("metric").isin(hourly.GENERATION))
+    return hourly.generation_mix(hourly.settled_hourly(latest))
+
+
 # Logs ------------------------------------------------------------------------------------------
 
 
@@ -500,7 +554,7 @@ def stream_ingest(spark, data_dir, inserted_at=INSERTED_AT, root=None) -> DataFr
 
     m = _log(spark, data_dir)
     root = _stream_root(spark, "stream_ingest", root)
-    store = MonthStore(spark, f"{root}/store", MEASUREMENT, base=m)
+    store = BatchTable(spark, f"{root}/store", MEASUREMENT, base=m)
     return run(spark, file_glob(table_path(data_dir, "feed_pages")), store, f"{root}/checkpoint", inserted_at, f"{root}/run")
 
 
@@ -511,10 +565,20 @@ def stream_versions(spark, data_dir, inserted_at=INSERTED_AT, root=None) -> Data
 
     m = _log(spark, data_dir)
     root = _stream_root(spark, "stream_versions", root)
-    store = MonthStore(spark, f"{root}/store", MEASUREMENT, base=m)
+    store = BatchTable(spark, f"{root}/store", MEASUREMENT, base=m)
     return run(spark, file_glob(table_path(data_dir, "reading_batches")), store, f"{root}/checkpoint", inserted_at, f"{root}/run")
 
 
+def key_state_at_arrival(spark, data_dir, root=None) -> DataFrame:
+    """The stored version and value of each arriving batch's keys, as they stood at its arrival."""
+    from kilowatch.streaming import file_glob
+    from kilowatch.streaming.ingest import key_state_at_arrival as run
+
+    log = _log(spark, data_dir)
+    root = _stream_root(spark, "key_state_at_arrival", root)
+    return run(spark, file_glob(table_path(data_dir, "reading_batches")), log, root, f"{root}/checkpoint")
+
+
 def stream_coverage(spark, data_dir, today=TODAY, root=None) -> DataFrame:
     """Maintain the coverage mart while the log arrives as a stream; returns the final mart."""
     from kilowatch.streaming import file_glob

@@ -83,6 +83,16 @@ SERVICE_LOGS = T.StructType(
     ]
 )
 
+KEY_STATES = T.StructType(
+    [
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("ukey", T.StringType()),
+        T.StructField("stored_version", T.LongType()),
+        T.StructField("stored_value", T.DoubleType()),
+        T.StructField("stored_at", T.TimestampType()),
+    ]
+)
+
 COVERAGE = T.StructType(
     [
         T.StructField("data_day", T.DateType()),

@@ -1,41 +1,46 @@
 """The live feed: pages of ``{"total_count": n, "results": [record, ...]}`` fetched per poll.
 
 Records become ``map<string,string>`` columns that keep the feed's field order (event-time
-resolution depends on it); JSON null becomes a NULL value and strings lose their quotes.
-Integer literals keep their text; the JSON reader writes other number literals in its own
-canonical form (``1.50`` as ``1.5``), which converts to the same value.
+resolution depends on it); JSON null becomes a NULL value, strings lose their quotes and numbers
+stay as they are written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RESULTS = "struct<results: array<map<string,string>>, _corrupt: string>"
+PAGE = "array<struct<results: array<map<string,string>>>>"
 
 PAGE_COLUMNS = ["poll_id", "page_id", "page_offset", "page_limit", "window_start", "fetched_at"]
 
+#: A string as it is, or a number outside strings, together with the next quotation mark.
+STRING = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")'
+NUMBER = r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}\]][^"]*("))'
+
+
+def quote_numbers(body: Column) -> Column:
+    """The JSON text with all its numbers as strings, so that decoding does not rewrite ``1.50`` or ``1e3``."""
+    quoted = F.regexp_replace(F.concat(body, F.lit(' "')), f"{STRING}|{NUMBER}", "$1$3$2$3")
+    return F.left(quoted, F.length(quoted) - 2)
+
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Decode every page body once: ``valid`` (body is JSON), ``results`` and ``n_results``.
+    """Decode every page body: ``valid`` (body is JSON), ``results`` and ``n_results``.
 
-    ``from_json`` ignores what follows a complete value, so validity is checked with the body as
-    the one element of an array, where other text after it is an error. ``null`` and ``[]``
-    bodies are valid but empty.
+    ``from_json`` ignores what follows a complete value, so a body is decoded as the one element of an
+    array, where other text after it is an error. That settles every usual page; only bodies
+    without results are read again to tell empty pages (``null``, ``[]``) from broken ones.
     """
-    parsed = pages.select(
-        *PAGE_COLUMNS,
-        F.from_json("body", RESULTS, {"columnNameOfCorruptRecord": "_corrupt"}).alias("j"),
-        "body",
-    )
+    parsed = pages.select(*PAGE_COLUMNS, F.from_json(F.concat(F.lit("["), quote_numbers(F.col("body")), F.lit("]")), PAGE).alias("j"), "body")
     alone = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     closed = F.col("body").rlike(r"^\s*[^\s{]|\}\s*$")
-    valid = F.coalesce(alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull() & closed, F.lit(False))
-    return parsed.select(
-        *PAGE_COLUMNS,
-        valid.alias("valid"),
-        F.when(valid, F.col("j.results")).alias("results"),
-    ).withColumn("n_results", F.when(F.col("valid"), F.coalesce(F.size("results"), F.lit(0))))
+    one = alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    results = F.when(F.size("j") == 1, F.col("j")[0]["results"])
+    valid = F.coalesce(closed & (results.isNotNull() | one), F.lit(False))
+    return parsed.select(*PAGE_COLUMNS, valid.alias("valid"), F.when(valid, results).alias("results")).withColumn(
+        "n_results", F.when(F.col("valid"), F.coalesce(F.size("results"), F.lit(0)))
+    )
 
 
 def _records(read_pages: DataFrame) -> DataFrame:
@@ -57,7 +62,11 @@ def _rejected(pages: DataFrame) -> DataFrame:
 
 def read_feed_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every record of every valid page, and the pages whose body is not valid JSON."""
-    parsed = parse_pages(pages)
+    return read_parsed(parse_pages(pages))
+
+
+def read_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`read_feed_pages` over pages already decoded by :func:`parse_pages`."""
     return _records(parsed), _rejected(parsed)
 
 

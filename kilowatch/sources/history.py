@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -39,6 +40,14 @@ def _open(content: bytes) -> zipfile.ZipFile | None:
         return None
 
 
+def _read_member(archive: zipfile.ZipFile, member: str) -> bytes | None:
+    """The member's bytes; None if they are damaged, encrypted or packed in an unknown way."""
+    try:
+        return archive.read(member)
+    except (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, NotImplementedError):
+        return None
+
+
 def split_lines(text: str) -> list[str]:
     """Split at line feeds, dropping one carriage return before each; text after the final
     line feed does not form a line."""
@@ -67,11 +76,12 @@ def _unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for archive_id, file_name, content in zip(pdf["archive_id"], pdf["file_name"], pdf["content"]):
             zf = _open(content)
             member = _sheet_member(zf) if zf is not None else None
-            if member is None:
-                reason = "not a ZIP archive" if zf is None else "no sheet member"
-                rejects.append((archive_id, file_name, None, reason, None, None))
+            sheet = _read_member(zf, member) if member is not None else None
+            if sheet is None:
+                reason = "not a ZIP archive" if zf is None else "no sheet member" if member is None else "damaged sheet member"
+                rejects.append((archive_id, file_name, member, reason, None, None))
                 continue
-            lines = split_lines(zf.read(member).decode("latin-1"))
+            lines = split_lines(sheet.decode("latin-1"))
             for start in range(0, len(lines), _CHUNK):
                 chunk = lines[start : start + _CHUNK]
                 yield pd.DataFrame(

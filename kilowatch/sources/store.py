@@ -1,51 +1,36 @@
-"""Parquet stores with atomic, month-partitioned commits.
-
-A store is a folder holding ``data/month=M/commit=C/part-*.parquet`` files and one commit
-record per successful write under ``_commits/C``. Rows become visible only once their commit
-record exists, so a failed or half-finished write is never read. An *append* commit adds
-rows; a *replace* commit supersedes everything earlier in the months it names (this is how
-compaction swaps rewritten months in). A store can sit on top of a read-only base table,
-such as an existing revision log, which is never copied or modified.
-
-One writer per store at a time is assumed; readers may run concurrently.
-"""
+"""Parquet tables that jobs write: batches appended to a log, the latest row of every key, and tables
+that are replaced as a whole."""
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kilowatch.functions.keys import in_months, month_of
-from kilowatch.session import new_id
+from kilowatch.functions.keys import key_part, month_of
+from kilowatch.operators.versioning import latest_measurements
+from kilowatch.schemas import MEASUREMENT
+from kilowatch.session import materialize, new_id
 
-COMMIT = T.StructType(
-    [
-        T.StructField("commit_id", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("months", T.ArrayType(T.IntegerType())),
-        T.StructField("rows", T.LongType()),
-        T.StructField("tag", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
 
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
-@dataclass(frozen=True)
-class Commit:
-    commit_id: str
-    kind: str
-    months: tuple[int, ...]
-    rows: int
-    tag: str | None
 
+class BatchTable:
+    """A table that grows by whole batches, partitioned by the month of ``time_col`` and by batch.
 
-class MonthStore:
-    """A month-partitioned table of ``schema`` rows, partitioned by the month of ``time_col``."""
+    A batch is written by Spark's partitioned append and then listed as finished. Readers join with
+    that list, so rows of a write that failed half-way are never seen and nothing has to be cleaned
+    up. A batch may have a name, by which a replay after a failure is recognised. ``base`` is an
+    existing table that the batches add to; it is never copied or changed."""
 
     def __init__(
         self,
@@ -56,120 +41,83 @@ class MonthStore:
         time_col: str = "ts",
         sort_cols: tuple[str, ...] = ("ukey", "version"),
     ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.base = base
-        self.time_col = time_col
-        self.sort_cols = sort_cols
+        self.spark, self.root, self.base = spark, root.rstrip("/"), base
+        self.time_col, self.sort_cols = time_col, sort_cols
         self.columns = [f.name for f in schema.fields]
+        self.schema = T.StructType([*schema.fields, T.StructField("month", T.IntegerType()), T.StructField("batch", T.StringType())])
+
+    def append(self, df: DataFrame, name: str | None = None) -> DataFrame:
+        """Write ``df`` as one batch and return its rows as written, with their ``month``."""
+        batch = new_id()
+        rows = df.select(*self.columns, month_of(F.col(self.time_col)).alias("month"), F.lit(batch).alias("batch"))
+        # Few files per month; adaptive execution splits large ones.
+        rows = rows.hint("rebalance", "month").sortWithinPartitions("month", *self.sort_cols)
+        rows.write.mode("append").partitionBy("month", "batch").parquet(f"{self.root}/rows")
+        self.spark.createDataFrame([(batch, name)], "batch string, name string").coalesce(1).write.mode("append").parquet(f"{self.root}/finished")
+        return self._rows().filter(F.col("batch") == batch).drop("batch")
+
+    def _rows(self) -> DataFrame:
+        return _read(self.spark, f"{self.root}/rows", self.schema)
+
+    def finished(self) -> DataFrame:
+        """``batch`` and ``name`` of every finished batch; batches sort by the time of their writing."""
+        return _read(self.spark, f"{self.root}/finished", T.StructType([T.StructField("batch", T.StringType()), T.StructField("name", T.StringType())]))
+
+    def has(self, name: str) -> bool:
+        return not self.finished().filter(F.col("name") == name).isEmpty()
+
+    def appended(self, prefix: str = "", but: str | None = None) -> DataFrame:
+        """Rows of the finished batches, or only of those whose name starts with ``prefix`` and is not ``but``."""
+        batches = self.finished()
+        if prefix:
+            batches = batches.filter(F.col("name").startswith(prefix) & ~F.col("name").eqNullSafe(but))
+        return self._rows().join(batches, "batch", "left_semi").select(*self.columns)
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.root}/data"
+    def read(self) -> DataFrame:
+        """Every row: the base table's and those of all finished batches."""
+        own = self.appended()
+        return own if self.base is None else self.base.select(*self.columns).unionByName(own)
 
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_commits"
 
-    def _data_schema(self) -> T.StructType:
-        return T.StructType(
-            list(self.schema.fields)
-            + [T.StructField("month", T.IntegerType()), T.StructField("commit", T.StringType())]
-        )
+class LatestRows:
+    """The latest row of every key, in partitions by the date that the key holds.
 
-    def commits(self) -> list[Commit]:
-        """Committed writes in commit order (a small metadata read)."""
-        try:
-            rows = self.spark.read.schema(COMMIT).json(f"{self.commits_path}/*").collect()
-        except AnalysisException:
-            return []
-        out = [Commit(r.commit_id, r.kind, tuple(r.months or ()), r.rows or 0, r.tag) for r in rows]
-        return sorted(out, key=lambda c: c.commit_id)
-
-    def committed_tags(self) -> set[str]:
-        return {c.tag for c in self.commits() if c.tag is not None}
-
-    def read(self, months: list[int] | None = None) -> DataFrame:
-        """Every visible row, with its ``month``; optionally only the listed months."""
-        commits = self.commits()
-        replaced: dict[int, str] = {}
-        for c in commits:
-            if c.kind == "replace":
-                for m in c.months:
-                    replaced[m] = c.commit_id
-        parts = []
-        if self.base is not None:
-            base = self.base.select(*self.columns).withColumn("month", month_of(F.col(self.time_col)))
-            if replaced:
-                base = base.filter(~F.col("month").isin(sorted(replaced)))
-            if months is not None:
-                base = base.filter(in_months(F.col(self.time_col), months))
-            parts.append(base)
-        if any(c.rows > 0 for c in commits):
-            data = self.spark.read.schema(self._data_schema()).parquet(self.data_path)
-            visible = F.col("commit").isin([c.commit_id for c in commits if c.rows > 0])
-            for m, cid in replaced.items():
-                visible = visible & ~((F.col("month") == m) & (F.col("commit") < cid))
-            if months is not None:
-                visible = visible & F.col("month").isin(months)
-            parts.append(data.filter(visible).select(*self.columns, "month"))
-        if not parts:
-            empty = self.spark.createDataFrame([], self.schema)
-            return empty.withColumn("month", F.lit(None).cast("int"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def read_columns(self) -> DataFrame:
-        """Every visible row with the table's own columns only."""
-        return self.read().select(*self.columns)
-
-    def _write(self, df: DataFrame, kind: str, months: list[int] | None, tag: str | None) -> tuple[str, DataFrame]:
-        cid = new_id()
-        seen = Observation(f"commit_{cid}")
-        out = (
-            df.select(*self.columns)
-            .withColumn("month", month_of(F.col(self.time_col)))
-            .withColumn("commit", F.lit(cid))
-            .hint("rebalance", "month")  # few files per month; adaptive execution splits large ones
-            .observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set("month").alias("months"))
-        )
-        (
-            out.sortWithinPartitions("month", "commit", *self.sort_cols)
-            .write.mode("append")
-            .partitionBy("month", "commit")
-            .parquet(self.data_path)
-        )
-        stats = seen.get
-        rows = int(stats.get("rows") or 0)
-        record_months = sorted(set(months or []) | {m for m in (stats.get("months") or []) if m is not None})
-        record = self.spark.createDataFrame(
-            [(cid, kind, record_months, rows, tag, None)], COMMIT
-        ).withColumn("committed_at", F.current_timestamp())
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.commits_path}/{cid}")
-        written = self._read_commit(cid) if rows else self.spark.createDataFrame([], self.schema).withColumn("month", F.lit(None).cast("int"))
-        return cid, written
-
-    def _read_commit(self, cid: str) -> DataFrame:
-        try:
-            return (
-                self.spark.read.schema(self._data_schema())
-                .option("basePath", self.data_path)
-                .parquet(f"{self.data_path}/month=*/commit={cid}")
-                .select(*self.columns, "month")
-            )
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema).withColumn("month", F.lit(None).cast("int"))
+    Batches hold the keys of a few days, so they read and replace only those days' partitions. An
+    update ranks rows as the latest view does, so repeating one changes nothing."""
 
-    def append(self, df: DataFrame, tag: str | None = None) -> tuple[str, DataFrame]:
-        """Write ``df`` as one atomic commit; returns the commit id and the rows as written."""
-        return self._write(df, "append", None, tag)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.schema = T.StructType([*MEASUREMENT.fields, T.StructField("day", T.StringType())])
 
-    def replace_months(self, df: DataFrame, months: list[int], tag: str | None = None) -> tuple[str, DataFrame]:
-        """Swap in ``df`` as the whole content of ``months``; earlier rows there stop being visible."""
-        return self._write(df, "replace", months, tag)
+    def read(self) -> DataFrame:
+        return _read(self.spark, self.path, self.schema)
+
+    def of_days(self, keyed: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The stored rows of all days that the keys in ``keyed`` belong to, and these days."""
+        days = [r["day"] for r in keyed.select(day_of(F.col("ukey")).alias("day")).distinct().collect()]
+        return self.read().filter(F.col("day").isin(days)), days
+
+    def of_keys(self, keyed: DataFrame) -> DataFrame:
+        """The stored rows of the keys in ``keyed``."""
+        stored, _ = self.of_days(keyed)
+        return stored.join(keyed.select("ukey").distinct(), "ukey", "left_semi").select(*MEASUREMENT.names)
+
+    def update(self, rows: DataFrame) -> list[str]:
+        """Take ``rows`` of the log in; returns the days whose partitions were replaced."""
+        stored, days = self.of_days(rows)
+        merged = latest_measurements(stored.select(*MEASUREMENT.names).unionByName(rows.select(*MEASUREMENT.names)))
+        replace_days(materialize(merged.withColumn("day", day_of(F.col("ukey")))), self.path)
+        return days
+
+
+def day_of(ukey: Column) -> Column:
+    """The date in a key, which names its partition; keys without one share a partition."""
+    return F.coalesce(F.nullif(key_part(ukey, "date"), F.lit("")), F.lit("none"))
+
+
+def replace_days(rows: DataFrame, path: str) -> None:
+    """Replace the partitions of the days in ``rows``; all others stay as they are."""
+    rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 class PublishedTable:
@@ -213,12 +161,3 @@ def append_run(spark: SparkSession, root: str, summary: dict) -> None:
     line = json.dumps(summary, default=str, ensure_ascii=False)
     row = spark.createDataFrame([(line,)], "value string")
     row.coalesce(1).write.mode("append").text(f"{root.rstrip('/')}/runs")
-
-
-def read_appended(store: MonthStore, tags: set[str] | None = None) -> DataFrame:
-    """Rows of the store's own commits (not its base), optionally only commits with ``tags``."""
-    commits = [c for c in store.commits() if c.rows > 0 and (tags is None or c.tag in tags)]
-    if not commits:
-        return store.spark.createDataFrame([], store.schema)
-    data = store.spark.read.schema(store._data_schema()).parquet(store.data_path)
-    return data.filter(F.col("commit").isin([c.commit_id for c in commits])).select(*store.columns)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs. Each micro-batch reuses the batch operators inside
-``foreachBatch`` and commits its output to a store under a tag naming the stream and batch
-id, so a batch replayed after a restart is recognised and skipped: output is exactly-once
+``foreachBatch`` and appends its output as a batch named after the stream and micro-batch,
+so one replayed after a restart is recognised and skipped: output is exactly-once
 even though the sink is plain Parquet."""
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def batch_tag(spark: SparkSession, stream: str, checkpoint: str, epoch_id: int)
 
     A new checkpoint numbers its batches from 0 again; the id keeps them apart from earlier ones."""
     query = spark.read.text(f"{checkpoint}/metadata").select(F.get_json_object("value", "$.id")).first()[0]
-    return f"{stream}:{query}:{epoch_id}"
+    return f"{stream}:{query}:{epoch_id};"
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

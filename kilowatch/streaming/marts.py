@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kilowatch.functions.keys import month_of
 from kilowatch.operators import anomaly as an
 from kilowatch.operators.coverage import coverage_from_daily, daily_ingestion
 from kilowatch.operators.logs import error_counts
-from kilowatch.operators.versioning import latest_measurements
-from kilowatch.schemas import ANOMALY, ANOMALY_COLUMNS, MEASUREMENT, MEASUREMENT_COLUMNS, SERVICE_LOGS
-from kilowatch.sources.store import MonthStore, PublishedTable, read_appended
+from kilowatch.schemas import ANOMALY, ANOMALY_COLUMNS, MEASUREMENT, SERVICE_LOGS
+from kilowatch.session import materialize
+from kilowatch.sources.store import BatchTable, LatestRows, PublishedTable, replace_days
 from kilowatch.streaming import batch_tag, run_available, stream_source
 
 DAILY = T.StructType(
@@ -23,6 +22,7 @@ DAILY = T.StructType(
         T.StructField("rows_ingested", T.LongType()),
         T.StructField("first_ingested_at", T.TimestampType()),
         T.StructField("last_ingested_at", T.TimestampType()),
+        T.StructField("day", T.StringType()),
     ]
 )
 
@@ -37,32 +37,24 @@ def stream_coverage(
 ) -> DataFrame:
     """Keep the coverage mart current while the revision log arrives as a stream.
 
-    State is a month-partitioned latest view and month-partitioned daily counts. A batch only
-    rewrites the months of its rows and of the stored rows of its keys, which may differ: their
-    latest rows are merged with the batch (a newer version replaces an older one, late rows
-    included), their daily counts are recomputed, and the mart is rebuilt from the small daily
-    table. A batch replayed after a failure goes on at the step that is missing.
+    State is the latest row of every key and the counts of these rows, both partitioned by the date in
+    the key. A batch reads and replaces only the days of its keys: a newer version takes its older one's
+    place, whatever day and series it moves to, and the days' counts are taken anew. The mart is then
+    added up from the counts, which are far fewer than the rows. Each step can be repeated without
+    effect, so a batch replayed after a failure does no harm.
     """
     arrivals = stream_source(spark, log_path, MEASUREMENT, max_files_per_trigger)
-    latest_store = MonthStore(spark, f"{root}/latest", MEASUREMENT)
-    daily_store = MonthStore(spark, f"{root}/daily", DAILY, time_col="data_day", sort_cols=("source", "metric"))
+    latest, counts = LatestRows(spark, f"{root}/latest"), f"{root}/daily"
     mart = PublishedTable(spark, f"{root}/fct_ingestion_daily_coverage")
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        tag = batch_tag(spark, "coverage", checkpoint, epoch_id)
-        if tag not in daily_store.committed_tags():
-            months = next((list(c.months) for c in latest_store.commits() if c.tag == tag), None)
-            if months is None:
-                fresh = latest_measurements(df.select(*MEASUREMENT_COLUMNS))
-                stored = latest_store.read_columns().join(fresh.select("ukey"), "ukey", "left_semi")
-                touched = fresh.select(month_of(F.col("ts")).alias("m")).union(stored.select(month_of(F.col("ts"))))
-                months = sorted(r["m"] for r in touched.distinct().collect() if r["m"] is not None)
-                if not months:
-                    return
-                previous = latest_store.read(months).select(*MEASUREMENT_COLUMNS)
-                latest_store.replace_months(latest_measurements(previous.unionByName(fresh)), months, tag=tag)
-            daily_store.replace_months(daily_ingestion(latest_store.read(months)), months, tag=tag)
-        mart.publish(coverage_from_daily(daily_store.read().drop("month"), today))
+        days = latest.update(materialize(df))
+        changed = latest.read().filter(F.col("day").isin(days))
+        replace_days(daily_ingestion(changed, "day"), counts)
+        total = spark.read.schema(DAILY).parquet(counts).groupBy("data_day", "source", "metric").agg(
+            F.sum("rows_ingested").alias("rows_ingested"), F.min("first_ingested_at").alias("first_ingested_at"), F.max("last_ingested_at").alias("last_ingested_at")
+        )
+        mart.publish(coverage_from_daily(total, today))
 
     run_available(arrivals.writeStream.foreachBatch(batch), checkpoint)
     return mart.read()
@@ -74,7 +66,7 @@ ERROR_COUNTS = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("level", T.StringType()),
         T.StructField("lines", T.LongType()),
-        T.StructField("batch", T.LongType()),
+        T.StructField("epoch", T.LongType()),
     ]
 )
 
@@ -90,24 +82,24 @@ def stream_error_counts(
     """WARNING and ERROR lines per container and tumbling window, counted by a stateful
     streaming aggregate. There is no watermark, since late lines must still count, so window
     state is kept for the life of the query (in the checkpoint). Each batch's updated counts
-    are committed to a store; the current count of a window is its most recent update."""
+    are appended to a table; the current count of a window is its most recent update."""
     logs = stream_source(spark, logs_path, SERVICE_LOGS, max_files_per_trigger)
-    store = MonthStore(spark, f"{root}/updates", ERROR_COUNTS, time_col="window_start", sort_cols=("container", "window_start"))
+    store = BatchTable(spark, f"{root}/updates", ERROR_COUNTS, time_col="window_start", sort_cols=("container", "window_start"))
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         tag = batch_tag(spark, "errors", checkpoint, epoch_id)
-        if tag in store.committed_tags():
+        if store.has(tag):
             return
-        store.append(df.withColumn("batch", F.lit(epoch_id).cast("long")), tag=tag)
+        store.append(df.withColumn("epoch", F.lit(epoch_id).cast("long")), tag)
 
     counts = error_counts(logs, minutes)
     run_available(counts.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
     return current_error_counts(store)
 
 
-def current_error_counts(store: MonthStore) -> DataFrame:
-    w = Window.partitionBy("container", "window_start", "level").orderBy(F.col("batch").desc())
-    updates = read_appended(store)
+def current_error_counts(store: BatchTable) -> DataFrame:
+    w = Window.partitionBy("container", "window_start", "level").orderBy(F.col("epoch").desc())
+    updates = store.appended()
     return updates.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(
         "container", "window_start", "level", "lines"
     )
@@ -131,25 +123,25 @@ def stream_anomalies(
     already stored (same ts, source, metric and value) is not appended again.
     """
     arrivals = stream_source(spark, log_path, MEASUREMENT, max_files_per_trigger)
-    store = MonthStore(spark, f"{root}/anomalies", ANOMALY, sort_cols=("metric", "ts", "source"))
+    store = BatchTable(spark, f"{root}/anomalies", ANOMALY, sort_cols=("metric", "ts", "source"))
     step = step_minutes * 60_000_000
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         tag = batch_tag(spark, "anomalies", checkpoint, epoch_id)
-        if tag in store.committed_tags():
+        if store.has(tag):
             return
         first, last = df.agg(F.unix_micros(F.min("inserted_at")), F.unix_micros(F.max("inserted_at"))).first()
         if last is None:
             return
-        arrived = F.unix_micros("inserted_at")
-        log = spark.read.schema(MEASUREMENT).parquet(log_path).filter(arrived <= last)
-        before = log.filter(arrived < first).agg(F.max(arrived)).first()[0]
+        # Comparisons with instants, not with their microseconds, reach the Parquet scan.
+        log = spark.read.schema(MEASUREMENT).parquet(log_path).filter(F.col("inserted_at") <= F.timestamp_micros(F.lit(last)))
+        before = log.filter(F.col("inserted_at") < F.timestamp_micros(F.lit(first))).agg(F.unix_micros(F.max("inserted_at"))).first()[0]
         first = first if before is None else before
         found = an.rescore_ticks(log, first // step * step, last // step * step, step_minutes, metric, min_samples)
         known = store.read().select("ts", "source", "metric", "value")
         cond = [found[c].eqNullSafe(known[c]) for c in ["ts", "source", "metric", "value"]]
         new = found.join(known, cond, "left_anti")
-        store.append(new.select(*ANOMALY_COLUMNS), tag=tag)
+        store.append(new, tag)
 
     run_available(arrivals.writeStream.foreachBatch(batch), checkpoint)
     return store.read().select(*ANOMALY_COLUMNS)

@@ -6,7 +6,7 @@ from kilowatch.functions.timefns import iso_instant
 from kilowatch.operators.versioning import latest_where, version_readings, with_ukey
 from kilowatch.plans import jobs
 from kilowatch.sources.feed import parse_pages
-from kilowatch.sources.store import MonthStore
+from kilowatch.sources.store import BatchTable
 from kilowatch.streaming.marts import stream_coverage
 from tests.helpers import measurements, readings, t
 
@@ -63,7 +63,7 @@ def test_a_new_checkpoint_does_not_hide_new_batches(spark, scratch_dir):
     from kilowatch.schemas import MEASUREMENT, READING_BATCHES
     from kilowatch.streaming.ingest import stream_versions
 
-    store = MonthStore(spark, f"{scratch_dir}/store", MEASUREMENT)
+    store = BatchTable(spark, f"{scratch_dir}/store", MEASUREMENT)
     for k in (1, 2):
         row = readings(spark, [(k, "2024-02-01T00:00:00", "France", "load", float(k), "France", "n")])
         missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in READING_BATCHES.fields if f.name not in row.columns]

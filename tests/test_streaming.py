@@ -7,8 +7,8 @@ from kilowatch.operators.logs import error_counts
 from kilowatch.operators.versioning import latest_measurements, version_readings
 from kilowatch.plans.cycles import ingest_feed
 from kilowatch.schemas import MEASUREMENT, MEASUREMENT_COLUMNS
-from kilowatch.sources.store import MonthStore
-from kilowatch.streaming.ingest import stream_ingest, stream_versions
+from kilowatch.sources.store import BatchTable
+from kilowatch.streaming.ingest import key_state_at_arrival, stream_ingest, stream_versions
 from kilowatch.streaming.marts import stream_coverage, stream_error_counts
 from tests.oracle import rows_of_spark
 
@@ -51,24 +51,24 @@ def same(a, b):
 def test_stream_versions_equals_batch_across_restart(spark, sf001, scratch_dir):
     land(f"{sf001}/reading_batches.parquet", f"{scratch_dir}/in", "seq", 4)
     m = spark.read.parquet(f"{sf001}/measurement_log.parquet")
-    store = MonthStore(spark, f"{scratch_dir}/store", MEASUREMENT, base=m)
+    store = BatchTable(spark, f"{scratch_dir}/store", MEASUREMENT, base=m)
     cp = f"{scratch_dir}/cp"
     # First run sees half the files, the restart picks up the rest from the checkpoint.
     stream_versions(spark, f"{scratch_dir}/in/part-00[01].parquet", store, cp, "2024-05-01T00:00:00", f"{scratch_dir}/run", max_files_per_trigger=1)
     out = stream_versions(spark, f"{scratch_dir}/in/part-*.parquet", store, cp, "2024-05-01T00:00:00", f"{scratch_dir}/run", max_files_per_trigger=1)
     expected, _ = version_readings(spark.read.parquet(f"{sf001}/reading_batches.parquet"), m, "2024-05-01T00:00:00")
-    assert len(store.committed_tags()) == 4
+    assert store.finished().count() == 4
     assert same(out, expected)
 
 
 def test_stream_ingest_equals_one_cycle(spark, sf001, scratch_dir):
     land_polls(f"{sf001}/feed_pages.parquet", f"{scratch_dir}/in", 2)
     m = spark.read.parquet(f"{sf001}/measurement_log.parquet")
-    store = MonthStore(spark, f"{scratch_dir}/store", MEASUREMENT, base=m)
+    store = BatchTable(spark, f"{scratch_dir}/store", MEASUREMENT, base=m)
     out = stream_ingest(spark, f"{scratch_dir}/in", store, f"{scratch_dir}/cp", "2024-05-01T00:00:00", f"{scratch_dir}/run", max_files_per_trigger=1)
-    batch_store = MonthStore(spark, f"{scratch_dir}/batch", MEASUREMENT, base=m)
+    batch_store = BatchTable(spark, f"{scratch_dir}/batch", MEASUREMENT, base=m)
     expected, _ = ingest_feed(spark, spark.read.parquet(f"{sf001}/feed_pages.parquet"), batch_store, "2024-05-01T00:00:00", f"{scratch_dir}/brun")
-    assert len(store.committed_tags()) == 2
+    assert store.finished().count() == 2
     assert same(out, expected)
 
 
@@ -83,3 +83,30 @@ def test_stream_error_counts_equals_batch(spark, sf001, scratch_dir):
     land(f"{sf001}/service_logs.parquet", f"{scratch_dir}/in", "collected_at", 3)
     out = stream_error_counts(spark, f"{scratch_dir}/in", f"{scratch_dir}/state", f"{scratch_dir}/cp", max_files_per_trigger=1)
     assert same(out, error_counts(spark.read.parquet(f"{sf001}/service_logs.parquet")))
+
+
+def test_a_poll_split_over_files_and_runs_is_ingested_whole(spark, sf0001, scratch_dir):
+    # Files cut polls anywhere; the run stops in the middle of one and goes on later.
+    land(f"{sf0001}/feed_pages.parquet", f"{scratch_dir}/in", ["poll_id", "page_offset"], 5)
+    m = spark.read.parquet(f"{sf0001}/measurement_log.parquet")
+    store = BatchTable(spark, f"{scratch_dir}/store", MEASUREMENT, base=m)
+    run = lambda files, finish: stream_ingest(
+        spark, f"{scratch_dir}/in/{files}", store, f"{scratch_dir}/cp", "2024-05-01T00:00:00", f"{scratch_dir}/run", max_files_per_trigger=1, finish=finish
+    )
+    run("part-00[012].parquet", False)
+    out = run("part-*.parquet", True)
+    alone = BatchTable(spark, f"{scratch_dir}/batch", MEASUREMENT, base=m)
+    expected, _ = ingest_feed(spark, spark.read.parquet(f"{sf0001}/feed_pages.parquet"), alone, "2024-05-01T00:00:00", f"{scratch_dir}/brun")
+    assert expected.count() > 0 and same(out, expected)
+
+
+def test_key_states_do_not_depend_on_the_batches(spark, sf0001, scratch_dir):
+    log = spark.read.parquet(f"{sf0001}/measurement_log.parquet")
+    answers = []
+    for parts in (1, 4):
+        land(f"{sf0001}/reading_batches.parquet", f"{scratch_dir}/in{parts}", "seq", parts)
+        run = lambda files: key_state_at_arrival(spark, f"{scratch_dir}/in{parts}/{files}", log, f"{scratch_dir}/{parts}", f"{scratch_dir}/cp{parts}", max_files_per_trigger=1)
+        run("part-00[0].parquet")
+        answers.append(run("part-*.parquet"))
+    assert answers[0].filter("stored_version is not null").count() > 0
+    assert same(*answers)
