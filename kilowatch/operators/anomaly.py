@@ -292,6 +292,38 @@ def dedupe_anomalies(a: DataFrame) -> DataFrame:
     )
 
 
+def alert_points(checked: DataFrame) -> DataFrame:
+    """The anomalies that count towards alerts: one row per ``(source, metric, ts)`` with its highest
+    and lowest score, from the valid rows of ``validate_anomalies`` whose score is a number."""
+    scored = checked.filter(F.col("valid") & ~F.isnan("zscore"))
+    return scored.groupBy("source", "metric", "ts").agg(F.max("zscore").alias("highest"), F.min("zscore").alias("lowest"))
+
+
+def alert_days(points: DataFrame) -> DataFrame:
+    """Points summed up per series and UTC day; a point may come several times.
+
+    Two instants of one day are less than 24 hours apart, so a day's anomalies are always in one
+    alert, and a series has at most one row a day to put in order, however many anomalies it has."""
+    once = points.groupBy("source", "metric", "ts").agg(F.max("highest").alias("highest"), F.min("lowest").alias("lowest"))
+    return once.groupBy("source", "metric", F.date_format("ts", "yyyy-MM-dd").alias("day")).agg(
+        F.min("ts").alias("opened_at"), F.max("ts").alias("last_at"), F.count("*").alias("anomalies"), F.max("highest").alias("highest"), F.min("lowest").alias("lowest")
+    )
+
+
+def alerts_from_days(days: DataFrame) -> DataFrame:
+    """Join a series' days into alerts: a quiet time of more than 24 hours ends one.
+
+    ``peak_zscore`` is the score furthest from 0, the positive one on a tie."""
+    order = Window.partitionBy("source", "metric").orderBy("opened_at")
+    quiet = F.unix_micros("opened_at") - F.unix_micros(F.lag("last_at").over(order))
+    numbered = days.withColumn("opens", F.coalesce((quiet > _DAY).cast("int"), F.lit(1))).withColumn("alert", F.sum("opens").over(order))
+    found = numbered.groupBy("source", "metric", "alert").agg(
+        F.min("opened_at").alias("opened_at"), F.max("last_at").alias("last_at"), F.sum("anomalies").alias("anomalies"), F.max("highest").alias("highest"), F.min("lowest").alias("lowest")
+    )
+    peak = F.when(F.col("highest") >= -F.col("lowest"), F.col("highest")).otherwise(F.col("lowest"))
+    return found.select("source", "metric", "opened_at", "last_at", "anomalies", peak.alias("peak_zscore"))
+
+
 def review_anomalies(anomalies: DataFrame, latest: DataFrame) -> DataFrame:
     """Score stored anomalies again with today's values: holds, withdrawn, erased or missing.
 

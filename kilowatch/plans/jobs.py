@@ -607,3 +607,13 @@ def stream_anomalies(spark, data_dir, min_samples=20, root=None) -> DataFrame:
     configure(spark)
     root = _stream_root(spark, "stream_anomalies", root)
     return run(spark, file_glob(table_path(data_dir, "measurement_log")), root, f"{root}/checkpoint", min_samples=min_samples)
+
+
+def anomaly_alerts(spark, data_dir, root=None) -> DataFrame:
+    """One alert per series and disturbance from the stream of anomaly records."""
+    from kilowatch.streaming import file_glob
+    from kilowatch.streaming.alerts import anomaly_alerts as run
+
+    configure(spark)
+    root = _stream_root(spark, "anomaly_alerts", root)
+    return run(spark, file_glob(table_path(data_dir, "anomaly_log")), root, f"{root}/checkpoint")
