@@ -100,19 +100,28 @@ def build_model(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.
     row = np.tile(np.arange(first[2], first[3], dtype=np.int32), a)
     row[known] = first[3] + np.arange(len(known), dtype=np.int32)
     bits = np.empty((first[3] + len(known), a, len(languages)), np.float32)
+    place = np.searchsorted(known, (c[0] * a + c[1]) * a + c[2])
+    share = np.where(np.arange(a) == 0, unseen, 1)  # class 0 stands for several bytes
     for k in range(len(languages)):
         own = lang == k
 
-        def counts(context: np.ndarray, rows: int) -> np.ndarray:
-            return np.bincount(context[own] * a + c[3][own], n[own], rows * a).reshape(rows, a)
+        def counts(context: np.ndarray, rows: int, of: np.ndarray = own) -> np.ndarray:
+            return np.bincount(context[of] * a + c[3][of], n[of], rows * a).reshape(rows, a)
+
+        def put(at: int, p: np.ndarray) -> None:
+            bits[at : at + len(p), :, k] = -np.log2(np.maximum(p / share, 1e-30))
 
         p0 = _blend(counts(np.zeros_like(gram), 1), flat)
         p1 = _blend(counts(c[2], a), p0)
         p2 = _blend(counts(c[1] * a + c[2], a * a), np.tile(p1, (a, 1)))
-        p3 = _blend(counts(np.searchsorted(known, (c[0] * a + c[1]) * a + c[2]), len(known)), p2[known % (a * a)])
-        p = np.concatenate((p0, p1, p2, p3))
-        p[:, 0] /= unseen
-        bits[:, :, k] = -np.log2(np.maximum(p, 1e-30))
+        for at, p in zip(first, (p0, p1, p2)):
+            put(at, p)
+        # The longest contexts are by far the most; blocks of them keep the driver's memory small.
+        rows = max((1 << 18) // a, 1)
+        for low in range(0, len(known), rows):
+            part = known[low : low + rows]
+            inside = own & (place >= low) & (place < low + len(part))
+            put(first[3] + low, _blend(counts(place - low, len(part), inside), p2[part % (a * a)]))
     return Model(languages, classes, row, bits)
 
 
@@ -126,10 +135,14 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(3), "text"), 11) / F.lit(float(1 << 53))
     sample = labelled.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("text", "lang")
     grams = sample.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
-    langs = grams["lang"].to_numpy()
-    names = sorted(set(langs))
-    index = {name: k for k, name in enumerate(names)}
-    return build_model(names, np.array([index[x] for x in langs], np.int64), grams["gram"].to_numpy(), grams["n"].to_numpy())
+    langs = grams["lang"].combine_chunks().dictionary_encode()
+    found = langs.dictionary.to_pylist()
+    names = sorted(found)
+    lang = np.array([names.index(x) for x in found], np.int64)[langs.indices.to_numpy()]
+    model = build_model(names, lang, grams["gram"].to_numpy(), grams["n"].to_numpy())
+    del grams, langs, lang
+    give_back_memory()
+    return model
 
 
 def code_lengths(model: Model, texts: pa.Array) -> np.ndarray:
