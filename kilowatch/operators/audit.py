@@ -123,10 +123,13 @@ def forecast_accuracy(latest: DataFrame, load_metric: str = "consommation") -> D
     )
 
 
-def approx_daily_keys(m: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct keys per day and metric (HyperLogLog++, relative error ``rsd``)."""
+def approx_daily_keys(m: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Estimated distinct keys per day and metric, from sketches of ``2 ** lg_registers`` registers.
+
+    The relative standard error is about 0.8 % with 14. Groups of a few keys are listed by the sketch
+    rather than estimated, so that they are not off by one, which would be much for them."""
     return m.groupBy(F.to_date("ts").alias("data_day"), "metric").agg(
-        F.approx_count_distinct("ukey", rsd).cast("double").alias("approx_keys")
+        F.hll_sketch_estimate(F.hll_sketch_agg("ukey", lg_registers)).cast("double").alias("approx_keys")
     )
 
 
