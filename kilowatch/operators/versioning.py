@@ -79,9 +79,17 @@ def latest_where(m: DataFrame, condition: Column) -> DataFrame:
     return latest_measurements(m.join(keys, "ukey", "left_semi")).filter(condition)
 
 
+def with_keys_of(m: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The rows of ``m`` whose ``ukey`` occurs in ``keyed``.
+
+    The two are merged by key. Keys are long texts made from columns that compress very well, so Spark
+    takes millions of them for a small table and would send them all through its driver."""
+    return m.join(keyed.select("ukey").distinct().hint("merge"), "ukey", "left_semi")
+
+
 def rows_of_keys(m: DataFrame, readings: DataFrame) -> DataFrame:
     """The log's rows of the readings' keys, in whatever months they lie."""
-    return m.join(with_ukey(readings).select("ukey").distinct(), "ukey", "left_semi").select(*MEASUREMENT_COLUMNS)
+    return with_keys_of(m, with_ukey(readings)).select(*MEASUREMENT_COLUMNS)
 
 
 def compact_measurements(m: DataFrame) -> DataFrame:
@@ -105,7 +113,7 @@ def latest_as_of(asked: DataFrame, m: DataFrame) -> DataFrame:
     Questions and rows of a key are put in one order of time and the highest version so far is carried
     along, so a key asked for and revised very often costs their sum, not their product."""
     state = F.struct("version", "inserted_at", "ts", "value")
-    rows = m.join(asked.select("ukey").distinct(), "ukey", "left_semi").select("ukey", F.col("inserted_at").alias("at"), F.lit(False).alias("asked"), state.alias("state"))
+    rows = with_keys_of(m, asked).select("ukey", F.col("inserted_at").alias("at"), F.lit(False).alias("asked"), state.alias("state"))
     events = rows.unionByName(asked.select("ukey", F.col("received_at").alias("at"), F.lit(True).alias("asked")), allowMissingColumns=True)
     so_far = Window.partitionBy("ukey").orderBy("at", "asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return events.withColumn("state", F.max("state").over(so_far)).filter("asked").select(
@@ -117,7 +125,7 @@ def latest_state(m: DataFrame, wanted_keys: DataFrame | None = None) -> DataFram
     """``(ukey, stored_value, stored_version)`` from the latest view, optionally only for the
     keys in ``wanted_keys`` (a semi join applied before ranking, so the log is reduced first)."""
     if wanted_keys is not None:
-        m = m.join(wanted_keys.select("ukey"), "ukey", "left_semi")
+        m = with_keys_of(m, wanted_keys)
     return latest_measurements(m).select(
         "ukey", F.col("value").alias("stored_value"), F.col("version").alias("stored_version")
     )
@@ -183,7 +191,7 @@ def assign_versions(
         F.max_by("value", "_rn").alias("_last"),
         F.sum("_local").alias("_n"),
     )
-    runs = _stateless(runs) if state is None else runs.join(state, "ukey", "left")
+    runs = _stateless(runs) if state is None else runs.join(state.hint("merge"), "ukey", "left")
     by_key = Window.partitionBy("ukey").orderBy(*seg_names)
     prev = F.when(F.row_number().over(by_key) == 1, F.col("stored_value")).otherwise(F.lag("_last").over(by_key))
     head = (~F.col("_first").eqNullSafe(prev)).cast("long")
@@ -196,7 +204,7 @@ def assign_versions(
     )
     changed = F.when(F.col("_rn") == 1, F.col("_head") == 1).otherwise(F.col("_local") == 1)
     return (
-        rows.join(starts, ["ukey", *seg_names])
+        rows.join(starts.hint("merge"), ["ukey", *seg_names])
         .filter(changed)
         .withColumn("version", F.col("_base") + F.col("_head") + F.col("_cum"))
         .drop("_rn", "_local", "_cum", "_head", "_base", *seg_names)

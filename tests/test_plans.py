@@ -5,7 +5,8 @@ import re
 from kilowatch.operators import anomaly as an
 from kilowatch.operators import coverage as cov
 from kilowatch.operators import versioning as ver
-from kilowatch.plans import jobs
+from kilowatch.plans import cycles, jobs
+from kilowatch.session import materialize
 
 
 def plan(df) -> str:
@@ -56,3 +57,11 @@ def test_compaction_limits_each_version_before_the_shuffle(spark, sf001):
 def test_key_audits_reduce_before_keying(spark, sf001):
     p = plan(ver.version_integrity(spark.read.parquet(f"{sf001}/measurement_log.parquet")))
     assert "partial_count" in p and re.search(r"hashpartitioning\(ukey#\d+, version#\d+L?", p)
+
+
+def test_feed_keys_are_merged_with_the_log(spark, sf001):
+    fed = cycles.feed_readings(spark.read.parquet(f"{sf001}/feed_pages.parquet"))
+    readings = materialize(fed.readings)
+    log = spark.read.parquet(f"{sf001}/measurement_log.parquet")
+    versions, _ = ver.version_readings(readings, ver.rows_of_keys(log, readings), "2024-05-01T00:00:00Z", order=cycles.FEED_ORDER, segment=cycles.FEED_SEGMENT)
+    assert "BroadcastExchange" not in plan(versions)
