@@ -65,3 +65,9 @@ def test_feed_keys_are_merged_with_the_log(spark, sf001):
     log = spark.read.parquet(f"{sf001}/measurement_log.parquet")
     versions, _ = ver.version_readings(readings, ver.rows_of_keys(log, readings), "2024-05-01T00:00:00Z", order=cycles.FEED_ORDER, segment=cycles.FEED_SEGMENT)
     assert "BroadcastExchange" not in plan(versions)
+
+
+def test_received_keys_are_merged_with_the_log(spark, sf001):
+    readings, log = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("reading_batches", "measurement_log"))
+    versions, _ = ver.version_readings(readings, log, "2024-05-01T00:00:00Z")
+    assert "BroadcastExchange" not in plan(versions)
