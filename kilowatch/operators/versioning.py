@@ -133,7 +133,7 @@ def latest_state(m: DataFrame, wanted_keys: DataFrame | None = None) -> DataFram
 
 def attach_latest_state(readings: DataFrame, m: DataFrame) -> DataFrame:
     """Each keyed reading with its key's latest stored value and version (NULLs when unseen)."""
-    return readings.join(latest_state(m, readings), "ukey", "left")
+    return readings.join(latest_state(m, readings).hint("merge"), "ukey", "left")
 
 
 def prepare_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:

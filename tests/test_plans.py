@@ -71,3 +71,7 @@ def test_received_keys_are_merged_with_the_log(spark, sf001):
     readings, log = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("reading_batches", "measurement_log"))
     versions, _ = ver.version_readings(readings, log, "2024-05-01T00:00:00Z")
     assert "BroadcastExchange" not in plan(versions)
+
+
+def test_latest_state_is_merged_with_the_readings(spark, sf001):
+    assert "BroadcastExchange" not in plan(jobs.attach_latest_state(spark, sf001))
