@@ -245,32 +245,24 @@ def with_previous(c: DataFrame) -> DataFrame:
     """Compacted rows (one per ``(ukey, version)``) with the previous stored version of their
     key: ``previous_version``, ``previous_value`` and ``previous_inserted_at``.
 
-    The previous version is the highest lower one. Where versions are contiguous it is
-    ``version - 1``, found by an equi-join keyed by ``(ukey, version)``, so a key with very
-    many versions still spreads over tasks. Only keys with a gap in their versions (an
-    integrity fault) are ordered per key to find the version before each gap.
+    The previous version is the highest lower one. Versions are ordered within blocks of
+    ``SEGMENT_ROWS`` version numbers, so a key with very many versions still spreads over tasks
+    and the log moves once. Only keys with versions outside the first block need a second step:
+    the last version of each block is handed to the next block of the key.
     """
-    prev = c.select(
-        "ukey",
-        (F.col("version") + 1).alias("version"),
-        F.col("version").alias("previous_version"),
-        F.col("value").alias("previous_value"),
-        F.col("inserted_at").alias("previous_inserted_at"),
-    )
-    joined = c.join(prev, ["ukey", "version"], "left")
-    # A key has a gap when more than one of its versions finds no version - 1.
-    gap_keys = joined.groupBy("ukey").agg(F.count_if(F.col("previous_version").isNull()).alias("_heads")).filter(
-        F.col("_heads") > 1
-    )
-    dense = joined.join(gap_keys, "ukey", "left_anti")
-    steps = Window.partitionBy("ukey").orderBy("version")
-    gapped = c.join(gap_keys, "ukey", "left_semi").select(
-        *c.columns,
-        F.lag("version").over(steps).alias("previous_version"),
-        F.lag("value").over(steps).alias("previous_value"),
-        F.lag("inserted_at").over(steps).alias("previous_inserted_at"),
-    )
-    return dense.unionByName(gapped)
+    names = {"version": "previous_version", "value": "previous_value", "inserted_at": "previous_inserted_at"}
+    rows = c.withColumn("_block", F.floor((F.col("version") - 1) / SEGMENT_ROWS))
+    steps = Window.partitionBy("ukey", "_block").orderBy("version")
+    before = F.lag(F.struct(*names)).over(steps)
+    later = c.filter((F.col("version") < 1) | (F.col("version") > SEGMENT_ROWS)).select("ukey")
+    if later.isEmpty():
+        rows = rows.withColumn("_before", before)
+    else:
+        lasts = with_keys_of(rows, later).groupBy("ukey", "_block").agg(F.max(F.struct(*names)).alias("_last"))
+        handed = lasts.select("ukey", "_block", F.lag("_last").over(Window.partitionBy("ukey").orderBy("_block")).alias("_handed"))
+        rows = rows.withColumn("_before", before).join(handed.hint("merge"), ["ukey", "_block"], "left")
+        rows = rows.withColumn("_before", F.coalesce("_before", "_handed"))
+    return rows.select(*c.columns, *[F.col(f"_before.{k}").alias(v) for k, v in names.items()])
 
 
 def revision_trail(m: DataFrame) -> DataFrame:

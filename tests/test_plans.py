@@ -75,3 +75,8 @@ def test_received_keys_are_merged_with_the_log(spark, sf001):
 
 def test_latest_state_is_merged_with_the_readings(spark, sf001):
     assert "BroadcastExchange" not in plan(jobs.attach_latest_state(spark, sf001))
+
+
+def test_revision_trail_moves_the_log_twice(spark, sf001):
+    # Once to merge copies of a version, once to put a key's versions in order.
+    assert plan(jobs.revision_trail(spark, sf001)).count("Exchange hashpartitioning") == 2

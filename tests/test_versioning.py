@@ -270,3 +270,15 @@ def test_key_repeated_through_one_long_poll(spark):
             expected.append(v)
             last = v
     assert [r.value for r in found.orderBy("version").collect()] == expected
+
+
+def test_previous_version_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ver, "SEGMENT_ROWS", 3)
+    versions = {"a": [1, 2, 3, 4, 5, 6, 7], "b": [2, 3, 11, 12, 30], "c": [-4, 0, 1], "d": [1, 3], "e": [9]}
+    rows = [(KEY_TS, "France", "load", None if v % 5 == 0 else float(v), k, v, f"2024-01-01T00:00:{v + 10:02d}") for k, vs in versions.items() for v in vs]
+    found = {(r.ukey, r.version): (r.previous_version, r.previous_value, r.delay_seconds) for r in ver.revision_trail(measurements(spark, rows)).collect()}
+    expected = {}
+    for k, vs in versions.items():
+        for p, v in zip([None, *vs], vs):
+            expected[k, v] = (None, None, None) if p is None else (p, None if p % 5 == 0 else float(p), float(v - p))
+    assert found == expected
