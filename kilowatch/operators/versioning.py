@@ -176,7 +176,30 @@ def assign_versions(
     Level two orders only those summaries per key (one row per run), joins the stored
     state, and gives every run its starting version. The summaries then return to their
     runs, which have not moved.
+
+    Without stored state, only keys with more than ``SEGMENT_ROWS`` readings are scanned in two
+    levels. All others are small enough to be ordered as they are, which moves their readings once.
     """
+    if state is None:
+        readings = keyed.withColumn("_hash", F.xxhash64("ukey"))
+        # Keys that share a hash are counted together: at worst a small key is scanned in two levels.
+        busy = readings.groupBy("_hash").count().filter(F.col("count") > SEGMENT_ROWS).select("_hash").hint("broadcast")
+        small = _number_changes(readings.join(busy, "_hash", "left_anti").drop("_hash"), order)
+        large = readings.join(busy, "_hash", "left_semi").drop("_hash")
+        return small.unionByName(_number_runs(large, None, order, segment))
+    return _number_runs(keyed, state, order, segment)
+
+
+def _number_changes(keyed: DataFrame, order: list[str | Column]) -> DataFrame:
+    """:func:`assign_versions` for unseen keys with few readings each."""
+    by_key = Window.partitionBy("ukey").orderBy(*order)
+    changed = keyed.withColumn("_changed", ~F.col("value").eqNullSafe(F.lag("value").over(by_key)))
+    so_far = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return changed.withColumn("version", F.sum(F.col("_changed").cast("long")).over(so_far)).filter("_changed").drop("_changed")
+
+
+def _number_runs(keyed: DataFrame, state: DataFrame | None, order: list[str | Column], segment: list[str | Column]) -> DataFrame:
+    """:func:`assign_versions` in two levels: inside the runs of each key, then across them."""
     seg_names = [f"_seg{i}" for i in range(len(segment))]
     seg_cols = [F.col(c) if isinstance(c, str) else c for c in segment]
     rows = keyed.select("*", *[c.alias(n) for c, n in zip(seg_cols, seg_names)])

@@ -80,3 +80,11 @@ def test_latest_state_is_merged_with_the_readings(spark, sf001):
 def test_revision_trail_moves_the_log_twice(spark, sf001):
     # Once to merge copies of a version, once to put a key's versions in order.
     assert plan(jobs.revision_trail(spark, sf001)).count("Exchange hashpartitioning") == 2
+
+
+def test_readings_of_small_keys_move_once(spark, sf001):
+    readings = spark.read.parquet(f"{sf001}/reading_batches.parquet")
+    versions, _ = ver.version_readings(readings, None, "2024-05-01T00:00:00Z")
+    versions.collect()
+    final = plan(versions).split("Initial Plan")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(ukey#", final)) == 1

@@ -282,3 +282,12 @@ def test_previous_version_across_blocks(spark, monkeypatch):
         for p, v in zip([None, *vs], vs):
             expected[k, v] = (None, None, None) if p is None else (p, None if p % 5 == 0 else float(p), float(v - p))
     assert found == expected
+
+
+def test_small_and_large_keys_of_an_empty_store(spark, monkeypatch):
+    monkeypatch.setattr(ver, "SEGMENT_ROWS", 4)
+    values = {"A": [None, 1.0, 1.0, 2.0], "B": [5.0, 5.0, None, None, 5.0, 6.0, 6.0, 7.0, 5.0, 5.0]}
+    rows = [(10 * i + j, KEY_TS, z, "load", v, z, "Nationale") for j, (z, vs) in enumerate(values.items()) for i, v in enumerate(vs)]
+    out, _ = ver.version_readings(readings(spark, rows), None, "2024-05-01T00:00:00")
+    found = sorted((r.source, r.version, r.value) for r in out.collect())
+    assert found == [("A", 1, 1.0), ("A", 2, 2.0), ("B", 1, 5.0), ("B", 2, None), ("B", 3, 5.0), ("B", 4, 6.0), ("B", 5, 7.0), ("B", 6, 5.0)]
