@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kilowatch.functions.keys import key_part, month_of
-from kilowatch.operators.versioning import latest_measurements
+from kilowatch.operators.versioning import latest_measurements, with_keys_of
 from kilowatch.schemas import MEASUREMENT
 from kilowatch.session import materialize, new_id
 
@@ -100,7 +100,7 @@ class LatestRows:
     def of_keys(self, keyed: DataFrame) -> DataFrame:
         """The stored rows of the keys in ``keyed``."""
         stored, _ = self.of_days(keyed)
-        return stored.join(keyed.select("ukey").distinct(), "ukey", "left_semi").select(*MEASUREMENT.names)
+        return with_keys_of(stored, keyed).select(*MEASUREMENT.names)
 
     def update(self, rows: DataFrame) -> list[str]:
         """Take ``rows`` of the log in; returns the days whose partitions were replaced."""

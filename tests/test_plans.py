@@ -7,6 +7,7 @@ from kilowatch.operators import coverage as cov
 from kilowatch.operators import versioning as ver
 from kilowatch.plans import cycles, jobs
 from kilowatch.session import materialize
+from kilowatch.sources.store import LatestRows
 
 
 def plan(df) -> str:
@@ -88,3 +89,10 @@ def test_readings_of_small_keys_move_once(spark, sf001):
     versions.collect()
     final = plan(versions).split("Initial Plan")[0]
     assert len(re.findall(r"Exchange hashpartitioning\(ukey#", final)) == 1
+
+
+def test_latest_rows_of_a_batch_are_merged_by_key(spark, sf001, tmp_path):
+    latest = LatestRows(spark, str(tmp_path / "latest"))
+    log = spark.read.parquet(f"{sf001}/measurement_log.parquet")
+    latest.update(log)
+    assert "BroadcastExchange" not in plan(latest.of_keys(log))
