@@ -96,3 +96,8 @@ def test_latest_rows_of_a_batch_are_merged_by_key(spark, sf001, tmp_path):
     log = spark.read.parquet(f"{sf001}/measurement_log.parquet")
     latest.update(log)
     assert "BroadcastExchange" not in plan(latest.of_keys(log))
+
+
+def test_stored_rows_of_received_keys_are_merged_by_key(spark, sf001):
+    readings, log = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("reading_batches", "measurement_log"))
+    assert "BroadcastExchange" not in plan(ver.rows_of_keys(log, readings))
