@@ -101,3 +101,9 @@ def test_latest_rows_of_a_batch_are_merged_by_key(spark, sf001, tmp_path):
 def test_stored_rows_of_received_keys_are_merged_by_key(spark, sf001):
     readings, log = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("reading_batches", "measurement_log"))
     assert "BroadcastExchange" not in plan(ver.rows_of_keys(log, readings))
+
+
+def test_late_versions_are_found_without_a_broadcast(spark, sf001):
+    readings, log = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("reading_batches", "measurement_log"))
+    versions, _ = ver.version_readings(readings, ver.rows_of_keys(log, readings), "2024-05-01T00:00:00Z", extra=["received_at"])
+    assert "BroadcastExchange" not in plan(versions.filter("month(ts) < month(received_at)"))
