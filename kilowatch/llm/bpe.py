@@ -31,6 +31,8 @@ BLOCK = 1 << 20
 KNOWN_STRETCHES = 350_000
 #: So many stretches not met before are merged together, or as many as a batch of texts has.
 NEW_STRETCHES = 120_000
+#: So many pairs of tokens are looked up at a time.
+RANKED = 1 << 16
 #: About how many bytes of texts are taken out of a batch at a time.
 PART = 4 << 20
 
@@ -56,9 +58,11 @@ class Codec:
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(sorted(ranks, key=ranks.__getitem__)), np.uint8)
-        self.byte_ids = np.array([ranks[bytes([k])] for k in range(256)])
-        halves = sorted((ranks[t[:k]] * (self.none + 1) + ranks[t[k:]], r) for t, r in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks)
-        self.pairs, self.merged = np.array(halves, np.int64).reshape(-1, 2).T.copy()
+        self.byte_ids = np.array([ranks[bytes([k])] for k in range(256)], np.int32)
+        halves = ((ranks[t[:k]] * (self.none + 1) + ranks[t[k:]], r) for t, r in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks)
+        pairs, merged = np.fromiter(chain.from_iterable(halves), np.int64).reshape(-1, 2).T
+        order = np.argsort(pairs)
+        self.pairs, self.merged = pairs[order], merged[order].astype(np.int32)
         self.split, self.stretch = regex.compile(SPLIT), re.compile(STRETCH)
         self.cut = re.compile(rf"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
         self.forget()
@@ -69,10 +73,16 @@ class Codec:
         self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Rank of the merge of two tokens, -1 if there is none."""
-        pair = left * (self.none + 1) + right
-        at = np.minimum(self.pairs.searchsorted(pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, self.merged[at], -1)
+        """Rank of the merge of two tokens, -1 if there is none.
+
+        Worked off in blocks, since pairs and their places take several times the tokens' memory."""
+        found = np.full(len(left), -1, np.int32)
+        for low in range(0, len(left) if len(self.pairs) else 0, RANKED):
+            block = slice(low, low + RANKED)
+            pair = left[block].astype(np.int64) * (self.none + 1) + right[block]
+            at = np.minimum(self.pairs.searchsorted(pair), len(self.pairs) - 1)
+            found[block] = np.where(self.pairs[at] == pair, self.merged[at], -1)
+        return found
 
     def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in a row, and how many each has.
@@ -83,14 +93,16 @@ class Codec:
         sizes = np.array([len(p) for p in pieces])
         raw = np.frombuffer(b"".join(pieces), np.uint8)
         n, ends = len(raw), np.cumsum(sizes)
-        token = np.append(self.byte_ids[raw], self.none)
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        # Positions fit 32 bits unless the pieces hold 2 GB.
+        kind = np.int32 if n < (1 << 31) - 2 else np.int64
+        token = np.append(self.byte_ids[raw], np.int32(self.none))
+        after, before = np.arange(1, n + 2, dtype=kind), np.arange(-1, n, dtype=kind)
         after[ends - 1] = before[ends - sizes] = n
         after[n], alive = n, np.ones(n, bool)
-        pending = np.full(n + 1, -1)
+        pending = np.full(n + 1, -1, np.int32)
         buckets: dict[int, list[np.ndarray]] = {}
         words, top = [0] * ((self.none >> 8) + 1), 0
-        new = np.arange(n)
+        new = np.arange(n, dtype=kind)
         while True:
             found = self._rank(token[new], token[after[new]])
             pending[new] = found
@@ -124,7 +136,7 @@ class Codec:
                     if i != free:
                         taken.append(i)
                         free = j
-                at = np.array(taken)
+                at = np.array(taken, kind)
                 gone = after[at]
             after[at] = after[gone]
             before[after[at]] = at
@@ -209,6 +221,8 @@ def codec(spark: SparkSession, rank_path: str) -> tuple[Callable[[Column], Colum
                 columns = [pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())]
                 del ids
                 yield pa.StructArray.from_arrays(columns, ["ids", "decoded"], mask=texts.is_null())
+                del columns
+                give_back_memory()
         finally:
             own.forget()
             give_back_memory()

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import struct
+import tracemalloc
 import zipfile
 from collections import Counter
 
@@ -266,6 +267,16 @@ def test_bpe_equals_the_public_encoder(monkeypatch):
         own.decode(struct.pack("<I", len(own.ranks) + 1000))
 
 
+def test_bpe_merges_in_little_memory():
+    own, rng = bpe.Codec(ranks()), random.Random(10)
+    pieces = [bytes(rng.choices(b"abcdefghijklmnop", k=8)) for _ in range(50_000)]
+    tracemalloc.start()
+    own.merge(pieces)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 70 * 8 * len(pieces)
+
+
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
