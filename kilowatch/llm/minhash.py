@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -149,10 +151,14 @@ def _items(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.concatenate([*digests, np.zeros(0, np.int64)])), rows], ["digest", "items"])
 
 
-def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Number of places in which two sketches agree."""
-    table = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, SIGNATURE) for x in (left, right)]
-    return pa.array((table[0] == table[1]).sum(1, dtype=np.int32))
+def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sketches agree in ``AGREE`` places or more, with the number of places."""
+    for pairs in batches:
+        table = [np.frombuffer(b"".join(pairs.column(x).to_pylist()), np.uint8).reshape(-1, SIGNATURE) for x in ("sketch_a", "sketch_b")]
+        agree = (table[0] == table[1]).sum(1, dtype=np.int32)
+        found = pa.RecordBatch.from_arrays([pairs.column("a"), pairs.column("b"), pa.array(agree)], ["a", "b", "agree"])
+        yield found.filter(pa.array(agree >= AGREE))
+    give_back_memory()
 
 
 def _overlaps(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
@@ -252,8 +258,8 @@ def _candidates(bags: DataFrame, members: DataFrame) -> DataFrame:
     hubs = members.join(central, "digest").withColumn("rank", rank).where(F.col("rank") <= HUBS).select("band", F.col("digest").alias("hub"))
     pairs = members.join(hubs, "band").where("digest <> hub").select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct()
     side = lambda name: bags.select(F.col("digest").alias(name), F.col("sketch").alias(f"sketch_{name}"))
-    pairs = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", arrow_udf(_agreement, "int")("sketch_a", "sketch_b").alias("agree"))
-    return pairs.where(F.col("agree") >= AGREE)
+    # A filter on a column function's result would call the function a second time, in Python workers of its own.
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_agreeing, "a long, b long, agree int")
 
 
 def _verified(pairs: DataFrame, items: DataFrame) -> DataFrame:

@@ -179,6 +179,17 @@ def test_links_of_a_large_group_grow_with_its_members(spark):
     assert got == dict(enumerate(expected))
 
 
+def test_sketches_are_compared_once(spark):
+    sketch = lambda same: bytes([1] * same + [2] * (minhash.SIGNATURE - same))
+    rows = [(1, sketch(minhash.SIGNATURE), [7]), (2, sketch(minhash.AGREE), [7]), (3, sketch(minhash.AGREE - 1), [7])]
+    bags = spark.createDataFrame(rows, "digest long, sketch binary, bands array<long>")
+    pairs = minhash._candidates(bags, minhash._members(bags))
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"ArrowEvalPython|MapInArrow", plan)) == 1
+    assert {tuple(r) for r in pairs.collect()} == {(1, 2, minhash.AGREE), (2, 3, minhash.SIGNATURE - 1)}
+    assert minhash._candidates(bags.limit(0), minhash._members(bags.limit(0))).count() == 0
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = random.Random(3)
     texts = [" ".join([sentence(rng, 12)] * rng.randrange(1, 9) + [sentence(rng, 30)]) for _ in range(60)]
