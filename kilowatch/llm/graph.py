@@ -25,15 +25,11 @@ def components(links: DataFrame) -> DataFrame:
             break
         mark = tuple(found)
         # Larger neighbours of a node go to the smallest of its neighbours and itself.
-        both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a"))
-        least = both.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
-        links = both.where("other > node").join(least, "node").select(F.col("least").alias("a"), F.col("other").alias("b")).distinct()
+        least = links.groupBy("b").agg(F.min("a").alias("least")).withColumnRenamed("b", "a")
+        links = materialize(links.join(least, "a", "left").select(F.coalesce("least", "a").alias("a"), "b"))
         # Of the smaller neighbours of b, all but the smallest are tied to that one, and so is b.
-        links = materialize(links)
         least = links.groupBy("b").agg(F.min("a").alias("least"))
-        moved = links.join(least, "b")
-        links = materialize(
-            moved.select(F.col("least").alias("a"), "b").union(moved.where("a > least").select("least", F.col("a").alias("b"))).distinct()
-        )
+        moved = links.join(least, "b").select(F.col("least").alias("a"), F.explode(F.array("a", "b")).alias("b"))
+        links = materialize(moved.where("a <> b").distinct())
     stars = links.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return stars.union(links.select("a", "a").distinct())

@@ -274,13 +274,18 @@ def _verified(pairs: DataFrame, items: DataFrame) -> DataFrame:
         F.when(F.col("n_a") > F.col("n_b"), F.col("b")).otherwise(F.col("a")).alias("digest"),
         F.ceil(F.greatest("n_a", "n_b") / PAIRS_PER_HUB_COPY).alias("parts"),
     )
-    turned = turned.withColumn("part", F.pmod(F.xxhash64("digest"), F.col("parts")))
+    turned = materialize(turned.withColumn("part", F.pmod(F.xxhash64("digest"), F.col("parts"))))
     hubs = turned.select("hub", "part").distinct().join(items.select(F.col("digest").alias("hub"), F.col("items").alias("hub_items")), "hub")
     common = F.size(F.array_intersect("items", "hub_items"))
     similar = common >= SIMILARITY * (F.size("items") + F.size("hub_items") - common)
     return turned.join(items, "digest").join(hubs, ["hub", "part"]).where(similar).select(F.col("hub").alias("a"), F.col("digest").alias("b"))
 
 
+def _joined(groups: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join what ``groups`` says is joined, one for each node."""
+    return groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
+
+
 def _numbered(docs: DataFrame, columns: list[str], id_col: str, text_col: str) -> DataFrame:
     """The ``columns`` of every row as ``row``, with its ``id``, ``text`` and a ``number`` that no other row has.
 
@@ -324,17 +329,15 @@ def _classes(rows: DataFrame) -> DataFrame:
 
     items = items_of(pairs.select(F.col("a").alias("digest")).union(pairs.select("b")))
     ends = pairs.select(F.col("a").alias("node"), F.struct("agree", "a", "b").alias("pair")).union(pairs.select("b", F.struct("agree", "a", "b")))
-    first = ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
-    links = materialize(_verified(first, items))
-    groups = components(links)
+    first = materialize(ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct())
+    groups = components(_verified(first, items))
     group = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}"))
     apart = pairs.join(first, ["a", "b"], "left_anti").join(group("a"), "a", "left").join(group("b"), "b", "left")
     apart = apart.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
-    links = materialize(links.union(_verified(materialize(apart), items)))
-    groups = components(links)
+    groups = components(_joined(groups).union(_verified(materialize(apart), items)))
     mixed = _mixed(members, groups)
     if not mixed.isEmpty():
-        groups = components(links.union(_unmet(mixed, items_of(mixed.select("digest")))))
+        groups = components(_joined(groups).union(_unmet(mixed, items_of(mixed.select("digest")))))
     nodes = signed.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
     nodes = materialize(nodes.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest")))
     classes = nodes.groupBy("component").agg(F.min("id").alias("class_id"), F.sum("rows").alias("class_size"))

@@ -69,19 +69,21 @@ def repetition_plan(rows: DataFrame, sources: DataFrame) -> DataFrame:
     plan = plan.withColumn("missing", target - F.col("whole") * size).withColumn("after", F.lit(-1).cast("long"))
     plan = materialize(plan.withColumn("spans", F.array().cast("array<struct<after: bigint, stop: bigint, most: double>>")))
     ahead = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    order = Window.partitionBy("source").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    # Rows of one place are taken together, so they have the same sum.
+    order = Window.partitionBy("source").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    fits = "r.source <=> p.source and place > after and size <= missing"
     for _ in range(SPANS):
-        small = rows.alias("r").join(plan.alias("p"), F.expr("r.source <=> p.source and place > after and size <= missing and missing >= 1"))
-        small = small.select("r.*", "missing")
-        slices = small.groupBy("source", "slice", "missing").agg(F.sum("size").alias("words"))
+        small = rows.alias("r").join(plan.where("missing >= 1").select("source", "after", "missing").alias("p"), F.expr(fits))
+        slices = small.groupBy("r.source", "slice", "after", "missing").agg(F.sum("size").alias("words"))
         slices = slices.withColumn("before", F.coalesce(F.sum("words").over(ahead), F.lit(0)))
-        last = materialize(slices.where("before <= missing").groupBy("source").agg(F.max("slice").alias("slice"), F.max_by("before", "slice").alias("before")))
-        inside = small.alias("r").join(last.alias("l"), F.expr("r.source <=> l.source and r.slice = l.slice")).select("r.*", "before")
-        inside = inside.withColumn("taken", F.col("before") + F.coalesce(F.sum("size").over(order), F.lit(0)) + F.col("size"))
-        ends = inside.groupBy("source").agg(F.min(F.when(F.col("taken") > F.col("missing"), F.col("place"))).alias("stop"), F.first("before").alias("before"))
-        taken = inside.alias("i").join(ends.alias("e"), F.expr("i.source <=> e.source and i.place < coalesce(e.stop, 9223372036854775807)")).groupBy("i.source").agg(F.max("taken").alias("taken"))
-        found = ends.alias("e").join(taken.alias("t"), F.expr("e.source <=> t.source"), "left")
-        found = found.select("e.source", F.coalesce("stop", F.lit((1 << 63) - 1)).alias("stop"), F.coalesce("taken", "before").alias("taken"))
+        last = slices.where("before <= missing").groupBy("source", "after", "missing").agg(F.max("slice").alias("last"), F.max_by("before", "slice").alias("before"))
+        inside = rows.alias("r").join(materialize(last).alias("p"), F.expr(f"{fits} and slice = last")).select("r.*", "missing", "before")
+        inside = inside.withColumn("taken", F.col("before") + F.sum("size").over(order))
+        over = F.col("taken") > F.col("missing")
+        found = inside.groupBy("source").agg(
+            F.coalesce(F.min(F.when(over, F.col("place"))), F.lit((1 << 63) - 1)).alias("stop"),
+            F.coalesce(F.max(F.when(~over, F.col("taken"))), F.first("before")).alias("taken"),
+        )
         span = F.when(F.col("stop").isNotNull(), F.array(F.struct("after", "stop", F.col("missing").alias("most")))).otherwise(F.array())
         plan = materialize(
             plan.alias("p").join(found.alias("f"), F.expr("p.source <=> f.source"), "left").select(

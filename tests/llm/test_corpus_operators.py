@@ -227,6 +227,19 @@ def test_mixing_reaches_targets(spark):
     assert again.columns == docs.columns and again.count() == sum(r.times for r in got)
 
 
+def test_mixing_plans_few_joins(spark, monkeypatch):
+    # Spark's driver keeps memory for every join that it plans.
+    joins, write = [], mixing.materialize
+
+    def counted(df):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return write(df)
+
+    monkeypatch.setattr(mixing, "materialize", counted)
+    assert mixing.mix(table(spark, ["one two", "three", "four five six"], ["a", "b", None])).count() == 3
+    assert sum(joins) <= 4 * mixing.SPANS
+
+
 def test_shards_are_even_and_gapless(spark):
     rng = random.Random(6)
     texts = [None, "", "é", *(sentence(rng, rng.randrange(1, 40)) for _ in range(3000)), *["hot"] * 1500]
